@@ -1,5 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays, for the steps that run on blocks inside tasks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,3 +24,12 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 def places_in_runs(ascending: np.ndarray) -> np.ndarray:
     """Each element's place, from 0, among its equals in a sorted array."""
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
+def run_starts(ordered: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the one before in any of the non-null columns."""
+    starts = np.arange(len(ordered)) == 0
+    for name in columns:
+        values = ordered[name].to_numpy()
+        starts[1:] |= values[1:] != values[:-1]
+    return starts

@@ -21,10 +21,14 @@ def uniform(*keys: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(2**52)
 
 
-def standard_normal(*keys: Column) -> Column:
-    """A standard normal draw, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(uniform(*keys, F.lit(0))))
-    return radius * F.cos(2 * math.pi * uniform(*keys, F.lit(1)))
+def normal_draws(n: int, *keys: Column) -> Column:
+    """An array of n standard normal draws: the Box-Muller transform of the two halves of one hash each."""
+
+    def draw(bits: Column) -> Column:
+        radius = F.sqrt(-2 * F.log((F.shiftrightunsigned(bits, 32) + 0.5) / float(2**32)))
+        return radius * F.cos(bits.bitwiseAND(2**32 - 1) * (math.tau / 2**32))
+
+    return F.transform(F.transform(F.array_repeat(F.xxhash64(*keys), n), lambda key, i: F.xxhash64(key, i)), draw)
 
 
 def bucket_of(n_buckets: Column | int, *keys: Column | str) -> Column:

@@ -1,7 +1,8 @@
 """Arithmetic on array columns, in double precision."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +14,11 @@ NORM_EPSILON = 1e-5
 MAX_UNROLLED_LENGTH = 32
 
 
-def constant(values: Sequence, data_type: str = "array<double>") -> Column:
+def constant(values: Iterable, data_type: str = "array<double>") -> Column:
     """An array literal of any depth, handed to Spark in one call rather than element by element."""
     return F.from_json(F.lit(json.dumps(list(values))), data_type)
 
 
-def multiply(left: Column | str, right: Column | str) -> Column:
-    """The element-wise product."""
-    return F.zip_with(left, right, lambda x, y: x * y)
-
-
 def normalize(raw: Column | str, gain: Sequence[float], shift: Sequence[float]) -> Column:
     """Cut negative elements to 0, standardise the vector over its own elements, then apply gain and shift."""
     length, gains, shifts = len(gain), constant(gain), constant(shift)
@@ -45,10 +41,8 @@ def normalize(raw: Column | str, gain: Sequence[float], shift: Sequence[float])
 
 def sum_of_products(columns: Sequence[str], length: int) -> Column:
     """Multiply the named vectors position by position and add up the products."""
-
-    def term(position: int | str) -> str:
-        return " * ".join(f"get(`{name}`, {position})" for name in columns)
-
     if length <= MAX_UNROLLED_LENGTH:
-        return F.expr(" + ".join(term(position) for position in range(length)))
-    return F.expr(f"aggregate(sequence(0, {length - 1}), 0D, (total, i) -> total + {term('i')})")
+        terms = (" * ".join(f"get(`{name}`, {position})" for name in columns) for position in range(length))
+        return F.expr(" + ".join(terms))
+    products = reduce(lambda left, right: F.zip_with(left, right, lambda x, y: x * y), columns)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)

@@ -1,6 +1,6 @@
 """Saving and loading models. A saved model has the same four tables as the one in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.stars import RATING_SCALE
@@ -22,14 +22,9 @@ class IncompleteModel(ValueError):
     """A location holds no model whose save ran to its end."""
 
 
-def read_factor_table(spark: SparkSession, location: str, side: str) -> DataFrame:
-    """The raw vectors of one side of the model in a folder."""
-    return spark.read.schema(FACTOR_SCHEMAS[side]).parquet(f"{location}/{side}_factors.parquet")
-
-
 def read_model_tables(spark: SparkSession, location: str) -> FactorModel:
     """The model in a folder's tables user_factors, movie_factors, age_factors and model_meta."""
-    tables = [read_factor_table(spark, location, side) for side in SIDES]
+    tables = [spark.read.schema(FACTOR_SCHEMAS[side]).parquet(f"{location}/{side}_factors.parquet") for side in SIDES]
     meta = spark.read.schema(META_SCHEMA).parquet(f"{location}/model_meta.parquet").first()
     if meta is None:
         raise IncompleteModel(f"The model at {location} has no row in model_meta.")
@@ -47,6 +42,11 @@ def load_model(spark: SparkSession, location: str) -> FactorModel:
     return read_model_tables(spark, location)
 
 
+def open_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
+    """The model saved at `model_dir`, or without one the model whose tables lie in the data folder."""
+    return load_model(spark, model_dir) if model_dir else read_model_tables(spark, data_dir)
+
+
 def save_model(model: FactorModel, location: str, name: str = "factor_model") -> FactorModel:
     """Replace the model at a location and return the saved copy.
 

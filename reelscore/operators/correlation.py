@@ -1,9 +1,10 @@
 """Pearson correlations between numeric columns and genre indicators, each over the rows where both are filled.
 
-The indicators are never built. One pass sums up the numeric columns per genre list, and since an indicator is
-constant within a list, all its correlations follow from those few sums.
+The indicators are never built. One pass sums up groups of ratings that have the same movie and the same columns
+filled. All that describes the movie is constant within a group, so every correlation follows from their moments.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -14,10 +15,12 @@ from pyspark.sql.types import NumericType
 from reelscore.functions.titles import genre_tokens
 from reelscore.functions.vectors import constant
 from reelscore.operators.cleaning import stack
-from reelscore.operators.genres import Vocabulary
+from reelscore.operators.genres import Vocabulary, token_totals
+from reelscore.sources.output import small_table
 from reelscore.sources.scratch import materialize
 
 GENRE_PREFIX = "genre:"
+CELL_SCHEMA = "col_a string, col_b string, n_pairs bigint, pearson double"
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -25,113 +28,120 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def correlation_matrix(rows: DataFrame) -> DataFrame:
-    """Correlate every numeric column and every token of `genres` with each other: (col_a, col_b, n_pairs, pearson).
+def correlation_matrix(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Correlate all numeric columns of both tables and all genre tokens, over the ratings of listed movies.
 
-    Each ordered pair gets a row. `pearson` is null where a variable is constant.
+    Each ordered pair gets a row in CELL_SCHEMA. `pearson` is null where a variable is constant.
     """
-    numbers = numeric_columns(rows)
-    sums = materialize(_sums_by_genre_list(rows, numbers), "correlation-sums")
-    overall = sums.where("is_overall").first()
-    lists = sums.where(~F.col("is_overall"))
-    cells = [_between_numbers(sums.where("is_overall"), numbers)]
-    if overall:
-        cells += [_numbers_with_genres(lists, overall.moments), _between_genres(lists, overall.n)]
-    a, b = F.col("col_a"), F.col("col_b")
+    moments = _Moments(*_sum_up(ratings, movies))
+    cells = stack([moments.between_numbers(), moments.numbers_with_genres(), moments.between_genres()])
+    a, b, pearson = F.col("col_a"), F.col("col_b"), F.col("pearson")
     both_ways = F.array_distinct(F.array(F.struct(a, b), F.struct(b.alias("col_a"), a.alias("col_b"))))
-    pearson = F.col("pearson")
     in_range = F.when(pearson > 1, 1.0).when(pearson < -1, -1.0).otherwise(pearson)
-    return stack(cells).select(F.inline(both_ways), F.col("n_pairs").cast("bigint"), in_range.alias("pearson"))
+    return cells.select(F.inline(both_ways), "n_pairs", in_range.alias("pearson"))
 
 
-def _varies(values: Column) -> Column:
-    return F.min(values) < F.max(values)
+def _genre_name(token: Column) -> Column:
+    return F.concat(F.lit(GENRE_PREFIX), token)
 
 
-def _sums_by_genre_list(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Per genre list and over all rows: the row count, each number's moments and each pair's correlation."""
+def _sum_up(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The groups with their size, each column's extent and each pair's covariance; and the columns' names."""
+    varying = [name for name in numeric_columns(ratings) if name != "movie_id"]
+    within = {(a, b): f"{a}_with_{b}" for a, b in combinations_with_replacement(varying, 2)}
 
-    def moments(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("name"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.when(_varies(F.col(name)), F.stddev_pop(name)).alias("spread"),
-        )
-
-    def pair(a: Column, b: Column) -> Column:
-        own_a, own_b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
-        pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(own_a) * F.stddev_pop(own_b))
-        return F.struct(F.count(own_a).alias("n"), F.when(_varies(own_a) & _varies(own_b), pearson).alias("pearson"))
-
-    def diagonal(a: Column) -> Column:
-        return F.struct(F.count(a).alias("n"), F.when(_varies(a), 1.0).alias("pearson"))
+    def extent(mean: Column, variance: Column, low: Column, high: Column) -> Column:
+        return F.struct(mean, variance, low, high).cast("struct<mean: double, var: double, low: double, high: double>")
 
-    pairs = [
-        diagonal(F.col(a)) if a == b else pair(F.col(a), F.col(b)) for a, b in combinations_with_replacement(numbers, 2)
-    ]
-    return rows.rollup("genres").agg(
-        (F.grouping("genres") == 1).alias("is_overall"),
+    groups = ratings.groupBy("movie_id", *(F.col(name).isNull() for name in varying)).agg(
         F.count("*").alias("n"),
-        F.array(*map(moments, numbers)).alias("moments"),
-        F.array(*pairs).alias("pairs"),
+        *(extent(F.avg(name), F.var_pop(name), F.min(name), F.max(name)).alias(name) for name in varying),
+        *((F.var_pop(a) if a == b else F.covar_pop(a, b)).alias(name) for (a, b), name in within.items()),
     )
-
-
-def _between_numbers(overall: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    names = constant(combinations_with_replacement(numbers, 2), "array<array<string>>")
-    cell = F.get("pairs", "pos")
-    return (
-        overall.agg(F.first("pairs").alias("pairs"))
-        .select("pairs", F.posexplode(names).alias("pos", "names"))
-        .select(
-            F.get("names", 0).alias("col_a"),
-            F.get("names", 1).alias("col_b"),
-            F.coalesce(cell.n, F.lit(0)).alias("n_pairs"),
-            cell.pearson.alias("pearson"),
-        )
+    fixed = [extent(F.col(name), F.lit(0), F.col(name), F.col(name)) for name in numeric_columns(movies)]
+    numbers = varying + numeric_columns(movies)
+    covariances = [within.get(pair, F.lit(0.0)) for pair in combinations_with_replacement(numbers, 2)]
+    described = groups.join(movies, "movie_id").select(
+        "genres", "n", F.array(*varying, *fixed).alias("columns"), F.array(*covariances).alias("covariances")
     )
-
-
-def _numbers_with_genres(lists: DataFrame, overall_moments: Sequence) -> DataFrame:
-    """The point-biserial correlation: how far the genre's mean lies from the overall mean."""
-    overall_type = lists.schema["moments"].dataType.simpleString()
-    overall = F.get(constant([moment.asDict() for moment in overall_moments], overall_type), "pos")
-    own = F.col("own")
-    n_in_genre = F.sum(own.n).cast("double")
-    excess = F.sum(own.n * (own.mean - overall.mean))
-    return (
-        lists.select(F.explode(genre_tokens()).alias("genre"), "moments")
-        .select("genre", F.posexplode("moments").alias("pos", "own"))
-        .groupBy("genre", "pos")
-        .agg(F.try_divide(excess, overall.spread * F.sqrt(n_in_genre * (overall.n - n_in_genre))).alias("pearson"))
-        .select(
-            overall["name"].alias("col_a"),
-            F.concat(F.lit(GENRE_PREFIX), "genre").alias("col_b"),
-            overall.n.alias("n_pairs"),
-            "pearson",
+    return materialize(described, "correlation-groups"), numbers
+
+
+class _Moments:
+    """The groups, and per pair of numeric columns the totals over the groups that have both."""
+
+    def __init__(self, groups: DataFrame, numbers: Sequence[str]):
+        self._groups, self._numbers = groups, numbers
+        pairs = list(combinations_with_replacement(range(len(numbers)), 2))
+        # Sums are taken around each column's overall mean, where large ids do not cancel out.
+        own, n = F.col("own"), F.col("n")
+        per_column = self._groups.select("n", F.posexplode("columns").alias("pos", "own")).where(own.mean.isNotNull())
+        means = dict(per_column.groupBy("pos").agg(F.sum(n * own.mean) / F.sum(n)).collect())
+        self._means = constant(means.get(position) for position in range(len(numbers)))
+        totals = {row.pair: row for row in self._pair_totals(pairs).collect()}
+        self._totals = {pair: totals.get(number) for number, pair in enumerate(pairs)}
+
+    def _pair_totals(self, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+        """Per pair: its rows, the sum of products of deviations, and each column's sum of squares unless constant."""
+        i, j = (F.get(constant(positions, "array<int>"), "pair") for positions in zip(*pairs))
+        a, b, n = F.get("columns", i), F.get("columns", j), F.col("n")
+        off_a, off_b = a.mean - F.get(self._means, i), b.mean - F.get(self._means, j)
+
+        def products(within: Column, first: Column, second: Column) -> Column:
+            return F.sum(n * (within + first * second)) - F.sum(n * first) * F.sum(n * second) / F.sum(n)
+
+        def squares(column: Column, offset: Column) -> Column:
+            return F.when(F.min(column.low) < F.max(column.high), products(column["var"], offset, offset))
+
+        per_pair = self._groups.select("n", "columns", F.posexplode("covariances").alias("pair", "covariance"))
+        filled = per_pair.where(a.mean.isNotNull() & b.mean.isNotNull())
+        return filled.groupBy("pair").agg(
+            F.sum(n).alias("n"),
+            products(F.col("covariance"), off_a, off_b).alias("products"),
+            F.sqrt(squares(a, off_a) * squares(b, off_b)).alias("squares"),
         )
-    )
 
+    def between_numbers(self) -> DataFrame:
+        cells = [
+            (self._numbers[i], self._numbers[j], total.n if total else 0, total.products / total.squares if total and total.squares else None)
+            for (i, j), total in self._totals.items()
+        ]
+        return small_table(self._groups.sparkSession, cells, CELL_SCHEMA)
+
+    def numbers_with_genres(self) -> DataFrame:
+        """The point-biserial correlation: how far the genre's mean lies from the overall mean."""
+        own_totals = [self._totals[position, position] for position in range(len(self._numbers))]
+        n_filled = F.get(constant((total.n if total else 0 for total in own_totals), "array<bigint>"), "pos")
+        spread = F.get(constant(total and total.squares and math.sqrt(total.squares / total.n) for total in own_totals), "pos")
+        n_in_genre = F.sum(F.when(F.col("mean").isNotNull(), F.col("n"))).cast("double")
+        excess = F.sum(F.col("n") * (F.col("mean") - F.get(self._means, "pos")))
+        return (
+            self._groups.select(F.explode(genre_tokens()).alias("genre"), "n", "columns")
+            .select("genre", "n", F.posexplode("columns.mean").alias("pos", "mean"))
+            .groupBy("genre", "pos")
+            .agg(F.try_divide(excess, spread * F.sqrt(n_in_genre * (n_filled - n_in_genre))).alias("pearson"))
+            .select(
+                F.get(constant(self._numbers, "array<string>"), "pos").alias("col_a"),
+                _genre_name(F.col("genre")).alias("col_b"),
+                n_filled.alias("n_pairs"),
+                "pearson",
+            )
+        )
 
-def _between_genres(lists: DataFrame, n_rows: int) -> DataFrame:
-    """The phi coefficient, from the number of rows that have both genres."""
-    vocabulary = Vocabulary.of(lists)
-    tagged = vocabulary.with_flags(lists).select(F.explode(genre_tokens()).alias("genre"), "genre_flags", "n")
-    sizes = dict(tagged.groupBy("genre").agg(F.sum("n")).collect())
-    other = F.get(constant(vocabulary.tokens, "array<string>"), "pos")
-    n_other = F.get(constant([float(sizes[token]) for token in vocabulary.tokens]), "pos")
-    n_own, n_both = F.sum("n").cast("double"), F.sum(F.col("n") * F.col("flag")).cast("double")
-    spread = F.sqrt(n_own * (n_rows - n_own) * n_other * (n_rows - n_other))
-    return (
-        tagged.select("genre", "n", F.posexplode("genre_flags").alias("pos", "flag"))
-        .where(F.col("genre") <= other)
-        .groupBy("genre", "pos")
-        .agg(F.try_divide(n_rows * n_both - n_own * n_other, spread).alias("pearson"))
-        .select(
-            F.concat(F.lit(GENRE_PREFIX), "genre").alias("col_a"),
-            F.concat(F.lit(GENRE_PREFIX), other).alias("col_b"),
-            F.lit(n_rows).alias("n_pairs"),
-            "pearson",
+    def between_genres(self) -> DataFrame:
+        """The phi coefficient, from the number of rows that have both genres."""
+        sizes = token_totals(self._groups, F.col("n"))
+        vocabulary, n_rows = Vocabulary(tuple(sizes)), self._groups.agg(F.sum("n")).first()[0] or 0
+        other = F.get(constant(sizes, "array<string>"), "pos")
+        n_other = F.get(constant(sizes.values()), "pos")
+        n_own, n_both = F.sum("n").cast("double"), F.sum(F.col("n") * F.col("flag")).cast("double")
+        spread = F.sqrt(n_own * (n_rows - n_own) * n_other * (n_rows - n_other))
+        return (
+            vocabulary.with_flags(self._groups)
+            .select(F.explode(genre_tokens()).alias("genre"), "genre_flags", "n")
+            .select("genre", "n", F.posexplode("genre_flags").alias("pos", "flag"))
+            .where(F.col("genre") <= other)
+            .groupBy("genre", "pos")
+            .agg(F.try_divide(n_rows * n_both - n_own * n_other, spread).alias("pearson"))
+            .select(_genre_name(F.col("genre")).alias("col_a"), _genre_name(other).alias("col_b"), F.lit(n_rows).alias("n_pairs"), "pearson")
         )
-    )

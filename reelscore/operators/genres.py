@@ -13,6 +13,15 @@ from reelscore.functions.vectors import constant
 MAX_GENRES = 10_000
 
 
+def token_totals(rows: DataFrame, amount: Column) -> dict[str, int]:
+    """The sum of an amount over the rows that have each genre token, in code point order of the tokens."""
+    tagged = rows.select(F.explode(genre_tokens()).alias("token"), amount.alias("amount"))
+    totals = tagged.groupBy("token").agg(F.sum("amount")).take(MAX_GENRES + 1)
+    if len(totals) > MAX_GENRES:
+        raise ValueError(f"More than {MAX_GENRES} genre tokens are too many to encode as indicators.")
+    return dict(sorted(totals))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Genre tokens in the order of their indicators. Reuse one to give every batch the same columns."""
@@ -22,10 +31,7 @@ class Vocabulary:
     @classmethod
     def of(cls, rows: DataFrame) -> "Vocabulary":
         """All tokens in the column `genres`, in code point order."""
-        tokens = rows.select(F.explode(genre_tokens())).distinct().limit(MAX_GENRES + 1).collect()
-        if len(tokens) > MAX_GENRES:
-            raise ValueError(f"More than {MAX_GENRES} genre tokens are too many to encode as indicators.")
-        return cls(tuple(sorted(token for (token,) in tokens)))
+        return cls(tuple(token_totals(rows, F.lit(1))))
 
     @property
     def column_names(self) -> list[str]:

@@ -1,6 +1,8 @@
 """The batch jobs.
 
 Each takes a session and a data folder and returns its result. A job that writes also takes `output_dir`; without
-one it writes to a new folder under spark.checkpoint.dir. The `*_sql` modules state the same results in plain
-DuckDB SQL, as independent definitions that the tests compare the jobs with.
+one it writes to a new folder under spark.checkpoint.dir. A job that uses a model also takes `model_dir`, where a
+training job saved one; without it, it uses the model tables in the data folder.
+
+The `*_sql` modules state the same results in plain DuckDB SQL, as independent definitions for the tests.
 """

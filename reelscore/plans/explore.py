@@ -82,7 +82,7 @@ def rating_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between user id, movie id, rating, release year and every genre."""
     data = Dataset(spark, data_dir)
-    return correlation.correlation_matrix(catalog.enrich(data.ratings, data.movies).drop("rating_id"))
+    return correlation.correlation_matrix(data.ratings.drop("rating_id", "epoch_s"), catalog.with_year(data.movies))
 
 
 def genre_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Jobs that recommend movies with the data folder's model, and judge the lists."""
+"""Jobs that recommend movies with a stored model, and judge the lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.model.storage import read_factor_table, read_model_tables
+from reelscore.model.storage import open_model
 from reelscore.operators import catalog, sampling
 from reelscore.search import recommend
 from reelscore.search.lookalikes import recommend_approximately
@@ -11,54 +11,54 @@ from reelscore.search.nearest import nearest_others
 from reelscore.sources.dataset import Dataset
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_all_users(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Every known user's highest-scoring movies, rated already or not."""
     movies = Dataset(spark, data_dir).movies
-    return recommend.with_titles(recommend.recommend(read_model_tables(spark, data_dir), movies, k=k), movies)
+    return recommend.with_titles(recommend.recommend(open_model(spark, data_dir, model_dir), movies, k=k), movies)
 
 
-def recommend_unseen(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_unseen(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Every known user's best movies among those the user has not rated."""
     data = Dataset(spark, data_dir)
-    lists = recommend.recommend(read_model_tables(spark, data_dir), data.movies, seen=data.ratings, k=k)
+    lists = recommend.recommend(open_model(spark, data_dir, model_dir), data.movies, seen=data.ratings, k=k)
     return recommend.with_titles(lists, data.movies)
 
 
-def recommend_with_fallback(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def recommend_with_fallback(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 5) -> DataFrame:
     """A list for each requesting user: the model's, or the most rated movies if the model does not know the user."""
-    data, model = Dataset(spark, data_dir), read_model_tables(spark, data_dir)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
     lists = recommend.recommend_or_most_rated(model, data.movies, data.requests, data.ratings, k)
     return recommend.with_titles(lists, data.movies)
 
 
-def recommend_as_of_request(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_as_of_request(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """A list for each request from what was released, and not yet rated by its user, at the time of the request."""
     data = Dataset(spark, data_dir)
-    return recommend.recommend_as_of(read_model_tables(spark, data_dir), data.movies, data.requests, data.ratings, k)
+    return recommend.recommend_as_of(open_model(spark, data_dir, model_dir), data.movies, data.requests, data.ratings, k)
 
 
-def recommend_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_approx(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Near-best movies for every known user, from a fraction of the catalogue each."""
-    return recommend_approximately(read_model_tables(spark, data_dir), Dataset(spark, data_dir).movies, k)
+    return recommend_approximately(open_model(spark, data_dir, model_dir), Dataset(spark, data_dir).movies, k)
 
 
-def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommendation_exposure(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """How often each movie is recommended against how often it is rated."""
-    data, model = Dataset(spark, data_dir), read_model_tables(spark, data_dir)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
     lists = recommend.recommend(model, data.movies, k=k)
     return recommend.exposure(lists, recommend.candidates(model, data.movies), data.ratings)
 
 
-def ranking_metrics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def ranking_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Whether the model's lists hold the movies that users liked in the test rows, against a most-rated list."""
     data = Dataset(spark, data_dir)
-    return recommend.ranking_quality(read_model_tables(spark, data_dir), data.movies, sampling.split(data.ratings), k)
+    return recommend.ranking_quality(open_model(spark, data_dir, model_dir), data.movies, sampling.split(data.ratings), k)
 
 
-def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def similar_movies(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Each listed movie's nearest other movies by their raw vectors, for 'more like this' lists."""
-    movies = Dataset(spark, data_dir).movies
-    found = nearest_others(catalog.listed(read_factor_table(spark, data_dir, "movie"), movies), "movie_id", k)
+    movies, model = Dataset(spark, data_dir).movies, open_model(spark, data_dir, model_dir)
+    found = nearest_others(catalog.listed(model.movies, movies), "movie_id", model.n_factors, k)
     titles = movies.select(F.col("movie_id").alias("neighbor_id"), F.col("title").alias("similar_title"))
     similar_id = F.col("neighbor_id").alias("similar_movie_id")
     return found.join(titles, "neighbor_id").select("movie_id", "rank", similar_id, "similar_title", "distance")

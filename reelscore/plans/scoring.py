@@ -1,11 +1,12 @@
-"""Jobs that score ratings and requests with the data folder's model, and measure its errors."""
+"""Jobs that score ratings and requests with a stored model, and measure its errors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.stars import LossWeights
 from reelscore.model import evaluation
-from reelscore.model.storage import read_model_tables, save_model
+from reelscore.model.factors import FactorModel
+from reelscore.model.storage import open_model, save_model
 from reelscore.operators import sampling
 from reelscore.search.correction import band
 from reelscore.sources.dataset import Dataset
@@ -17,64 +18,64 @@ LOSS_SETTINGS = (LossWeights(5, 3, 5, 2), LossWeights(5, 3, 4, 2), LossWeights(5
 RESIDUAL_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def _score(data: Dataset, ratings: DataFrame) -> DataFrame:
-    return read_model_tables(data.spark, data.data_dir).score_ratings(ratings, data.movies)
+def _score_test_rows(data: Dataset, model: FactorModel) -> DataFrame:
+    return model.score_ratings(sampling.split(data.ratings).test, data.movies)
 
 
-def _score_test_rows(data: Dataset) -> DataFrame:
-    return _score(data, sampling.split(data.ratings).test)
-
-
-def save_load_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def save_load_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Save a copy of the model, load it again and answer the prediction requests from that copy."""
-    data = Dataset(spark, data_dir)
-    copy = save_model(read_model_tables(spark, data_dir), Output(spark, output_dir).path("model"))
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    copy = save_model(model, Output(spark, output_dir).path("model"))
     answers = copy.score_requests(data.requests, data.movies)
     return answers.select("request_id", "user_id", "movie_id", "age_bucket", "predicted_rating")
 
 
-def normalize_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_factors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The normalised user, movie and age vectors that scoring uses, one row per element."""
-    return read_model_tables(spark, data_dir).normalized_elements()
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    return open_model(spark, data_dir, model_dir).normalized_elements()
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The prediction and the residual of every logged rating that the model can score."""
-    data = Dataset(spark, data_dir)
-    scored = _score(data, data.ratings)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    scored = model.score_ratings(data.ratings, data.movies)
     return scored.select("rating_id", "user_id", "movie_id", "age_bucket", "rating", "predicted_rating", "residual")
 
 
-def weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_loss(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The model's loss over all scored ratings under each of LOSS_SETTINGS."""
-    data = Dataset(spark, data_dir)
-    return evaluation.weighted_losses(_score(data, data.ratings), LOSS_SETTINGS)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    return evaluation.weighted_losses(model.score_ratings(data.ratings, data.movies), LOSS_SETTINGS)
 
 
-def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """MAE, RMSE and the three hit rates on the test rows."""
-    data = Dataset(spark, data_dir)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
     held_out = sampling.split(data.ratings)
-    return evaluation.metrics(_score(data, held_out.test), held_out.n_test)
+    return evaluation.metrics(model.score_ratings(held_out.test, data.movies), held_out.n_test)
 
 
-def mae_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def mae_by_rating(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The test error per whole-star rating, which shows how badly the extremes are missed."""
-    return evaluation.mae_by_stars(_score_test_rows(Dataset(spark, data_dir)))
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    return evaluation.mae_by_stars(_score_test_rows(data, model))
 
 
-def sample_predictions(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+def sample_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None, size: int = 20) -> DataFrame:
     """Random test predictions next to the true ratings, for a check by eye."""
-    return evaluation.spot_check(_score_test_rows(Dataset(spark, data_dir)), size=size)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    return evaluation.spot_check(_score_test_rows(data, model), size=size)
 
 
-def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_segment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The test error by genre, movie age and user activity."""
-    data = Dataset(spark, data_dir)
-    return evaluation.errors_by_segment(_score_test_rows(data), data.ratings, data.movies)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    return evaluation.errors_by_segment(_score_test_rows(data, model), data.ratings, data.movies)
 
 
-def residual_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_quantiles_approx(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimated percentiles of the residuals among low, middle and high predictions."""
-    data = Dataset(spark, data_dir)
-    return evaluation.residual_quantiles(_score(data, data.ratings), band(F.col("predicted_rating")), RESIDUAL_PERCENTS)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    scored = model.score_ratings(data.ratings, data.movies)
+    return evaluation.residual_quantiles(scored, band(F.col("predicted_rating")), RESIDUAL_PERCENTS)

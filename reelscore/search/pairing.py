@@ -27,25 +27,31 @@ def rows_per_block(row_bytes: int) -> int:
     return max(BLOCK_BYTES // row_bytes, 1)
 
 
+def columns_ddl(rows: DataFrame, columns: Sequence[str]) -> str:
+    """Some columns with their types, to declare a kernel's result."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.select(*columns).dtypes)
+
+
 def against_broadcast(rows: DataFrame, small: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Call `kernel(block, small)` for blocks of `rows` where they lie. The caller has counted `small` to fit a block."""
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(small.toArrow().combine_chunks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        # Blocks much larger than the broadcast table keep the work per block on that table from mattering.
+        for block in _blocks(batches, min(16 * shared.value.nbytes, BLOCK_BYTES)):
             if block.num_rows and shared.value.num_rows:
                 yield from kernel(block, shared.value).to_batches()
 
     return rows.mapInArrow(run, schema)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.nbytes
-        if size >= BLOCK_BYTES:
+        if size >= min_bytes:
             yield pa.Table.from_batches(pending)
             pending, size = [], 0
     if pending:

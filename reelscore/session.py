@@ -5,13 +5,23 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # A guest account or a blockbuster can hold a large share of the log: always split its join partition.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a scoring stage that exceeds it runs ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Iterative jobs meet the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression would double the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "reelscore", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session that shows times in UTC. Master and memory come from spark-submit or `settings`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    """Start or reuse a session with our defaults. Master and memory come from spark-submit or `settings`."""
+    spark = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
     apply_defaults(spark)
     return spark
 

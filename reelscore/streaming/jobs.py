@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.model.settings import TrainingSettings
-from reelscore.model.storage import read_model_tables
+from reelscore.model.storage import open_model
 from reelscore.operators import catalog, examples, statistics
 from reelscore.sources import records, store
 from reelscore.sources.dataset import Dataset
@@ -70,21 +70,21 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Answer each arriving prediction request once, or say why it cannot be scored."""
     data = Dataset(spark, data_dir)
     location, checkpoint = _locations(Output(spark, output_dir), "answers")
-    answers = flows.answers(data.stream("rating_requests"), read_model_tables(spark, data_dir), data.movies)
+    answers = flows.answers(data.stream("rating_requests"), open_model(spark, data_dir, model_dir), data.movies)
     sinks.catch_up(sinks.append_to(answers, location, checkpoint))
     return store.read_table(spark, location, answers.schema)
 
 
-def stream_monthly_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_error(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Keep the model's error per month current, to see when it needs retraining."""
     data = Dataset(spark, data_dir)
     location, checkpoint = _locations(Output(spark, output_dir), "monthly_error")
     table = VersionedTable(spark, location, MONTHLY_ERROR_SCHEMA)
-    errors = flows.monthly_errors(data.stream("ratings"), read_model_tables(spark, data_dir), data.movies)
+    errors = flows.monthly_errors(data.stream("ratings"), open_model(spark, data_dir, model_dir), data.movies)
     sinks.catch_up(sinks.publish_to(errors, table, checkpoint))
     return table.read()
 
@@ -103,12 +103,13 @@ def stream_model_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(n_epochs=2),
 ) -> DataFrame:
-    """Keep training the data folder's model on arriving ratings, and list the versions published so far."""
+    """Keep training a stored model on arriving ratings, and list the versions published so far."""
     data = Dataset(spark, data_dir)
     location, checkpoint = _locations(Output(spark, output_dir), "models")
-    versions = ModelVersions(read_model_tables(spark, data_dir), location, settings)
+    versions = ModelVersions(open_model(spark, data_dir, model_dir), location, settings)
     arriving = examples.usable(data.stream("ratings"), data.movies)
     sinks.catch_up(arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(versions.learn))
     return versions.history()

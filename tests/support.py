@@ -38,7 +38,7 @@ def add_rows(data_dir: Path, **tables: Iterable[Sequence]) -> str:
 
 def run_sql(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables and any named results."""
-    with duckdb.connect(config={"TimeZone": "UTC"}) as connection:
+    with duckdb.connect() as connection:
         connection.execute("SET enable_progress_bar = false")
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
