@@ -51,6 +51,9 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
         if name not in list(parameters)[2:]:
             raise ValueError(f"{job.__name__} has no parameter {name}")
         arguments[name] = _with_field(arguments.get(name, parameters[name].default), fields, _parse(text))
+    for name, parameter in list(parameters.items())[2:]:
+        if parameter.default is parameter.empty and name not in arguments:
+            raise ValueError(f"{job.__name__} needs {name}=VALUE")
     return arguments
 
 

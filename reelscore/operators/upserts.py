@@ -43,17 +43,21 @@ def rating_status() -> Column:
     return F.when(~F.col("is_delivered"), "kept").when(F.col("was_logged"), "updated").otherwise("inserted")
 
 
+def latest_entries(delivered_movies: DataFrame) -> DataFrame:
+    """Each movie's last delivered record, as (movie_id, title, genres)."""
+    last_first = Window.partitionBy("movie_id").orderBy(F.desc("line_id"))
+    numbered = delivered_movies.where(F.col("movie_id").isNotNull()).withColumn("age", F.row_number().over(last_first))
+    return numbered.where(F.col("age") == 1).select(*LAYOUTS["movies"])
+
+
 def apply_catalog_changes(movies: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalogue after each movie's last delivered record has replaced or added it.
 
     `change` is 'added', 'moved' for a new release year, 'edited' for another new title or genres, or 'same'.
     """
-    last_first = Window.partitionBy("movie_id").orderBy(F.desc("line_id"))
-    latest = changes.where(F.col("movie_id").isNotNull()).withColumn("age", F.row_number().over(last_first))
     entry = F.struct("title", "genres", release_year().alias("year"))
-    both = movies.select("movie_id", entry.alias("old")).join(
-        latest.where(F.col("age") == 1).select("movie_id", entry.alias("delivered")), "movie_id", "full"
-    )
+    delivered = latest_entries(changes).select("movie_id", entry.alias("delivered"))
+    both = movies.select("movie_id", entry.alias("old")).join(delivered, "movie_id", "full")
     old, new = F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "added")

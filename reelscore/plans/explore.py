@@ -47,10 +47,15 @@ def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.title_stats(statistics.tally(data.ratings, "movie_id"), data.movies)
 
 
+def popularity_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's number of ratings against its mean rating, the points of a scatter chart."""
+    data = Dataset(spark, data_dir)
+    return statistics.title_popularity(data.ratings, data.movies)
+
+
 def most_rated(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The most rated titles and their mean rating."""
-    data = Dataset(spark, data_dir)
-    return statistics.top_by_count(statistics.title_popularity(data.ratings, data.movies), "title", n)
+    return statistics.top_by_count(popularity_vs_rating(spark, data_dir), "title", n)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:

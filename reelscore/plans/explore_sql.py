@@ -26,6 +26,8 @@ FROM merged QUALIFY row_pos < 5 OR row_pos BETWEEN 876549 AND 876553"""
 TITLE_STATS = f"""
 WITH {MERGED} SELECT title, count(*) AS n_ratings, {_DESCRIBED} FROM merged WHERE title IS NOT NULL GROUP BY title"""
 
+TITLE_POPULARITY = f"SELECT title, n_ratings, mean_rating FROM ({TITLE_STATS})"
+
 MOST_RATED = f"""
 SELECT row_number() OVER (ORDER BY n_ratings DESC, title)::INT AS rank, title, n_ratings, mean_rating
 FROM ({TITLE_STATS}) QUALIFY rank <= 10"""

@@ -61,10 +61,15 @@ def apply_id_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("rating_id", "is_test", "user_idx", "movie_idx", "rating")
 
 
+def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row with its status: 'warm' if a model trained on the other rows could score it, or else why not."""
+    data = Dataset(spark, data_dir)
+    return examples.with_cold_start_status(sampling.split(data.ratings), data.movies)
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test rows a model trained on the other rows could not score, by cause."""
-    data = Dataset(spark, data_dir)
-    return examples.count_by_status(examples.with_cold_start_status(sampling.split(data.ratings), data.movies))
+    return examples.count_by_status(cold_start_rows(spark, data_dir))
 
 
 def model_dimensions(spark: SparkSession, data_dir: str, n_factors: int = 128) -> DataFrame:

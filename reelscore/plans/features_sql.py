@@ -39,17 +39,18 @@ WITH {_TRAINED}
 SELECT rating_id, is_test, user_idx, movie_idx, rating
 FROM usable JOIN trained_users USING (user_id) JOIN trained_movies USING (movie_id)"""
 
+TEST_ROW_STATUSES = f"""
+WITH {_TRAINED}
+SELECT rating_id, user_id, movie_id, rating, epoch_s,
+       CASE WHEN rating_id NOT IN (SELECT rating_id FROM usable) THEN 'unusable'
+            WHEN user_idx IS NULL AND movie_idx IS NULL THEN 'new_both'
+            WHEN user_idx IS NULL THEN 'new_user' WHEN movie_idx IS NULL THEN 'new_movie' ELSE 'warm' END AS status
+FROM split LEFT JOIN trained_users USING (user_id) LEFT JOIN trained_movies USING (movie_id) WHERE is_test"""
+
 COLD_START_COUNTS = f"""
-WITH {_TRAINED},
-judged AS (
-    SELECT *, CASE WHEN rating_id NOT IN (SELECT rating_id FROM usable) THEN 'unusable'
-                   WHEN user_idx IS NULL AND movie_idx IS NULL THEN 'new_both'
-                   WHEN user_idx IS NULL THEN 'new_user' WHEN movie_idx IS NULL THEN 'new_movie' ELSE 'warm' END AS status
-    FROM split LEFT JOIN trained_users USING (user_id) LEFT JOIN trained_movies USING (movie_id) WHERE is_test
-)
 SELECT status, count(rating_id) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
-FROM (SELECT unnest(['unusable', 'new_both', 'new_user', 'new_movie', 'warm']) AS status) LEFT JOIN judged USING (status)
-GROUP BY status"""
+FROM (SELECT unnest(['unusable', 'new_both', 'new_user', 'new_movie', 'warm']) AS status)
+LEFT JOIN ({TEST_ROW_STATUSES}) USING (status) GROUP BY status"""
 
 MODEL_SIZE = f"""
 WITH {USABLE}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.operators import catalog, cleaning, profiling, statistics, validation
+from reelscore.operators import catalog, cleaning, profiling, statistics, upserts, validation
 from reelscore.operators.genres import Vocabulary
 from reelscore.sources import records, store, text_files
 from reelscore.sources.csv_files import write_csv
@@ -30,6 +30,19 @@ def read_merged_csv(spark: SparkSession, data_dir: str, separator: str = ",") ->
     return records.exported(Dataset(spark, data_dir).csv_lines, separator)
 
 
+def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Start a data folder from delivered '::' files: write its three input tables and count their rows."""
+    lines, output = Dataset(spark, data_dir).dat_lines, Output(spark, output_dir)
+    tables = {
+        "movies": upserts.latest_entries(records.delivered(lines, "movies")),
+        "ratings": records.delivered(lines, "ratings").withColumnRenamed("line_id", "rating_id"),
+        "movie_tags": records.delivered(lines, "tags", keep=()),
+    }
+    written = {name: output.write(f"{name}.parquet", rows) for name, rows in tables.items()}
+    sizes = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in written.items()}
+    return cleaning.stack_labelled(sizes, "table_name")
+
+
 def convert_dat_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the records of the delivered '::' files as one fully quoted CSV folder per kind, and return them."""
     lines, output = Dataset(spark, data_dir).dat_lines, Output(spark, output_dir)

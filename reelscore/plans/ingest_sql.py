@@ -12,6 +12,12 @@ SELECT line_id, file_name, user_id, movie_id, title, genres, rating, tag, epoch_
     UNION ALL BY NAME SELECT 'tags.dat' AS file_name, * FROM dat_tags
 )"""
 
+LOADED_TABLE_SIZES = f"""
+WITH {DELIVERED}
+SELECT 'movies' AS table_name, count(DISTINCT movie_id) AS n_rows FROM dat_movies
+UNION ALL SELECT 'ratings', count(*) FROM dat_ratings
+UNION ALL SELECT 'movie_tags', count(*) FROM dat_tags"""
+
 MERGED_RATINGS = """
 SELECT rating_id, movie_id, nullif(title, '') AS title, nullif(genres, '') AS genres, user_id, rating, epoch_s
 FROM ratings JOIN movies USING (movie_id)"""

@@ -1,4 +1,6 @@
-"""Jobs that recommend movies with a stored model, and judge the lists."""
+"""Jobs that recommend movies with a stored model, and measure the lists."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,15 @@ def recommend_all_users(spark: SparkSession, data_dir: str, model_dir: str | Non
     return recommend.with_titles(recommend.recommend(open_model(spark, data_dir, model_dir), movies, k=k), movies)
 
 
+def recommend_for_user(
+    spark: SparkSession, data_dir: str, user_id: int, model_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """One user's highest-scoring movies; none if the model does not know the user."""
+    movies, model = Dataset(spark, data_dir).movies, open_model(spark, data_dir, model_dir)
+    one_user = replace(model, users=model.users.where(F.col("user_id") == user_id))
+    return recommend.with_titles(recommend.recommend(one_user, movies, k=k), movies).orderBy("rank")
+
+
 def recommend_unseen(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Every known user's best movies among those the user has not rated."""
     data = Dataset(spark, data_dir)

@@ -32,7 +32,6 @@ def save_load_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def normalize_factors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The normalised user, movie and age vectors that scoring uses, one row per element."""
-    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
     return open_model(spark, data_dir, model_dir).normalized_elements()
 
 

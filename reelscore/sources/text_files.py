@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.operators.numbering import with_total_before
+from reelscore.operators.numbering import with_position, with_total_before
 from reelscore.sources.formats import DAT_FORMATS, MERGED_FIELDS, CsvFormat, LineFormat
 from reelscore.sources.scratch import materialize
 

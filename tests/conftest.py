@@ -20,6 +20,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        # Tests run many tiny jobs once each, where quick compilation beats thorough compilation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run far from UTC.

@@ -77,3 +77,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         elif not got.equals(wanted):
             differences = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             raise AssertionError(f"{name} differs in {len(differences)} rows, first in {differences[:3]}")
+
+
+def weighted_loss(ratings, predicted, low_boost: float = 5) -> float:
+    """The mean weighted absolute error on the unit scale, from ratings and predictions in stars."""
+    boost = np.select([ratings < 1.5, ratings > 4.5], [low_boost, 2], 1)
+    return float(np.mean((1 + 5 * np.abs(ratings / 5 - 0.5) ** 3) * boost * np.abs(predicted - ratings) / 5))
+
+
+def share_of_constant_loss(ratings, predicted, low_boost: float = 5) -> float:
+    """The loss of predictions relative to that of the best constant one."""
+    best_constant = min(weighted_loss(ratings, stars, low_boost) for stars in np.unique(ratings))
+    return weighted_loss(ratings, predicted, low_boost) / best_constant
