@@ -4,57 +4,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.stars import LossWeights, to_unit_scale
-from reelscore.model.factors import FactorModel
+from reelscore.model.factors import OTHER_SIDE, FactorModel
 from reelscore.operators.cleaning import stack_labelled
-from reelscore.operators.medians import MAX_SORTED_ROWS, narrowed_medians, sorted_medians
+from reelscore.operators.medians import narrowed_medians, sortable_rows, sorted_medians
 from reelscore.sources.scratch import materialize
 
 # Weights are counted in whole thousandths, so that their sums are exact and no median hangs on a rounding error.
 WEIGHT_UNITS = 1000
 
-OTHER_SIDE = {"user": "movie", "movie": "user"}
-
 
 def refit_biases(
-    model: FactorModel,
-    examples: DataFrame,
-    sweeps: int = 5,
-    weights: LossWeights = LossWeights(),
-    max_sorted_rows: int = MAX_SORTED_ROWS,
+    model: FactorModel, examples: DataFrame, sweeps: int = 5, weights: LossWeights = LossWeights()
 ) -> DataFrame:
     """New biases as (kind, entity_id, n_ratings, bias) for the users and movies of the examples the model knows.
 
     With everything else fixed, the best bias is the weighted median of what is left to explain. Each sweep sets
     all users' biases that way and then all movies', starting from the model's own.
     """
-    gap = to_unit_scale(F.col("rating")) - (F.col("interaction") + model.global_bias)
-    weight = F.round(weights.of(F.col("rating")) * WEIGHT_UNITS).cast("bigint")
-    rows = model.with_terms(examples).select("user_id", "movie_id", gap.alias("gap"), weight.alias("weight"))
-    rows = materialize(rows, "gaps")
-    sizes = rows.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id").agg(F.count("*").alias("n_ratings"))
-    sizes = materialize(sizes, "rating-counts")
-    hot = sizes.where(F.col("n_ratings") > max_sorted_rows)
-    n_hot = hot.agg(*(F.count(f"{side}_id").alias(side) for side in OTHER_SIDE)).first()
-    if any(n_hot):
-        hot = materialize(hot, "hot-keys")
-
-    def best_biases(side: str, other_biases: DataFrame) -> DataFrame:
-        key, left_over = f"{side}_id", (F.col("gap") - F.col("bias")).alias("value")
-        values = rows.join(other_biases, f"{OTHER_SIDE[side]}_id").select(key, left_over, "weight")
-        if n_hot[side]:
-            medians = sorted_medians(values.join(hot, key, "left_anti"), key).unionByName(
-                narrowed_medians(values.join(hot, key, "left_semi"), key, max_sorted_rows)
-            )
-        else:
-            medians = sorted_medians(values, key)
-        return materialize(medians.withColumnRenamed("value", "bias"), f"{side}-biases")
-
+    gaps = _Gaps(model, examples, weights)
     biases = {side: model.table(side).select(f"{side}_id", F.col("bias").cast("double")) for side in OTHER_SIDE}
     for _ in range(sweeps):
         for side, other in OTHER_SIDE.items():
-            biases[side] = best_biases(side, biases[other])
+            biases[side] = gaps.best_biases(side, biases[other])
     counted = {
-        side: table.join(sizes, f"{side}_id").select(F.col(f"{side}_id").alias("entity_id"), "n_ratings", "bias")
+        side: table.join(gaps.sizes, f"{side}_id").select(F.col(f"{side}_id").alias("entity_id"), "n_ratings", "bias")
         for side, table in biases.items()
     }
     return stack_labelled(counted, "kind")
+
+
+class _Gaps:
+    """What the two biases have to explain of each rating, and which users and movies have too many to sort."""
+
+    def __init__(self, model: FactorModel, examples: DataFrame, weights: LossWeights):
+        gap = to_unit_scale(F.col("rating")) - (F.col("interaction") + model.global_bias)
+        weight = F.round(weights.of(F.col("rating")) * WEIGHT_UNITS).cast("bigint")
+        rows = model.with_terms(examples).select("user_id", "movie_id", gap.alias("gap"), weight.alias("weight"))
+        rows = materialize(rows, "gaps")
+        per_entity = rows.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id")
+        self.sizes = materialize(per_entity.agg(F.count("*").alias("n_ratings")), "rating-counts")
+
+        self._sortable = sortable_rows(rows)
+        hot = self.sizes.where(F.col("n_ratings") > self._sortable)
+        n_hot = hot.agg(*(F.count(f"{side}_id").alias(side) for side in OTHER_SIDE)).first()
+        for side in OTHER_SIDE:
+            if n_hot[side]:
+                keys = hot.select(f"{side}_id", F.lit(True).alias(f"is_hot_{side}")).dropna()
+                rows = rows.join(materialize(keys, "hot-keys"), f"{side}_id", "left")
+        self._rows = materialize(rows, "marked-gaps") if any(n_hot) else rows
+
+    def best_biases(self, side: str, other_biases: DataFrame) -> DataFrame:
+        """One side's biases, given the other side's."""
+        key, mark = f"{side}_id", f"is_hot_{side}"
+        values = self._rows.join(other_biases, f"{OTHER_SIDE[side]}_id")
+        values = values.withColumn("value", F.col("gap") - F.col("bias"))
+        if mark in values.columns:
+            hot = narrowed_medians(values.where(mark), key, self._sortable)
+            medians = sorted_medians(values.where(F.col(mark).isNull()), key).unionByName(hot)
+        else:
+            medians = sorted_medians(values, key)
+        return materialize(medians.withColumnRenamed("value", "bias"), f"{side}-biases")

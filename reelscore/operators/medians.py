@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscore.session import partition_count
 from reelscore.sources.scratch import materialize
 
 # Each narrowing splits the range that holds a key's median into this many bands.
 BANDS = 4096
 
-# One task sorts this many rows of a key without holding up the others.
-MAX_SORTED_ROWS = 1_000_000
+# However the partitions' fair share turns out, one task may sort the first number of rows but not the second.
+SORTABLE_ROWS = (50_000, 5_000_000)
+
+
+def sortable_rows(rows: DataFrame) -> int:
+    """How many of these rows one key may have before sorting it would hold up all other tasks."""
+    return min(max(rows.count() // partition_count(rows.sparkSession), SORTABLE_ROWS[0]), SORTABLE_ROWS[1])
 
 
 def _first_reaching(rows: DataFrame, key: str, order: str, need: Column) -> DataFrame:
@@ -27,29 +33,26 @@ def _half_weight(key: str, order: str) -> Column:
 def sorted_medians(rows: DataFrame, key: str) -> DataFrame:
     """Per key, the smallest `value` such that the rows up to it hold half the whole-number `weight`.
 
-    Each key is sorted in one task; for keys beyond MAX_SORTED_ROWS use `narrowed_medians`.
+    Each key is sorted in one task; for keys beyond `sortable_rows` use `narrowed_medians`.
     """
     return _first_reaching(rows, key, "value", _half_weight(key, "value")).select(key, "value")
 
 
-def narrowed_medians(rows: DataFrame, key: str, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
+def narrowed_medians(rows: DataFrame, key: str, max_sorted_rows: int) -> DataFrame:
     """The same medians for keys of any size.
 
     A histogram per key, summed before the shuffle, shows which band holds the median. Only that band's rows stay
-    in play, until they are few or all equal.
+    in play, until no key has more than `max_sorted_rows` distinct values left.
     """
-    value = F.col("value")
-    extent = F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_rows")
-    half = F.shiftright(F.sum("weight") + 1, 1).alias("need")
-    ranges = materialize(rows.groupBy(key).agg(*extent, half), "median-ranges")
-    low, high = F.col("low"), F.col("high")
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    rows = materialize(rows.groupBy(key, value).agg(F.sum("weight").alias("weight")), "median-values")
+    extent = F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_values")
+    ranges = rows.groupBy(key).agg(*extent, F.shiftright(F.sum("weight") + 1, 1).alias("need"))
     while True:
+        ranges = materialize(ranges, "median-ranges")
         in_play = rows.join(ranges, key).where(value.between(low, high))
-        if ranges.where((F.col("n_rows") > max_sorted_rows) & (low < high)).isEmpty():
-            break
+        if ranges.where(F.col("n_values") > max_sorted_rows).isEmpty():
+            return _first_reaching(in_play, key, "value", F.col("need")).select(key, "value")
         band = F.floor(F.try_divide(value - low, high - low) * BANDS).alias("band")
         bands = in_play.groupBy(key, "need", band).agg(F.sum("weight").alias("weight"), *extent)
-        chosen = _first_reaching(bands, key, "band", F.col("need"))
-        ranges = materialize(chosen.select(*ranges.columns), "median-ranges")
-    distinct = in_play.groupBy(key, "need", value).agg(F.sum("weight").alias("weight"))
-    return _first_reaching(distinct, key, "value", F.col("need")).select(key, "value")
+        ranges = _first_reaching(bands, key, "band", F.col("need")).select(*ranges.columns)

@@ -7,6 +7,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and a scoring stage that exceeds it runs ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The keys that recognise repeats in a stream are kept for good, so they belong on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 SESSION_DEFAULTS = {

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from reelscore.sources import folders
-from reelscore.sources.scratch import ScratchFolder
+from reelscore.sources.scratch import scratch_root
 
 _supplied = weakref.WeakSet()
 
@@ -23,7 +23,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in sorted(package.rglob("*.py")):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{ScratchFolder(spark, 'package').location}/{package.name}.zip"
+        location = f"{scratch_root(spark)}/{package.name}.zip"
         folders.write_bytes(spark, location, archive.getvalue())
         spark.sparkContext.addPyFile(folders.qualified(spark, location))
     _supplied.add(spark.sparkContext)

@@ -3,6 +3,9 @@
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from reelscore.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots = weakref.WeakKeyDictionary()
+_made_in_scope: ContextVar[list | None] = ContextVar("scratch folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
     """Make this application's own folder for intermediate tables, once. It is removed when the application ends."""
     if spark.sparkContext not in _roots:
         _roots[spark.sparkContext] = f"{shared_folder(spark)}/reelscore-scratch-{uuid.uuid4().hex}"
@@ -40,7 +44,9 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self.location = f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+        self.location = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+        if (made := _made_in_scope.get()) is not None:
+            made.append(self)
 
     def discard(self) -> None:
         """Free the space before the application ends."""
@@ -48,6 +54,19 @@ class ScratchFolder:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made within the block when it ends, so that a long-lived application stays tidy."""
+    made: list[ScratchFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, keep them as a scratch table and return that table.
 

@@ -41,18 +41,16 @@ class VersionedTable:
                     break
         return live
 
-    def last_number(self) -> int:
-        """The number of the newest finished version, or -1 before the first."""
-        return max((version.number for version in self.live_versions()), default=-1)
-
     def read(self) -> DataFrame:
         """The table as it is now; empty before the first write."""
         return self._scan(self.live_versions())
 
-    def publish(self, rows: DataFrame, number: int) -> None:
-        """Make `rows` the table's content, unless this version or a later one has been written already."""
-        if number > self.last_number():
-            self._write(rows, number, SNAPSHOT)
+    def publish(self, rows: DataFrame, number: int) -> bool:
+        """Make `rows` the table's content, unless this version or a later one exists. Tells whether it did."""
+        if any(version.number >= number for version in self.live_versions()):
+            return False
+        self._write(rows, number, SNAPSHOT)
+        return True
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:

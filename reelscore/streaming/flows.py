@@ -1,6 +1,6 @@
 """What the streaming jobs compute, apart from where rows come from and where they go."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.calendar import month_start
@@ -25,6 +25,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", F.coalesce(RATING_LINES.fault(), F.lit("incomplete")))
 
 
+def rating_versions(ratings: DataFrame) -> DataFrame:
+    """The complete ratings, each counted as one version of its user's rating of the movie."""
+    return ratings.dropna().withColumn("n_versions", F.lit(1))
+
+
 def latest_ratings(versions: DataFrame) -> DataFrame:
     """Per user and movie, the newest rating, in the same second the higher rating_id, and the sum of n_versions."""
     newest = F.max(F.struct("epoch_s", "rating_id", "rating")).alias("newest")
@@ -53,17 +58,29 @@ def monthly_errors(ratings: DataFrame, model: FactorModel, movies: DataFrame) ->
     return months.agg(F.count("*").alias("n_scored"), *evaluation.error_measures(), evaluation.mean_error())
 
 
-def monthly_title_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The number of ratings per calendar month and title."""
-    titled = catalog.merge(ratings.where(F.col("epoch_s").isNotNull()), statistics.titles(movies))
-    return titled.groupBy(month_start().alias("month_start"), "title").agg(F.count("*").alias("n_ratings"))
+def pooled_errors(errors: DataFrame) -> DataFrame:
+    """The `monthly_errors` of several batches together."""
+
+    def mean(measure: Column) -> Column:
+        return F.sum(F.col("n_scored") * measure) / F.sum("n_scored")
+
+    return errors.groupBy("month_start").agg(
+        F.sum("n_scored").alias("n_scored"),
+        mean(F.col("mae")).alias("mae"),
+        F.sqrt(mean(F.pow("rmse", 2))).alias("rmse"),
+        mean(F.col("mean_error")).alias("mean_error"),
+    )
+
 
+def monthly_counts(ratings: DataFrame) -> DataFrame:
+    """The number of ratings per calendar month and movie."""
+    dated = ratings.dropna(subset=["movie_id", "epoch_s"])
+    return dated.groupBy(month_start().alias("month_start"), "movie_id").agg(F.count("*").alias("n_ratings"))
 
-def monthly_charts(counts: DataFrame, n: int) -> DataFrame:
-    """Each month's `n` most rated titles. A title that comes with several counts is ranked by the highest.
 
-    Counts only grow, so the earlier charts and the counts that changed are all it takes to get the new charts.
-    """
-    newest = counts.groupBy("month_start", "title").agg(F.max("n_ratings").alias("n_ratings"))
+def monthly_charts(counts: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """Each month's `n` most rated titles, from the `monthly_counts`."""
+    titled = catalog.merge(counts, statistics.titles(movies))
+    totals = titled.groupBy("month_start", "title").agg(F.sum("n_ratings").alias("n_ratings"))
     rank = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("n_ratings"), "title"))
-    return newest.select("month_start", rank.alias("rank"), "title", "n_ratings").where(F.col("rank") <= n)
+    return totals.select("month_start", rank.alias("rank"), "title", "n_ratings").where(F.col("rank") <= n)

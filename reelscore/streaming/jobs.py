@@ -7,7 +7,6 @@ Each works through the files that have arrived in the data folder and returns it
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelscore.model.settings import TrainingSettings
 from reelscore.model.storage import open_model
@@ -20,7 +19,7 @@ from reelscore.streaming import flows, sinks
 from reelscore.streaming.model_refresh import ModelVersions
 
 TITLE_STATS_SCHEMA = "title string, n_ratings bigint, mean_rating double, median_rating double, std_rating double"
-LATEST_RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating_id bigint, rating double, epoch_s bigint, n_versions bigint"
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating_id bigint, rating double, epoch_s bigint, n_versions bigint"
 MONTHLY_ERROR_SCHEMA = "month_start date, n_scored bigint, mae double, rmse double, mean_error double"
 MONTHLY_CHARTS_SCHEMA = "month_start date, rank int, title string, n_ratings bigint"
 
@@ -52,50 +51,67 @@ def stream_dat_ratings(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_title_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each title's count, mean, exact median and deviation current. The state is a count per movie and value."""
+    """Keep each title's count, mean, exact median and deviation current.
+
+    The state is one count per movie and star value.
+    """
     data = Dataset(spark, data_dir)
     location, checkpoint = _locations(Output(spark, output_dir), "title_stats")
     table = VersionedTable(spark, location, TITLE_STATS_SCHEMA)
     tallied = statistics.tally(data.stream("ratings"), "movie_id")
-    sinks.catch_up(sinks.publish_to(tallied, table, checkpoint, partial(statistics.title_stats, movies=data.movies)))
+    sinks.catch_up(sinks.publish_to(tallied, partial(statistics.title_stats, movies=data.movies), table, checkpoint))
     return table.read()
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's current rating of each movie as new, revised and late ratings arrive."""
+    ratings = Dataset(spark, data_dir).stream("ratings")
     location, checkpoint = _locations(Output(spark, output_dir), "latest_ratings")
-    table = MergedTable(spark, location, LATEST_RATINGS_SCHEMA, flows.latest_ratings)
-    versions = Dataset(spark, data_dir).stream("ratings").dropna().withColumn("n_versions", F.lit(1))
-    sinks.catch_up(sinks.merge_into(versions, table, checkpoint))
+    table = MergedTable(spark, location, LATEST_SCHEMA, flows.latest_ratings)
+    sinks.catch_up(sinks.merge_into(ratings, flows.rating_versions, table, checkpoint))
     return table.read()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
-    """Answer each arriving prediction request once, or say why it cannot be scored."""
-    data = Dataset(spark, data_dir)
-    location, checkpoint = _locations(Output(spark, output_dir), "answers")
-    answers = flows.answers(data.stream("rating_requests"), open_model(spark, data_dir, model_dir), data.movies)
-    sinks.catch_up(sinks.append_to(answers, location, checkpoint))
-    return store.read_table(spark, location, answers.schema)
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Answer each arriving prediction request once, or say why it cannot be scored.
+
+    A first stream drops the retries, and a second answers what the first has let through.
+    """
+    data, output, model = Dataset(spark, data_dir), Output(spark, output_dir), open_model(spark, data_dir, model_dir)
+    requests = data.stream("rating_requests").dropDuplicates(["request_id"])
+    sinks.catch_up(sinks.append_to(requests, *_locations(output, "requests")))
+    accepted = spark.readStream.schema(requests.schema).parquet(output.path("requests"))
+    answers = flows.answers(accepted, model, data.movies)
+    sinks.catch_up(sinks.append_to(answers, *_locations(output, "answers")))
+    return store.read_table(spark, output.path("answers"), answers.schema)
 
 
-def stream_monthly_error(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def stream_monthly_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Keep the model's error per month current, to see when it needs retraining."""
-    data = Dataset(spark, data_dir)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
     location, checkpoint = _locations(Output(spark, output_dir), "monthly_error")
-    table = VersionedTable(spark, location, MONTHLY_ERROR_SCHEMA)
-    errors = flows.monthly_errors(data.stream("ratings"), open_model(spark, data_dir, model_dir), data.movies)
-    sinks.catch_up(sinks.publish_to(errors, table, checkpoint))
+    table = MergedTable(spark, location, MONTHLY_ERROR_SCHEMA, flows.pooled_errors, merges_per_snapshot=1)
+    measure = partial(flows.monthly_errors, model=model, movies=data.movies)
+    sinks.catch_up(sinks.merge_into(data.stream("ratings"), measure, table, checkpoint))
     return table.read()
 
 
-def stream_monthly_most_rated(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10) -> DataFrame:
-    """Keep each month's most rated titles current."""
+def stream_monthly_most_rated(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10
+) -> DataFrame:
+    """Keep each month's most rated titles current.
+
+    The state is one count per month and movie.
+    """
     data = Dataset(spark, data_dir)
     location, checkpoint = _locations(Output(spark, output_dir), "monthly_most_rated")
     table = VersionedTable(spark, location, MONTHLY_CHARTS_SCHEMA)
-    counts = flows.monthly_title_counts(data.stream("ratings"), data.movies)
-    sinks.catch_up(sinks.revise(counts, table, checkpoint, partial(flows.monthly_charts, n=n)))
+    charts = partial(flows.monthly_charts, movies=data.movies, n=n)
+    sinks.catch_up(sinks.publish_to(flows.monthly_counts(data.stream("ratings")), charts, table, checkpoint))
     return table.read()
 
 

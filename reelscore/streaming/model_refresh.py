@@ -1,5 +1,7 @@
 """A model that keeps learning from arriving ratings and is published as a new version after every batch."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 from reelscore.model.factors import FactorModel
@@ -8,6 +10,7 @@ from reelscore.model.storage import load_model, save_model
 from reelscore.model.training import train
 from reelscore.sources import folders
 from reelscore.sources.output import small_table
+from reelscore.sources.scratch import scratch_scope
 
 RELEASE_SCHEMA = (
     "version bigint, n_examples bigint, n_users bigint, n_movies bigint, n_new_users bigint, n_new_movies bigint, "
@@ -27,7 +30,7 @@ class ModelVersions:
     def _folder(self, version: int) -> str:
         return f"{self._location}/{version:010d}"
 
-    def _releases(self):
+    def _releases(self) -> Iterator[dict]:
         """The release notes, newest first."""
         for name in reversed(folders.list_names(self._spark, self._location)):
             if note := folders.read_note(self._spark, f"{self._location}/{name}/release.json"):
@@ -45,10 +48,11 @@ class ModelVersions:
         newest, model = self.current()
         if version <= newest:
             return
-        run = train(examples, self._settings, start=model)
-        if run.n_examples == 0:
-            return
-        saved = save_model(run.model, self._folder(version))
+        with scratch_scope():
+            run = train(examples, self._settings, start=model)
+            if run.n_examples == 0:
+                return
+            saved = save_model(run.model, self._folder(version))
         n_users, n_movies = saved.users.count(), saved.movies.count()
         release = {
             "version": version,

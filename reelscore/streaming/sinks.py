@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelscore.operators.cleaning import stack
 from reelscore.sources.versions import MergedTable, VersionedTable
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def append_to(rows: DataFrame, location: str, checkpoint: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append to a Parquet table. Spark's log of committed files hides those of a failed batch from readers."""
@@ -17,33 +18,21 @@ def append_to(rows: DataFrame, location: str, checkpoint: str, partition_by: Seq
     return writer.options(path=location, checkpointLocation=checkpoint, compression="snappy")
 
 
-def publish_to(
-    totals: DataFrame, table: VersionedTable, checkpoint: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataStreamWriter:
+def publish_to(totals: DataFrame, finish: Step, table: VersionedTable, checkpoint: str) -> DataStreamWriter:
     """After each batch, publish `finish` of all running totals of a streaming aggregation."""
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, batch: _publish(table, finish(rows), batch))
-
-
-def revise(
-    totals: DataFrame, table: VersionedTable, checkpoint: str, combine: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """After each batch, publish `combine` of the table's rows and only those running totals that changed."""
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda rows, batch: _publish(table, combine(stack([rows, table.read()])), batch))
 
+    def publish(rows: DataFrame, batch: int) -> None:
+        if not table.publish(finish(rows), batch):
+            # A replayed batch has been published already, but must still run so that Spark saves its state.
+            rows.write.format("noop").mode("overwrite").save()
 
-def _publish(table: VersionedTable, rows: DataFrame, batch: int) -> None:
-    if batch > table.last_number():
-        table.publish(rows, batch)
-    else:
-        # A replayed batch has been published already, but must still run so that Spark saves its state.
-        rows.write.format("noop").mode("overwrite").save()
+    return totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
 
 
-def merge_into(rows: DataFrame, table: MergedTable, checkpoint: str) -> DataStreamWriter:
-    """Merge each batch into a keyed table, as the version of the batch's number."""
-    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.merge)
+def merge_into(rows: DataFrame, prepare: Step, table: MergedTable, checkpoint: str) -> DataStreamWriter:
+    """Merge `prepare` of each batch into a keyed table, as the version of the batch's number."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(lambda arrived, batch: table.merge(prepare(arrived), batch))
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

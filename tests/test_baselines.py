@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from reelscore.model import plain_baseline, refit
-from reelscore.operators import examples
+from reelscore.operators import examples, medians
 from reelscore.plans import training
 from tests.support import assert_same_rows
 
@@ -20,10 +20,11 @@ def test_the_bias_baseline_equals_a_direct_ridge_solution(spark, odd, odd_dir):
     np.testing.assert_allclose(fitted.bias, [ratings.rating.mean(), *exact], atol=1e-5)
 
 
-def test_hot_keys_get_the_same_refitted_biases_without_being_sorted(odd, odd_model):
+def test_hot_keys_get_the_same_refitted_biases_without_being_sorted(odd, odd_model, monkeypatch):
     rows = examples.usable(odd.ratings, odd.movies)
-    narrowed = refit.refit_biases(odd_model, rows, sweeps=1, max_sorted_rows=20)
-    assert_same_rows(narrowed.toArrow(), refit.refit_biases(odd_model, rows, sweeps=1).toArrow(), tolerance=0)
+    by_sorting = refit.refit_biases(odd_model, rows, sweeps=1).toArrow()
+    monkeypatch.setattr(medians, "SORTABLE_ROWS", (20, 20))
+    assert_same_rows(refit.refit_biases(odd_model, rows, sweeps=1).toArrow(), by_sorting, tolerance=0)
 
 
 def test_the_plain_model_beats_the_mean_also_with_heavy_raters_in_pieces(spark, medium_dir, monkeypatch):

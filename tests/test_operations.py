@@ -6,7 +6,7 @@ import pytest
 
 from reelscore import cli
 from reelscore.plans import experiments, explore, scoring
-from reelscore.sources import scratch
+from reelscore.sources import folders, scratch
 from tests.support import rows_of
 
 
@@ -47,6 +47,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_discards_only_its_own_intermediate_tables(spark):
+    (outer,) = scratch.materialize(spark.range(3, numPartitions=1), "outer").inputFiles()
+    with scratch.scratch_scope():
+        (inner,) = scratch.materialize(spark.range(3, numPartitions=1), "inner").inputFiles()
+    assert folders.exists(spark, outer) and not folders.exists(spark, inner)
+
+
 def test_statistics_read_only_the_columns_they_need(spark, small_dir):
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan_of(explore.rating_stats(spark, small_dir))
 
