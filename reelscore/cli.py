@@ -26,7 +26,20 @@ from reelscore.session import build_session
 from reelscore.sources.store import write_table
 from reelscore.streaming import jobs as streams
 
-MODULES = (ingest, updates, quality, explore, features, training, experiments, tuning, scoring, recommendations, neighbors, streams)
+MODULES = (
+    ingest,
+    updates,
+    quality,
+    explore,
+    features,
+    training,
+    experiments,
+    tuning,
+    scoring,
+    recommendations,
+    neighbors,
+    streams,
+)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:

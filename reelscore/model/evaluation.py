@@ -96,7 +96,12 @@ def errors_by_segment(scored: DataFrame, ratings: DataFrame, movies: DataFrame)
     sums = (
         scored.join(users, "user_id")
         .groupBy("movie_id", "age_bucket", "activity")
-        .agg(n.alias("n"), F.sum(error).alias("signed"), F.sum(F.abs(error)).alias("absolute"), F.sum(error * error).alias("squared"))
+        .agg(
+            n.alias("n"),
+            F.sum(error).alias("signed"),
+            F.sum(F.abs(error)).alias("absolute"),
+            F.sum(error * error).alias("squared"),
+        )
     )
 
     def segment(dimension: str, value: Column) -> Column:

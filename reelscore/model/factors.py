@@ -87,7 +87,8 @@ class FactorModel:
             # Users first: theirs is the join that may need a shuffle, and the rows are still narrow.
             rows.join(self.normalized("user"), "user_id", how)
             .join(self.normalized("movie"), "movie_id", how)
-            .withColumns({"age_vector": self.age_vector(F.col("age_bucket")), "age_bucket": self.cap(F.col("age_bucket"))})
+            .withColumn("age_vector", self.age_vector(F.col("age_bucket")))
+            .withColumn("age_bucket", self.cap(F.col("age_bucket")))
         )
         interaction = sum_of_products([f"{side}_vector" for side in SIDES], self.n_factors) / math.sqrt(self.n_factors)
         return joined.select(*rows.columns, interaction.alias("interaction"), "user_bias", "movie_bias")
@@ -132,7 +133,9 @@ class FactorModel:
 
         nothing, one_row = F.lit(None), self.users.sparkSession.range(1, numPartitions=1)
         parts = {
-            side: self.table(side).select(row(F.col(key), F.col("factors"), nothing if side == "age" else F.col("bias")))
+            side: self.table(side).select(
+                row(F.col(key), F.col("factors"), nothing if side == "age" else F.col("bias"))
+            )
             for side, key in SIDE_KEYS.items()
         }
         parts |= {name: one_row.select(row(F.lit(0), constant(self.norms[name]), nothing)) for name in NORM_NAMES}

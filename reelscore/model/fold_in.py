@@ -22,7 +22,8 @@ def fold_in_users(model: FactorModel, examples: DataFrame, settings: TrainingSet
     """
     unknown = examples.join(model.movies, "movie_id", "left_semi").join(model.users, "user_id", "left_anti")
     rows = materialize(unknown.select(*EXAMPLE_COLUMNS), "new-user-ratings")
-    fitted = train(rows, replace(settings, users_only=True), start=replace(model, users=model.users.limit(0))).model.users
+    without_users = replace(model, users=model.users.limit(0))
+    fitted = train(rows, replace(settings, users_only=True), start=without_users).model.users
 
     zeros = {"factors": F.array_repeat(F.lit(0.0), model.n_factors), "bias": F.lit(0.0)}
     loss = settings.weights.loss(F.col("prediction"), F.col("rating"))

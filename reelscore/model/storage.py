@@ -58,7 +58,8 @@ def save_model(model: FactorModel, location: str, name: str = "factor_model") ->
     tables = {f"{side}_factors.parquet": model.table(side) for side in SIDES}
     target = f"{folders.qualified(spark, location)}/"
     for table_name, rows in tables.items():
-        if any(folders.qualified(spark, unquote(file)).startswith(target + table_name) for file in rows.inputFiles()[:1]):
+        sources = (folders.qualified(spark, unquote(file)) for file in rows.inputFiles()[:1])
+        if any(source.startswith(target + table_name) for source in sources):
             raise ValueError(f"Cannot save a model over the files it is read from: {location}")
     tables["model_meta.parquet"] = spark.range(1, numPartitions=1).select(
         F.lit(name).alias("model_name"),

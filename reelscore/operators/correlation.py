@@ -7,6 +7,7 @@ filled. All that describes the movie is constant within a group, so every correl
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,23 @@ def _sum_up(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, list[str]
     return materialize(described, "correlation-groups"), numbers
 
 
+class _PairTotals(NamedTuple):
+    """Over the `n` rows that have both columns: the sum of products of their deviations, and the geometric mean of
+    their sums of squared deviations, which is None if either is constant."""
+
+    n: int = 0
+    products: float = 0.0
+    squares: float | None = None
+
+    @property
+    def pearson(self) -> float | None:
+        return self.products / self.squares if self.squares else None
+
+    @property
+    def spread(self) -> float | None:
+        return math.sqrt(self.squares / self.n) if self.squares else None
+
+
 class _Moments:
     """The groups, and per pair of numeric columns the totals over the groups that have both."""
 
@@ -78,11 +96,10 @@ class _Moments:
         per_column = self._groups.select("n", F.posexplode("columns").alias("pos", "own")).where(own.mean.isNotNull())
         means = dict(per_column.groupBy("pos").agg(F.sum(n * own.mean) / F.sum(n)).collect())
         self._means = constant(means.get(position) for position in range(len(numbers)))
-        totals = {row.pair: row for row in self._pair_totals(pairs).collect()}
-        self._totals = {pair: totals.get(number) for number, pair in enumerate(pairs)}
+        totals = {number: _PairTotals(*sums) for number, *sums in self._pair_totals(pairs).collect()}
+        self._totals = {pair: totals.get(number, _PairTotals()) for number, pair in enumerate(pairs)}
 
     def _pair_totals(self, pairs: Sequence[tuple[int, int]]) -> DataFrame:
-        """Per pair: its rows, the sum of products of deviations, and each column's sum of squares unless constant."""
         i, j = (F.get(constant(positions, "array<int>"), "pair") for positions in zip(*pairs))
         a, b, n = F.get("columns", i), F.get("columns", j), F.col("n")
         off_a, off_b = a.mean - F.get(self._means, i), b.mean - F.get(self._means, j)
@@ -102,17 +119,15 @@ class _Moments:
         )
 
     def between_numbers(self) -> DataFrame:
-        cells = [
-            (self._numbers[i], self._numbers[j], total.n if total else 0, total.products / total.squares if total and total.squares else None)
-            for (i, j), total in self._totals.items()
-        ]
+        names = self._numbers
+        cells = [(names[i], names[j], total.n, total.pearson) for (i, j), total in self._totals.items()]
         return small_table(self._groups.sparkSession, cells, CELL_SCHEMA)
 
     def numbers_with_genres(self) -> DataFrame:
         """The point-biserial correlation: how far the genre's mean lies from the overall mean."""
         own_totals = [self._totals[position, position] for position in range(len(self._numbers))]
-        n_filled = F.get(constant((total.n if total else 0 for total in own_totals), "array<bigint>"), "pos")
-        spread = F.get(constant(total and total.squares and math.sqrt(total.squares / total.n) for total in own_totals), "pos")
+        n_filled = F.get(constant([total.n for total in own_totals], "array<bigint>"), "pos")
+        spread = F.get(constant([total.spread for total in own_totals]), "pos")
         n_in_genre = F.sum(F.when(F.col("mean").isNotNull(), F.col("n"))).cast("double")
         excess = F.sum(F.col("n") * (F.col("mean") - F.get(self._means, "pos")))
         return (
@@ -143,5 +158,10 @@ class _Moments:
             .where(F.col("genre") <= other)
             .groupBy("genre", "pos")
             .agg(F.try_divide(n_rows * n_both - n_own * n_other, spread).alias("pearson"))
-            .select(_genre_name(F.col("genre")).alias("col_a"), _genre_name(other).alias("col_b"), F.lit(n_rows).alias("n_pairs"), "pearson")
+            .select(
+                _genre_name(F.col("genre")).alias("col_a"),
+                _genre_name(other).alias("col_b"),
+                F.lit(n_rows).alias("n_pairs"),
+                "pearson",
+            )
         )

@@ -59,7 +59,7 @@ def layout_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def delivery_report(dat_lines: DataFrame) -> DataFrame:
     """Per delivery and expected file: its lines, records and complete records, and 'missing', 'empty' or 'ok'."""
-    judged = dat_lines.select(
+    checked = dat_lines.select(
         "delivery_id",
         "file_name",
         records.by_file(LineFormat.is_record, F.lit(False)).alias("is_record"),
@@ -77,7 +77,7 @@ def delivery_report(dat_lines: DataFrame) -> DataFrame:
             )
         )
     status = F.when(F.col("n_lines") == 0, "missing").when(F.col("n_records") == 0, "empty").otherwise("ok")
-    counted = judged.groupBy("delivery_id").agg(F.array(*files).alias("files"))
+    counted = checked.groupBy("delivery_id").agg(F.array(*files).alias("files"))
     return counted.select("delivery_id", F.inline("files")).withColumn("status", status)
 
 

@@ -80,7 +80,8 @@ FROM fences"""
 CORRELATIONS = f"""
 WITH {MERGED},
 cells(rating_id, name, value) AS (
-    SELECT rating_id, unnest(['user_id', 'movie_id', 'rating', 'year']), unnest([user_id, movie_id, rating, year]::DOUBLE[])
+    SELECT rating_id, unnest(['user_id', 'movie_id', 'rating', 'year']),
+           unnest([user_id, movie_id, rating, year]::DOUBLE[])
     FROM merged
     UNION ALL
     SELECT rating_id, 'genre:' || token, list_contains(tokens, token)::DOUBLE
@@ -103,7 +104,8 @@ FROM (SELECT *, unnest(tokens) AS genre FROM merged) GROUP BY ALL"""
 
 AGE_PROFILE = f"""
 WITH {MERGED}
-SELECT {AGE} // 5 AS age_bucket, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating,
+SELECT {AGE} // 5 AS age_bucket, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
+       avg(rating) AS mean_rating,
        avg((rating < 1.5)::INT) AS low_share, avg((rating > 4.5)::INT) AS high_share
 FROM merged WHERE rating IS NOT NULL AND epoch_s IS NOT NULL AND year IS NOT NULL GROUP BY ALL"""
 

@@ -39,7 +39,9 @@ def sample_exact(
     return sampling.nested_samples(Dataset(spark, data_dir).ratings, sizes, seed=seed)
 
 
-def train_test_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The rating log with an exact share of random rows marked `is_test`."""
     return sampling.split(Dataset(spark, data_dir).ratings, test_share=test_share, seed=seed).rows
 

@@ -4,7 +4,9 @@ from reelscore.plans.shared_sql import MERGED, MOMENT, USABLE, WEIGHT
 
 GENRE_FLAGS = f"""
 WITH {MERGED},
-vocabulary AS (SELECT coalesce(list(token ORDER BY token), []) AS known FROM (SELECT DISTINCT unnest(tokens) AS token FROM merged))
+vocabulary AS (
+    SELECT coalesce(list(token ORDER BY token), []) AS known FROM (SELECT DISTINCT unnest(tokens) AS token FROM merged)
+)
 SELECT rating_id, movie_id, list_transform(known, lambda token: list_contains(tokens, token)::INT) AS genre_flags,
        len(tokens)::INT AS n_genres
 FROM merged, vocabulary"""
@@ -14,7 +16,8 @@ WITH {USABLE}
 SELECT rating_id, user_id, movie_id, rating / 5 AS target, movie_age, age_bucket, {WEIGHT} AS weight FROM usable"""
 
 NESTED_SAMPLES = """
-SELECT * EXCLUDE (place), list_filter([10000, 50000, 500000, 3500000], lambda size: size >= place)[1]::BIGINT AS sample_size
+SELECT * EXCLUDE (place),
+       list_filter([10000, 50000, 500000, 3500000], lambda size: size >= place)[1]::BIGINT AS sample_size
 FROM (SELECT *, row_number() OVER (ORDER BY md5('42:sample:' || rating_id), rating_id) AS place FROM ratings)
 WHERE place <= 3500000"""
 
@@ -31,7 +34,8 @@ trained_users AS (
     SELECT user_id, row_number() OVER (ORDER BY min(rating_id)) - 1 AS user_idx FROM usable WHERE NOT is_test GROUP BY 1
 ),
 trained_movies AS (
-    SELECT movie_id, row_number() OVER (ORDER BY min(rating_id)) - 1 AS movie_idx FROM usable WHERE NOT is_test GROUP BY 1
+    SELECT movie_id, row_number() OVER (ORDER BY min(rating_id)) - 1 AS movie_idx
+    FROM usable WHERE NOT is_test GROUP BY 1
 )"""
 
 ENCODED_RATINGS = f"""
@@ -70,5 +74,6 @@ dated AS (
            (isodow({MOMENT}) - 1)::INT AS rated_weekday
     FROM split
 )
-SELECT * EXCLUDE (is_test), {_SCALED.format(part="year")}, {_SCALED.format(part="month")}, {_SCALED.format(part="weekday")}
+SELECT * EXCLUDE (is_test),
+       {_SCALED.format(part="year")}, {_SCALED.format(part="month")}, {_SCALED.format(part="weekday")}
 FROM dated"""

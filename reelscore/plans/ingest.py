@@ -52,7 +52,8 @@ def convert_dat_to_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     }
     output.report(n_lines_left_out=records.bad_delivered_lines(lines).count())
     everything = cleaning.stack_labelled(converted, "file_name")
-    return everything.select("line_id", "file_name", "user_id", "movie_id", "title", "genres", "rating", "tag", "epoch_s")
+    fields = ["user_id", "movie_id", "title", "genres", "rating", "tag", "epoch_s"]
+    return everything.select("line_id", "file_name", *fields)
 
 
 def build_movie_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,7 +137,8 @@ def load_sources(spark: SparkSession, sources: dict[str, Source], output: Output
         raise validation.InvalidInput("No source is named for movie_ratings.")
     extracted = {name: validation.require(rows, name) for name, rows in text_files.extract(spark, sources).items()}
     tags = catalog.with_timestamp(cleaning.complete_tags(extracted["tags"]), "tagged_at") if "tags" in sources else None
-    stored = store.write_tables({"movie_ratings": to_store_layout(extracted["movie_ratings"]), "tags": tags}, output.location)
+    transformed = {"movie_ratings": to_store_layout(extracted["movie_ratings"]), "tags": tags}
+    stored = store.write_tables(transformed, output.location)
 
     merged = stored["movie_ratings"]
     measured = profiling.profile(merged.withColumn("epoch_s", F.unix_seconds("rated_at")))
@@ -153,7 +155,8 @@ def etl_sources_to_store(spark: SparkSession, data_dir: str, output_dir: str | N
     """Load the deliveries and the export into the store, and summarise each stored table by release year."""
     data = Dataset(spark, data_dir)
     sources = {kind: Source(name, records.lines_of(data.dat_lines, kind)) for kind, name in records.DAT_FILES.items()}
-    stored = load_sources(spark, sources | {"movie_ratings": Source("*.csv", data.csv_lines)}, Output(spark, output_dir))
+    sources["movie_ratings"] = Source("*.csv", data.csv_lines)
+    stored = load_sources(spark, sources, Output(spark, output_dir))
     moment = F.coalesce("rated_at", "tagged_at")
     return (
         cleaning.stack_labelled(stored, "table_name")

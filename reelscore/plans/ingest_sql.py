@@ -26,9 +26,9 @@ CLEAN_TAGS = "SELECT user_id, movie_id, tag, epoch_s FROM movie_tags WHERE COLUM
 
 BAD_LINES = f"""
 WITH {DELIVERED}, {EXPORTED}
-SELECT 'dat_lines' AS source_table, line_id, file_name, reason, line_text FROM dat_judged WHERE reason IS NOT NULL
+SELECT 'dat_lines' AS source_table, line_id, file_name, reason, line_text FROM dat_checked WHERE reason IS NOT NULL
 UNION ALL
-SELECT 'csv_lines', line_id, file_name, reason, line_text FROM csv_judged
+SELECT 'csv_lines', line_id, file_name, reason, line_text FROM csv_checked
 WHERE reason IS NOT NULL AND line_text <> ',movieID,title,genres,userID,rating,timestamp'"""
 
 STACKED_RATINGS = f"""
@@ -40,7 +40,10 @@ UNION ALL SELECT 'csv', line_id, user_id, movie_id, rating, epoch_s FROM exporte
 STORED_EXPORT = f"""
 WITH {EXPORTED},
 tokenized AS (SELECT *, {TOKENS} AS tokens FROM exported),
-vocabulary AS (SELECT coalesce(list(token ORDER BY token), []) AS known FROM (SELECT DISTINCT unnest(tokens) AS token FROM tokenized))
+vocabulary AS (
+    SELECT coalesce(list(token ORDER BY token), []) AS known
+    FROM (SELECT DISTINCT unnest(tokens) AS token FROM tokenized)
+)
 SELECT line_id, user_id, movie_id, title, genres, rating, {YEAR} AS year, {MOMENT} AS rated_at,
        list_transform(known, lambda token: list_contains(tokens, token)::INT) AS genre_flags
 FROM tokenized, vocabulary"""

@@ -2,7 +2,8 @@
 
 from reelscore.plans.shared_sql import MOMENT, SCORED
 
-_RAW = f"u.factors::DOUBLE[] || m.factors::DOUBLE[] || [year({MOMENT}), month({MOMENT}), isodow({MOMENT}) - 1]::DOUBLE[]"
+_TIME = f"[year({MOMENT}), month({MOMENT}), isodow({MOMENT}) - 1]"
+_RAW = f"u.factors::DOUBLE[] || m.factors::DOUBLE[] || {_TIME}::DOUBLE[]"
 _WITH_FACTORS = "JOIN user_factors u USING (user_id) JOIN movie_factors m USING (movie_id)"
 _STANDARDIZED = "list_transform(raw, lambda x, i: if(stds[i] > 0, (x - means[i]) / stds[i], 0))"
 

@@ -14,17 +14,21 @@ layouts(layout, required) AS (VALUES
     ('tags', ['user_id', 'movie_id', 'tag', 'epoch_s'])
 )
 SELECT table_name, layout, n_rows,
-       coalesce(array_to_string(list_filter(required, lambda name: NOT list_contains(present, name)), ','), '') AS missing_columns,
+       coalesce(array_to_string(list_filter(required, lambda name: NOT list_contains(present, name)), ','), '')
+           AS missing_columns,
        list_has_all(present, required) AND n_rows > 0 AS ok
 FROM inputs, layouts"""
 
 DELIVERY_CHECKS = f"""
 WITH {DELIVERED},
-expected AS (SELECT delivery_id, unnest(['movies.dat', 'ratings.dat', 'tags.dat']) AS file_name FROM (SELECT DISTINCT delivery_id FROM dat_lines))
+expected AS (
+    SELECT delivery_id, unnest(['movies.dat', 'ratings.dat', 'tags.dat']) AS file_name
+    FROM (SELECT DISTINCT delivery_id FROM dat_lines)
+)
 SELECT delivery_id, file_name, count(line_id) AS n_lines, count(line_id) FILTER (reason IS NULL) AS n_records,
        count(line_id) FILTER (reason IS NULL AND NOT list_contains(f, '')) AS n_complete,
        CASE WHEN n_lines = 0 THEN 'missing' WHEN n_records = 0 THEN 'empty' ELSE 'ok' END AS status
-FROM expected LEFT JOIN dat_judged USING (delivery_id, file_name) GROUP BY delivery_id, file_name"""
+FROM expected LEFT JOIN dat_checked USING (delivery_id, file_name) GROUP BY delivery_id, file_name"""
 
 RATING_AUDIT = f"""
 WITH {MERGED},
@@ -34,7 +38,8 @@ counts(check_name, n_rows) AS (
     UNION ALL SELECT 'unlisted_movie', count(movie_id) FROM ratings ANTI JOIN movies USING (movie_id)
     UNION ALL SELECT 'no_release_year', count(*) FROM merged WHERE year IS NULL
     UNION ALL SELECT 'before_release', count(*) FROM merged WHERE year({MOMENT}) < year
-    UNION ALL SELECT 'off_grid', count(*) FROM ratings WHERE rating * 2 <> floor(rating * 2) OR rating NOT BETWEEN 0.5 AND 5
+    UNION ALL SELECT 'off_grid', count(*) FROM ratings
+    WHERE rating * 2 <> floor(rating * 2) OR rating NOT BETWEEN 0.5 AND 5
     UNION ALL SELECT 'sent_twice', count(*) - count(DISTINCT (user_id, movie_id, rating, epoch_s)) FROM ratings
     UNION ALL SELECT 'rated_again', count(*) - count(DISTINCT (user_id, movie_id)) FROM ratings
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
@@ -51,7 +56,8 @@ FROM {table}"""
 
 
 def _profiles(**tables: str) -> str:
-    parts = (_COLUMN_PROFILE.format(table=table, column=name) for table, names in tables.items() for name in names.split())
+    columns = ((table, name) for table, names in tables.items() for name in names.split())
+    parts = (_COLUMN_PROFILE.format(table=table, column=name) for table, name in columns)
     return " UNION ALL ".join(parts)
 
 

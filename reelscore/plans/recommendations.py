@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from reelscore.model.storage import open_model
 from reelscore.operators import catalog, sampling
 from reelscore.search import recommend
-from reelscore.search.lookalikes import recommend_approximately
 from reelscore.search.nearest import nearest_others
 from reelscore.sources.dataset import Dataset
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Every known user's highest-scoring movies, rated already or not."""
-    movies = Dataset(spark, data_dir).movies
-    return recommend.with_titles(recommend.recommend(open_model(spark, data_dir, model_dir), movies, k=k), movies)
+    movies, model = Dataset(spark, data_dir).movies, open_model(spark, data_dir, model_dir)
+    return recommend.with_titles(recommend.recommend(model, movies, k=k), movies)
 
 
 def recommend_for_user(
@@ -30,8 +29,8 @@ def recommend_for_user(
 
 def recommend_unseen(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Every known user's best movies among those the user has not rated."""
-    data = Dataset(spark, data_dir)
-    lists = recommend.recommend(open_model(spark, data_dir, model_dir), data.movies, seen=data.ratings, k=k)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    lists = recommend.recommend(model, data.movies, seen=data.ratings, k=k)
     return recommend.with_titles(lists, data.movies)
 
 
@@ -44,13 +43,14 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str, model_dir: str |
 
 def recommend_as_of_request(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """A list for each request from what was released, and not yet rated by its user, at the time of the request."""
-    data = Dataset(spark, data_dir)
-    return recommend.recommend_as_of(open_model(spark, data_dir, model_dir), data.movies, data.requests, data.ratings, k)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    return recommend.recommend_as_of(model, data.movies, data.requests, data.ratings, k)
 
 
 def recommend_approx(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Near-best movies for every known user, from a fraction of the catalogue each."""
-    return recommend_approximately(open_model(spark, data_dir, model_dir), Dataset(spark, data_dir).movies, k)
+    movies, model = Dataset(spark, data_dir).movies, open_model(spark, data_dir, model_dir)
+    return recommend.recommend_approximately(model, movies, k)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
@@ -62,8 +62,8 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, model_dir: str |
 
 def ranking_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
     """Whether the model's lists hold the movies that users liked in the test rows, against a most-rated list."""
-    data = Dataset(spark, data_dir)
-    return recommend.ranking_quality(open_model(spark, data_dir, model_dir), data.movies, sampling.split(data.ratings), k)
+    data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
+    return recommend.ranking_quality(model, data.movies, sampling.split(data.ratings), k)
 
 
 def similar_movies(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:

@@ -11,10 +11,13 @@ offers AS (
     FROM user_vectors u, (SELECT * FROM aged_vectors SEMI JOIN candidates USING (movie_id) WHERE age_bucket = 2) m
 ),
 lists AS (SELECT *, row_number() OVER (PARTITION BY user_id {_BEST_FIRST})::INT AS rank FROM offers QUALIFY rank <= 10),
-popularity AS (SELECT movie_id, count(rating_id) AS n_ratings FROM movies LEFT JOIN ratings USING (movie_id) GROUP BY 1)"""
+popularity AS (
+    SELECT movie_id, count(rating_id) AS n_ratings FROM movies LEFT JOIN ratings USING (movie_id) GROUP BY 1
+)"""
 
 TOP_TEN_LISTS = f"""
-WITH {_OFFERS} SELECT user_id, rank, movie_id, title, genres, predicted_rating FROM lists JOIN movies USING (movie_id)"""
+WITH {_OFFERS}
+SELECT user_id, rank, movie_id, title, genres, predicted_rating FROM lists JOIN movies USING (movie_id)"""
 
 UNSEEN_LISTS = f"""
 WITH {_OFFERS},

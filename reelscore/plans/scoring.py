@@ -22,7 +22,9 @@ def _score_test_rows(data: Dataset, model: FactorModel) -> DataFrame:
     return model.score_ratings(sampling.split(data.ratings).test, data.movies)
 
 
-def save_load_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def save_load_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Save a copy of the model, load it again and answer the prediction requests from that copy."""
     data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
     copy = save_model(model, Output(spark, output_dir).path("model"))

@@ -10,7 +10,7 @@ _ID, _STARS, _TIME = "'[0-9]{0,18}'", r"'([0-9](\.[0-9]+)?)?'", "'[0-9]{0,10}'"
 _CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 
 DELIVERED = f"""
-dat_judged AS (
+dat_checked AS (
     SELECT *, CASE
         WHEN file_name NOT IN ('movies.dat', 'ratings.dat', 'tags.dat') THEN 'unknown_file'
         WHEN line_text = '' THEN 'blank'
@@ -24,17 +24,17 @@ dat_judged AS (
 ),
 dat_movies AS (
     SELECT line_id, try_cast(f[1] AS BIGINT) AS movie_id, nullif(f[2], '') AS title, nullif(f[3], '') AS genres
-    FROM dat_judged WHERE reason IS NULL AND file_name = 'movies.dat'
+    FROM dat_checked WHERE reason IS NULL AND file_name = 'movies.dat'
 ),
 dat_ratings AS (
     SELECT line_id, try_cast(f[1] AS BIGINT) AS user_id, try_cast(f[2] AS BIGINT) AS movie_id,
            try_cast(f[3] AS DOUBLE) AS rating, try_cast(f[4] AS BIGINT) AS epoch_s
-    FROM dat_judged WHERE reason IS NULL AND file_name = 'ratings.dat'
+    FROM dat_checked WHERE reason IS NULL AND file_name = 'ratings.dat'
 ),
 dat_tags AS (
     SELECT line_id, try_cast(f[1] AS BIGINT) AS user_id, try_cast(f[2] AS BIGINT) AS movie_id,
            nullif(f[3], '') AS tag, try_cast(f[4] AS BIGINT) AS epoch_s
-    FROM dat_judged WHERE reason IS NULL AND file_name = 'tags.dat'
+    FROM dat_checked WHERE reason IS NULL AND file_name = 'tags.dat'
 )"""
 
 EXPORTED = f"""
@@ -45,7 +45,7 @@ csv_split AS (
     ) AS f
     FROM csv_lines
 ),
-csv_judged AS (
+csv_checked AS (
     SELECT *, CASE
         WHEN line_text = '' THEN 'blank'
         WHEN NOT regexp_full_match(line_text, '{_CSV_FIELD}(,{_CSV_FIELD}){{6}}') THEN 'bad_shape'
@@ -57,7 +57,7 @@ csv_judged AS (
 exported AS (
     SELECT line_id, try_cast(f[2] AS BIGINT) AS movie_id, nullif(f[3], '') AS title, nullif(f[4], '') AS genres,
            try_cast(f[5] AS BIGINT) AS user_id, try_cast(f[6] AS DOUBLE) AS rating, try_cast(f[7] AS BIGINT) AS epoch_s
-    FROM csv_judged WHERE reason IS NULL
+    FROM csv_checked WHERE reason IS NULL
 )"""
 
 MERGED = f"""
@@ -66,7 +66,8 @@ merged AS (SELECT * FROM ratings JOIN entries USING (movie_id))"""
 
 USABLE = f"""{MERGED},
 split AS (
-    SELECT *, row_number() OVER (ORDER BY md5('42:split:' || rating_id), rating_id) <= (count(*) OVER () + 4) // 5 AS is_test
+    SELECT *,
+        row_number() OVER (ORDER BY md5('42:split:' || rating_id), rating_id) <= (count(*) OVER () + 4) // 5 AS is_test
     FROM ratings
 ),
 usable AS (

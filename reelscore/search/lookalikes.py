@@ -1,69 +1,56 @@
 """Near-best recommendations from short lists: users with like vectors want much the same movies.
 
-Only a sample of pivot users is scored against the whole catalogue. Everyone else is scored against the long list
-of the nearest pivot. The lists are lengthened until an audit on other users finds the wanted share of their true
-best movies; if that takes most of the catalogue, the exact search runs instead.
+In each block of users, only a few pivot users rank the whole catalogue. Everyone else is scored against the head
+of the nearest pivot's ranking. An audit of other users shows how long that head has to be, so the share of true
+best movies is met whatever the model looks like, at worst by scoring everything.
 """
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
 
 from reelscore.arrays import to_matrix
-from reelscore.functions.hashing import DEFAULT_SEED, uniform
-from reelscore.model.factors import FactorModel
-from reelscore.search.pivots import nearest_pivots
-from reelscore.search.recommend import DEFAULT_AGE_BUCKET
-from reelscore.search.selection import RESOLUTION
-from reelscore.search.top_movies import TopMovies, aged_movies
-from reelscore.sources.scratch import materialize
-
-MAX_PIVOTS = 512
-AUDITED_USERS = 256
-
-# The lists start at this share of the catalogue and double from there.
-FIRST_LIST_SHARE = 1 / 16
-
-
-def recommend_approximately(
-    model: FactorModel,
-    movies: DataFrame,
-    k: int = 10,
-    recall: float = 0.96,
-    bucket: int = DEFAULT_AGE_BUCKET,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """k movies with their true scores for every user, about `recall` of them among that user's k best."""
-    spark = movies.sparkSession
-    users = model.normalized("user")
-    offered = materialize(aged_movies(model, movies.select("movie_id"), F.lit(bucket)), "offered-movies")
-    n_users, n_movies = model.users.count(), offered.count()
-    exact, by_pivot = TopMovies(model.n_factors, k), TopMovies(model.n_factors, k, match_on=["pivot"])
-    if n_users <= AUDITED_USERS:
-        return exact.ranked(users, offered)
-
-    def random_users(rows: DataFrame, purpose: str, n: int) -> DataFrame:
-        return rows.orderBy(uniform(F.lit(seed), F.lit(purpose), F.col("user_id")), "user_id").limit(n)
-
-    sampled = random_users(users, "pivot", min(2 * math.isqrt(n_users), MAX_PIVOTS)).select("user_vector").toArrow()
-    users = users.withColumn("pivot", F.get(nearest_pivots(spark, "user_vector", to_matrix(sampled["user_vector"])), 0))
-    users = materialize(users, "users-by-pivot")
-    audited = random_users(users, "audit", AUDITED_USERS)
-    bars = exact.ranked(audited, offered).groupBy("user_id").agg(F.min("predicted_rating").alias("bar"))
-    bars = materialize(bars, "audit-bars")
-
-    # A pivot gets no bias but is centred between the limits, where its scores do not tie.
-    pivots = spark.createDataFrame(sampled.append_column("pivot", [range(len(sampled))])).withColumns(
-        {"pivot": F.col("pivot").cast("int"), "user_bias": F.lit(-model.global_bias)}
-    )
-    length = max(math.ceil(FIRST_LIST_SHARE * n_movies), 4 * k)
-    while 2 * length <= n_movies:
-        listed = TopMovies(model.n_factors, length, key=["pivot"]).ranked(pivots, offered).select("pivot", "movie_id")
-        lists = materialize(listed, "pivot-lists").join(offered, "movie_id")
-        reaches_bar = F.col("predicted_rating") >= F.col("bar") - RESOLUTION
-        found = by_pivot.ranked(audited, lists).join(bars, "user_id").agg(F.avg(reaches_bar.cast("int"))).first()[0]
-        if found >= recall:
-            return by_pivot.ranked(users, lists)
-        length *= 2
-    return exact.ranked(users, offered)
+from reelscore.functions.hashing import DEFAULT_SEED
+from reelscore.search.pivots import closest_pivots
+from reelscore.search.top_movies import TopMovies
+
+AUDITED_USERS = 128
+
+# The pivots' rankings of one block hold at most this many entries.
+MAX_RANKED = 2**22
+
+
+@dataclass(frozen=True)
+class LookalikeTopMovies(TopMovies):
+    """A search that returns true scores, of which about `recall` are among the user's k best."""
+
+    recall: float = 0.97
+    seed: int = DEFAULT_SEED
+
+    def best_in_block(self, users: pa.Table, movies: pa.Table) -> pa.Table:
+        """Search by pivots, unless the audit would cover half the block or users have movies to leave out."""
+        exact = super().best_in_block
+        if len(users) <= 2 * AUDITED_USERS or len(movies) <= self.k or "flagged" in users.column_names:
+            return exact(users, movies)
+        users = users.sort_by([(name, "ascending") for name in self.key])
+        tastes, traits = to_matrix(users["user_vector"]), to_matrix(movies["movie_vector"])
+        biases = movies["movie_bias"].to_numpy()
+        drawn = np.random.default_rng(self.seed).permutation(len(users))
+        n_pivots = max(min(math.isqrt(len(users)), MAX_RANKED // len(movies)), 1)
+        audited, pivots = drawn[:AUDITED_USERS], tastes[drawn[-n_pivots:]]
+
+        own_pivot = closest_pivots(tastes, pivots)[:, 0]
+        rankings = np.argsort(-(pivots @ traits.T + biases), axis=1)
+        places = np.empty_like(rankings)
+        np.put_along_axis(places, rankings, np.arange(1, len(movies) + 1), axis=1)
+        needed = [
+            places[own_pivot[user], np.argpartition(traits @ tastes[user] + biases, -self.k)[-self.k :]]
+            for user in audited
+        ]
+        length = max(np.quantile(needed, self.recall, method="higher"), self.k)
+        return pa.concat_tables(
+            exact(users.take(np.flatnonzero(own_pivot == pivot)), movies.take(rankings[pivot, :length]))
+            for pivot in np.unique(own_pivot)
+        )

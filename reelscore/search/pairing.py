@@ -33,7 +33,7 @@ def columns_ddl(rows: DataFrame, columns: Sequence[str]) -> str:
 
 
 def against_broadcast(rows: DataFrame, small: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Call `kernel(block, small)` for blocks of `rows` where they lie. The caller has counted `small` to fit a block."""
+    """Call `kernel(block, small)` for blocks of `rows` where they lie. Check with `rows_per_block` that it is small."""
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(small.toArrow().combine_chunks())
 

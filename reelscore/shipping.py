@@ -1,7 +1,6 @@
 """Sending this package to the executors, so that it need not be installed on the cluster."""
 
 import io
-import weakref
 import zipfile
 from pathlib import Path
 
@@ -10,20 +9,19 @@ from pyspark.sql import SparkSession
 from reelscore.sources import folders
 from reelscore.sources.scratch import scratch_root
 
-_supplied = weakref.WeakSet()
+ARCHIVE = "reelscore.zip"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python workers. Call it before defining a step that runs there."""
-    if spark.sparkContext in _supplied:
-        return
-    package, archive = Path(__file__).parent, io.BytesIO()
+    package, context = Path(__file__).parent, spark.sparkContext
     # A package that is not a plain folder came as an archive through --py-files, and is there already.
-    if package.is_dir():
-        with zipfile.ZipFile(archive, "w") as zipped:
-            for module in sorted(package.rglob("*.py")):
-                zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{scratch_root(spark)}/{package.name}.zip"
-        folders.write_bytes(spark, location, archive.getvalue())
-        spark.sparkContext.addPyFile(folders.qualified(spark, location))
-    _supplied.add(spark.sparkContext)
+    if not package.is_dir() or any(file.endswith(f"/{ARCHIVE}") for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as zipped:
+        for module in sorted(package.rglob("*.py")):
+            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = f"{scratch_root(spark)}/{ARCHIVE}"
+    folders.write_bytes(spark, location, content.getvalue())
+    context.addPyFile(folders.qualified(spark, location))

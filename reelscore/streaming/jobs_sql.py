@@ -21,8 +21,10 @@ WITH {SCORED}
 SELECT request_id,
        CASE WHEN r.user_id IS NULL OR r.movie_id IS NULL OR r.epoch_s IS NULL THEN 'incomplete'
             WHEN r.user_id NOT IN (SELECT user_id FROM user_factors) THEN 'unknown_user'
-            WHEN r.movie_id NOT IN (SELECT movie_id FROM movies JOIN movie_factors USING (movie_id)) THEN 'unknown_movie'
-            WHEN r.movie_id IN (SELECT movie_id FROM entries WHERE year IS NULL) THEN 'no_year' ELSE 'scored' END AS status,
+            WHEN r.movie_id NOT IN (SELECT movie_id FROM movies JOIN movie_factors USING (movie_id))
+                THEN 'unknown_movie'
+            WHEN r.movie_id IN (SELECT movie_id FROM entries WHERE year IS NULL) THEN 'no_year'
+            ELSE 'scored' END AS status,
        predicted_rating, {HALF_STAR} AS rounded_prediction
 FROM (SELECT DISTINCT * FROM rating_requests) r LEFT JOIN scored_requests USING (request_id)"""
 
@@ -37,5 +39,6 @@ counts AS (
     SELECT {_MONTH} AS month_start, title, count(*) AS n_ratings
     FROM merged WHERE epoch_s IS NOT NULL AND title IS NOT NULL GROUP BY ALL
 )
-SELECT month_start, row_number() OVER (PARTITION BY month_start ORDER BY n_ratings DESC, title)::INT AS rank, title, n_ratings
+SELECT month_start, row_number() OVER (PARTITION BY month_start ORDER BY n_ratings DESC, title)::INT AS rank,
+       title, n_ratings
 FROM counts QUALIFY rank <= 10"""

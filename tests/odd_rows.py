@@ -27,8 +27,9 @@ DAT_FILES = [
     (1, "movies.dat", ["1::Paper Moonrise (1996)::Comedy", "4::2150 Nights (1968)::", "2::::Drama", "::No Id::Drama"]),
     (1, "ratings.dat", ["1::1::4::1262304000", "1::1::4.0::1262304000", "2::1::::5", "3::900::0.5::9999999999", ""]),
     (1, "tags.dat", ['1::1::"NA"::5', "1::1::::5", "1::1::a::b::5", "1::1:::lead::5", "1::1::trail:::5"]),
-    (2, "movies.dat", ["1::Paper Moonrise (1995)::Comedy|Drama", "900::Late Entry (1950)::Drama", "6::Serial (2007-2010)::"]),
-    (2, "ratings.dat", ["1::1::2::1262304000", " 1::1::2::5", "1::1::4.::5", "1::1::10::5", "1::1::4::12623040000", "-1::1::4::5"]),
+    (2, "movies.dat", ["1::Paper Moonrise (1995)::Comedy|Drama", "900::Late (1950)::Drama", "6::Serial (2007-2010)::"]),
+    (2, "ratings.dat", ["1::1::2::1262304000", " 1::1::2::5", "1::1::4.::5", "1::1::10::5", "1::1::4::12623040000"]),
+    (2, "tags.dat", ["-1::1::signed::5"]),
     (3, "ratings.dat", ["userID::movieID::rating::timestamp", "１::1::4::5", "1::1::4", "1234567890123456789::1::4::5"]),
     (4, "Movies.dat", ["1::Wrong File (2000)::Drama", ""]),
 ]
@@ -54,7 +55,8 @@ CSV_LINES = [
 def odd_tables() -> dict[str, list[tuple]]:
     """All ten tables. The guest account has a third of the ratings, and one of its ratings has forty copies."""
     draw = random.Random(7)
-    movies = AWKWARD_MOVIES + [(m, f"Film {m} ({1960 + m})", draw.choice(["Drama", "Comedy|Sci-Fi"])) for m in range(20, 50)]
+    plain_movies = [(m, f"Film {m} ({1960 + m})", draw.choice(["Drama", "Comedy|Sci-Fi"])) for m in range(20, 50)]
+    movies = AWKWARD_MOVIES + plain_movies
     rated = [movie for movie, _, _ in movies if movie != 12] + [900, 901]
 
     def sometimes_null(value):
@@ -70,7 +72,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         return sometimes_null(3.3 if draw.random() < 0.02 else min(liking, 10) / 2)
 
     log = [(user, movie, stars(user, movie), moment) for user, movie, moment in (event() for _ in range(500))]
-    log += [(GUEST, 1, 4.0, NEW_YEAR_2010)] * 40 + [(1, 1, 5.0, NEW_YEAR_2010), (1, 4, 0.5, 0), (2, 4, 1.0, LAST_MOMENT)]
+    log += [(GUEST, 1, 4.0, NEW_YEAR_2010)] * 40
+    log += [(1, 1, 5.0, NEW_YEAR_2010), (1, 4, 0.5, 0), (2, 4, 1.0, LAST_MOMENT)]
     log += [(3, movie, 2.0, NEW_YEAR_2010) for movie in rated]
     requests = [(number, *event()) for number in range(40)]
     requests += [(40, GUEST, 1, NEW_YEAR_2010), (41, 1, 4, LAST_MOMENT), (42, 3, 1, 0), (43, 4, 1, NEW_YEAR_2010)]
@@ -84,7 +87,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     known_movies = [(movie, [0.1, 0.2, 0.3, 0.4], 0.05) for movie in (20, 21, 22)]
     known_movies += [(movie, vector(), draw.gauss(0, 0.1)) for movie in [*range(1, 13), *range(23, 47), 901]]
     dat_lines = [(delivery, name, line) for delivery, name, lines in DAT_FILES for line in lines]
-    csv_lines = CSV_LINES + [f"{n},{20 + n % 7},Film ({1980 + n % 7}),Drama,{n % 5},{1 + n % 5},{10**9 + n}" for n in range(60)]
+    plain_lines = [f"{n},{20 + n % 7},Film ({1980 + n % 7}),Drama,{n % 5},{1 + n % 5},{10**9 + n}" for n in range(60)]
+    csv_lines = CSV_LINES + plain_lines
     tags = ["NA", "null", " ", "", None, ' "a", b\\ ', "#x", "\\", '"', "é", "é", "x::y", "twice", "twice", "z" * 5000]
     return {
         "movies": movies,

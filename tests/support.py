@@ -31,7 +31,8 @@ def add_rows(data_dir: Path, **tables: Iterable[Sequence]) -> str:
     for name, rows in tables.items():
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        table = pa.Table.from_pylist([dict(zip(TABLES[name], row, strict=True)) for row in rows], pa.schema(TABLES[name]))
+        entries = [dict(zip(TABLES[name], row, strict=True)) for row in rows]
+        table = pa.Table.from_pylist(entries, pa.schema(TABLES[name]))
         pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
@@ -56,7 +57,7 @@ def rows_of(frame, *columns: str) -> list[tuple]:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return pa.table(columns, table.column_names).sort_by([(field.name, "ascending") for field in exact_first])

@@ -61,14 +61,16 @@ def check(spark, line_format: LineFormat, lines: list[str], split) -> None:
 
 @pytest.mark.parametrize("kind", DAT_FORMATS)
 def test_dat_lines(spark, kind):
-    lines = damaged(['7::A: "B" (1999)::X|Y', "7::12::4.5::946684800", "7::12::4::5"], [":", "::", "", "9", ".", " ", '"', "\u2028"])
+    samples = ['7::A: "B" (1999)::X|Y', "7::12::4.5::946684800", "7::12::4::5"]
+    lines = damaged(samples, [":", "::", "", "9", ".", " ", '"', " "])
     check(spark, DAT_FORMATS[kind], lines, lambda line: line.split("::"))
 
 
 @pytest.mark.parametrize("separator", [",", "|", "\t", "\\"])
 def test_csv_lines(spark, separator):
     samples = ['0,1,"A, ""B"" (1999)",X,7,4.5,946684800', '"0","1","A","","7","4","5"', "0,1,A \U0001f3ac,,7,4,5"]
-    lines = damaged([line.replace(",", separator) for line in samples], [separator, '"', '""', "", "9", " ", "\\", "\x85"])
+    samples = [line.replace(",", separator) for line in samples]
+    lines = damaged(samples, [separator, '"', '""', "", "9", " ", "\\", "\x85"])
     check(spark, CsvFormat(MERGED_FIELDS, separator), lines, lambda line: split_csv(line, separator))
 
 

@@ -20,17 +20,26 @@ def evaluate(spark):
 
 
 def test_release_year_is_the_first_four_ascii_digits_in_brackets(evaluate):
-    cases = {"A (1984) (2003)": 1984, "2150 B (1968)": 1968, "C (2007-2010)": None, "D (２０１６)": None, "E (0042)": 42, None: None}
+    cases = {
+        "A (1984) (2003)": 1984,
+        "2150 B (1968)": 1968,
+        "C (2007-2010)": None,
+        "D (２０１６)": None,
+        "E (0042)": 42,
+        None: None,
+    }
     assert evaluate(list(cases), "string", titles.release_year("x")) == list(cases.values())
 
 
 def test_genre_tokens_are_distinct_and_untrimmed(evaluate):
-    assert evaluate(["B|A|B", "a|| A", "|", None], "string", titles.genre_tokens("x")) == [["B", "A"], ["a", " A"], [], []]
+    tokens = evaluate(["B|A|B", "a|| A", "|", None], "string", titles.genre_tokens("x"))
+    assert tokens == [["B", "A"], ["a", " A"], [], []]
 
 
 def test_calendar_parts_are_in_utc_and_start_the_week_on_monday(evaluate):
     parts = F.array(*calendar.calendar_parts("x").values())
-    assert evaluate([946_684_799, 946_684_800, 9_999_999_999], "bigint", parts) == [[1999, 12, 4], [2000, 1, 5], [2286, 11, 5]]
+    moments = [946_684_799, 946_684_800, 9_999_999_999]
+    assert evaluate(moments, "bigint", parts) == [[1999, 12, 4], [2000, 1, 5], [2286, 11, 5]]
 
 
 def test_age_bucket_is_zero_before_release_and_null_without_a_year(evaluate):

@@ -106,9 +106,10 @@ def test_a_source_of_another_type_is_refused(spark):
 
 
 def test_no_tags_table_is_stored_without_a_tags_source(spark, raw_dir, tmp_path):
-    sources = {"movie_ratings": Source(str(raw_dir / "export.csv")), "movies": Source(str(raw_dir / "*" / "movies.dat"))}
+    sources = {"movie_ratings": Source(f"{raw_dir}/export.csv"), "movies": Source(f"{raw_dir}/*/movies.dat")}
     assert list(ingest.load_sources(spark, sources, Output(spark, str(tmp_path)))) == ["movie_ratings"]
-    assert {entry.name for entry in tmp_path.iterdir()} == {"movie_ratings", "quality", "rating_stats", "genres", "genre_indicators"}
+    written = {entry.name for entry in tmp_path.iterdir()}
+    assert written == {"movie_ratings", "quality", "rating_stats", "genres", "genre_indicators"}
     profiled = rows_of(store.read_table(spark, str(tmp_path / "quality")), "stage", "column_name", "n_null")
     assert {("pre", "epoch_s", 2), ("post", "rated_at", 2), ("post", "year", 4)} <= set(profiled)
 
@@ -149,7 +150,8 @@ def test_applying_deliveries_again_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_applying_catalog_changes_again_changes_nothing(spark, odd):
-    changes = small_table(spark, [(1, 1, "A (2000)", "X"), (2, 1, None, ""), (3, 99, "B", None)], "line_id int, movie_id bigint, title string, genres string")
+    delivered = [(1, 1, "A (2000)", "X"), (2, 1, None, ""), (3, 99, "B", None)]
+    changes = small_table(spark, delivered, "line_id int, movie_id bigint, title string, genres string")
     once = upserts.apply_catalog_changes(odd.movies, changes)
     twice = upserts.apply_catalog_changes(once, changes)
     assert rows_of(twice.drop("change")) == rows_of(once.drop("change"))

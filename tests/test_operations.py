@@ -25,11 +25,20 @@ def test_nested_settings_can_be_changed_from_the_command_line():
     texts = ["settings.n_epochs=2", "settings.weights.high_boost=1.5", "output_dir=s3a://bucket/run 1"]
     arguments = cli.job_arguments(experiments.train_score_holdout, texts)
     settings = arguments["settings"]
-    assert (settings.n_factors, settings.n_epochs, settings.weights.low_boost, settings.weights.high_boost) == (64, 2, 3, 1.5)
+    assert (settings.n_factors, settings.n_epochs) == (64, 2)
+    assert (settings.weights.low_boost, settings.weights.high_boost) == (3, 1.5)
     assert arguments["output_dir"] == "s3a://bucket/run 1"
 
 
-@pytest.mark.parametrize("argv", [["no_such_job", "data"], ["most_rated", "data", "k=1"], ["epoch_losses", "data", "settings.x=1"]])
+@pytest.mark.parametrize(
+    "argv",
+    [
+        ["no_such_job", "data"],
+        ["most_rated", "data", "k=1"],
+        ["epoch_losses", "data", "settings.x=1"],
+        ["recommend_for_user", "data"],
+    ],
+)
 def test_mistakes_on_the_command_line_are_reported_before_spark_starts(argv):
     with pytest.raises(SystemExit):
         cli.main(argv)

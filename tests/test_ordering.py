@@ -37,11 +37,16 @@ def test_the_test_share_is_not_spoilt_by_binary_fractions(spark):
     assert sampling.split(keyed(spark, range(100)), test_share=0.07).test.count() == 7
 
 
-@pytest.mark.parametrize("ids", [range(3000), in_ticket_order(range(9000), "sample")[:900], in_ticket_order(range(9000), "sample")[-900:]])
+@pytest.mark.parametrize(
+    "ids",
+    [range(3000), in_ticket_order(range(9000), "sample")[:900], in_ticket_order(range(9000), "sample")[-900:]],
+    ids=["uniform", "low tickets", "high tickets"],
+)
 def test_samples_are_exact_when_cells_are_coarse_and_tickets_are_far_from_uniform(spark, monkeypatch, ids):
     monkeypatch.setattr(sampling, "MAX_CELLS", 16)
     sizes = [1, 250, 700, 5000]
-    expected = [(key, next(size for size in sizes if place < size)) for place, key in enumerate(in_ticket_order(ids, "sample"))]
+    drawn = in_ticket_order(ids, "sample")
+    expected = [(key, next(size for size in sizes if place < size)) for place, key in enumerate(drawn)]
     assert rows_of(sampling.nested_samples(keyed(spark, ids), sizes)) == sorted(expected)
 
 
@@ -54,7 +59,8 @@ def test_a_key_that_does_not_tell_rows_apart_is_refused(spark, ids):
 def test_positions_and_totals_run_on_across_partitions(spark, configure):
     configure(MANY_PARTITIONS)
     rows = spark.range(500).select((F.col("id") * 7919 % 500).alias("key"), (F.col("id") % 4).alias("n"))
-    assert rows_of(numbering.with_position(rows, ["key"], "place"), "key", "place") == [(key, key) for key in range(500)]
+    numbered = numbering.with_position(rows, ["key"], "place")
+    assert rows_of(numbered, "key", "place") == [(key, key) for key in range(500)]
     totals = rows_of(numbering.with_total_before(rows, ["key"], "n", "before"))
     assert [before for _, _, before in totals] == list(accumulate((n for _, n, _ in totals), initial=0))[:-1]
 
@@ -81,7 +87,8 @@ def test_weighted_medians_by_sorting_and_by_narrowing(spark):
         spelled_out = sorted(value for value, weight in pairs for _ in range(weight))
         return spelled_out[(len(spelled_out) - 1) // 2]
 
-    rows = small_table(spark, [(key, *pair) for key in groups for pair in groups[key]], "key string, value double, weight bigint")
+    values = [(key, *pair) for key in groups for pair in groups[key]]
+    rows = small_table(spark, values, "key string, value double, weight bigint")
     expected = sorted((key, median(pairs)) for key, pairs in groups.items())
     assert rows_of(medians.sorted_medians(rows, "key")) == expected
     assert rows_of(medians.narrowed_medians(rows, "key", max_sorted_rows=10)) == expected

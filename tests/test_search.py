@@ -66,7 +66,8 @@ def test_one_user_gets_a_list_and_an_unknown_user_gets_none(spark, odd_dir):
 
 def test_neighbors_at_distance_zero_outweigh_all_others(spark):
     found = [("far", 1, 0.2), ("far", 3, -0.2), ("same", 0, 0.2), ("same", 0, 0.4), ("same", 1, -0.9)]
-    corrections = correction.corrections(small_table(spark, found, "query string, distance double, residual double"), ["query"])
+    table = small_table(spark, found, "query string, distance double, residual double")
+    corrections = correction.corrections(table, ["query"])
     assert [row[1:] for row in rows_of(corrections)] == [pytest.approx((0.1, 0)), pytest.approx((0.3, -0.1))]
 
 
@@ -84,7 +85,8 @@ class Truth:
             apart = np.linalg.norm(pool[close] - query, axis=1)
             best = np.argsort(apart.round(9), kind="stable")[:15]
             self.last_distance.append(apart[best[-1]])
-            self.correction.append(np.average(residuals[close[best]], weights=apart[best] == 0 if apart.min() == 0 else 1 / apart[best]))
+            weights = apart[best] == 0 if apart.min() == 0 else 1 / apart[best]
+            self.correction.append(np.average(residuals[close[best]], weights=weights))
 
     def recall_of(self, found) -> float:
         """Check that every test rating has 15 distinct training ratings at their true distances, nearest first."""
@@ -93,7 +95,8 @@ class Truth:
         assert not found.duplicated(["rating_id", "neighbor_id"]).any()
         queries, others = np.searchsorted(self.ids, found.rating_id), np.searchsorted(self.ids, found.neighbor_id)
         assert not self.is_test[others].any()
-        np.testing.assert_allclose(found.distance, np.linalg.norm(self.features[queries] - self.features[others], axis=1), atol=1e-9)
+        true_distances = np.linalg.norm(self.features[queries] - self.features[others], axis=1)
+        np.testing.assert_allclose(found.distance, true_distances, atol=1e-9)
         distances = found.distance.to_numpy().reshape(-1, 15)
         assert (np.diff(distances) >= -1e-9).all()
         return (distances <= np.array(self.last_distance)[:, None] + 1e-9).mean()
@@ -119,7 +122,7 @@ def test_probes_are_added_until_the_recall_is_met_in_divided_groups(spark, odd_d
 
 def test_hybrid_measures_follow_from_the_exact_corrections(spark, odd_dir):
     truth = Truth(odd_dir)
-    scored = run_sql(odd_dir, f"SELECT * FROM ({scoring_sql.PREDICTIONS}) ORDER BY rating_id").to_pandas()[truth.is_test]
+    scored = run_sql(odd_dir, scoring_sql.PREDICTIONS).sort_by("rating_id").to_pandas()[truth.is_test]
     final = scored.predicted_rating + np.where(scored.predicted_rating.between(2, 4), 1.5, 5) * truth.correction
     base_errors, hybrid_errors = (scored.predicted_rating - scored.rating).abs(), (final - scored.rating).abs()
     assert rows_of(neighbors.evaluate_hybrid(spark, odd_dir), "variant", "n_scored", "mae") == [
@@ -147,7 +150,9 @@ def test_hybrid_lists_reorder_each_users_own_ten(spark, odd_dir):
     assert len(listed) > 0 and listed.to_pylist() == pytest.approx(exact.to_pylist())
 
 
-def test_approximate_lists_hold_mostly_the_best_movies_with_true_scores(spark, medium_dir):
+def test_approximate_lists_hold_mostly_the_best_movies_with_true_scores(spark, medium_dir, monkeypatch):
+    # In one partition the users are enough for a search by pivots.
+    monkeypatch.setattr(top_movies, "partition_count", lambda spark: 1)
     lists = recommendations.recommend_approx(spark, medium_dir).toPandas().sort_values(["user_id", "rank"])
     best = run_sql(medium_dir, recommendations_sql.TOP_TEN_LISTS).to_pandas()
     assert lists.groupby("user_id").movie_id.nunique().to_dict() == dict.fromkeys(best.user_id, 10)
@@ -155,4 +160,4 @@ def test_approximate_lists_hold_mostly_the_best_movies_with_true_scores(spark, m
     both = lists.merge(best, on=["user_id", "movie_id"])
     np.testing.assert_allclose(both.predicted_rating_x, both.predicted_rating_y)
     bars = lists.user_id.map(best.groupby("user_id").predicted_rating.min())
-    assert (lists.predicted_rating >= bars - 1e-9).mean() > 0.93
+    assert 0.93 < (lists.predicted_rating >= bars - 1e-9).mean() < 1

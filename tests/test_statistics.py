@@ -71,19 +71,22 @@ def test_time_features_are_scaled_by_the_fitted_rows_only(spark):
     day = 86_400
     rows = small_table(spark, [(1, 4 * day), (2, 6 * day), (3, 43 * day), (4, None)], "rating_id int, epoch_s bigint")
     scaled = examples.with_scaled_calendar(rows, rows.where("rating_id < 3"))
-    assert rows_of(scaled, "rating_id", "month_scaled", "weekday_scaled") == [(1, 0, 0), (2, 0, 1), (3, 0, 2), (4, None, None)]
+    expected = [(1, 0, 0), (2, 0, 1), (3, 0, 2), (4, None, None)]
+    assert rows_of(scaled, "rating_id", "month_scaled", "weekday_scaled") == expected
 
 
 def test_errors_use_unrounded_predictions_and_hit_rates_rounded_ones(spark):
     scored = small_table(spark, [(1.2, 1), (3.25, 3.5), (4, 5), (2, 4)], "predicted_rating double, rating double")
     assert evaluation.metrics(scored, 6).first() == pytest.approx((4, 2, 0.8625, 1.129436, 0.25, 0.5, 0.75))
-    assert rows_of(evaluation.mae_by_stars(scored).withColumn("mae", F.round("mae", 9))) == [(1, 1, 0.2), (4, 1, 2), (5, 1, 1)]
+    by_stars = evaluation.mae_by_stars(scored).withColumn("mae", F.round("mae", 9))
+    assert rows_of(by_stars) == [(1, 1, 0.2), (4, 1, 2), (5, 1, 1)]
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir", "idle_dir"])
 def test_distinct_estimates_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    ratings = run_sql(data_dir, "SELECT *, coalesce(year(make_timestamp(epoch_s * 1000000))::VARCHAR, 'unknown') AS period FROM ratings").to_pandas()
+    period = "coalesce(year(make_timestamp(epoch_s * 1000000))::VARCHAR, 'unknown')"
+    ratings = run_sql(data_dir, f"SELECT *, {period} AS period FROM ratings").to_pandas()
     periods = dict(list(ratings.groupby("period"))) | ({"all": ratings} if len(ratings) else {})
     estimates = quality.profile_distinct_approx(spark, data_dir).collect()
     assert len(estimates) == 5 * len(periods)
