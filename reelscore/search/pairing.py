@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelscore.functions.hashing import bucket_of
+from reelscore.operators.cleaning import stack_labelled
 from reelscore.session import partition_count
 from reelscore.shipping import ship_package
 from reelscore.sources.scratch import materialize
@@ -21,6 +22,10 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 # The most that is broadcast, and about the most that a task holds of either table.
 BLOCK_BYTES = 32 * 2**20
 
+MIN_ROWS_PER_TASK = 5_000
+
+PIECES = ("left_piece", "right_piece")
+
 
 def rows_per_block(row_bytes: int) -> int:
     """How many rows of this size make a block."""
@@ -66,28 +71,46 @@ class Operand(NamedTuple):
     block_rows: int
 
 
-def in_tiles(left: Operand, right: Operand, on: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    """Call `kernel(left block, right block)` so that any two rows that agree in the columns `on` meet exactly once.
+def cut_into_tiles(left: Operand, right: Operand, on: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """Copy rows to tiles, named by `on` and the PIECES, so that any two rows that agree in `on` share one.
 
     A group that is too large on either side is cut into pieces, and each piece is sent to every piece of the other
-    side. So a hot group costs more tasks, not larger ones.
+    side. So a hot group costs more tiles, not larger ones. Returns both sides and their total number of rows.
     """
-    spark = left.rows.sparkSession
-    ship_package(spark)
     sides = {"left": left, "right": right}
-    marked = left.rows.select(*on, F.lit("left").alias("side")).union(right.rows.select(*on, F.lit("right")))
-    pieces = [
-        F.ceil(F.count_if(F.col("side") == name) / side.block_rows).cast("int").alias(f"{name}_pieces")
-        for name, side in sides.items()
-    ]
-    groups = marked.groupBy(*on).agg(*pieces).where("left_pieces > 0 AND right_pieces > 0")
-    groups = materialize(groups, "tiles")
-    tile = [*on, "left_piece", "right_piece"]
-
-    def tiled(name: str, other: str):
+    marked = stack_labelled({name: side.rows.select(*on) for name, side in sides.items()}, "side")
+    groups = marked.groupBy(*on).agg(*(F.count_if(F.col("side") == name).alias(f"n_{name}") for name in sides))
+    pieces = {f"{name}_pieces": F.ceil(F.col(f"n_{name}") / sides[name].block_rows).cast("int") for name in sides}
+    groups = materialize(groups.where("n_left > 0 AND n_right > 0").withColumns(pieces), "tiles")
+    n_rows = groups.agg(F.expr("sum(n_left * right_pieces + n_right * left_pieces)")).first()[0]
+
+    def tiled(name: str, other: str) -> DataFrame:
+        rows = sides[name].rows
         own_piece = bucket_of(F.col(f"{name}_pieces"), *sides[name].key).alias(f"{name}_piece")
         other_pieces = F.explode(F.sequence(F.lit(0), F.col(f"{other}_pieces") - 1)).alias(f"{other}_piece")
-        placed = sides[name].rows.join(groups, list(on)).select(*sides[name].rows.columns, own_piece, other_pieces)
-        return placed.toDF(*placed.columns).repartition(2 * partition_count(spark), *tile).groupBy(*tile)
+        return rows.join(groups, list(on)).select(*rows.columns, own_piece, other_pieces)
+
+    return tiled("left", "right"), tiled("right", "left"), n_rows or 0
+
+
+def in_groups(
+    left: DataFrame, right: DataFrame, on: Sequence[str], max_tasks: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Call `kernel(left block, right block)` for each group that both sides have. Groups must be of bounded size."""
+    ship_package(left.sparkSession)
+    partitions = max(min(max_tasks, 2 * partition_count(left.sparkSession)), 1)
 
-    return tiled("left", "right").cogroup(tiled("right", "left")).applyInArrow(lambda a, b: kernel(a, b), schema)
+    def run(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
+        return kernel(left_block, right_block) if len(left_block) and len(right_block) else pa.table({})
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        # Renaming keeps apart columns that both sides took from the same table.
+        return rows.toDF(*rows.columns).repartition(partitions, *on).groupBy(*on)
+
+    return grouped(left).cogroup(grouped(right)).applyInArrow(run, schema)
+
+
+def in_tiles(left: Operand, right: Operand, on: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+    """Call `kernel(left block, right block)` so that any two rows that agree in the columns `on` meet once."""
+    left_rows, right_rows, n_rows = cut_into_tiles(left, right, on)
+    return in_groups(left_rows, right_rows, [*on, *PIECES], n_rows // MIN_ROWS_PER_TASK, kernel, schema)
