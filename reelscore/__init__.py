@@ -1,3 +1 @@
 """Loading, analysis, rating prediction and recommendation for movie ratings on Apache Spark."""
-
-__version__ = "0.1.0"

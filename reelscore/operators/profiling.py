@@ -56,22 +56,18 @@ def profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
     return values.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
-def in_stages(profiled: DataFrame, before: Sequence[str], after: Sequence[str]) -> DataFrame:
-    """List each profiled column under the stage 'pre', 'post' or both, so that unchanged ones are measured once."""
-    name = F.col("column_name")
-    stages = F.array_compact(F.array(F.when(name.isin(*before), "pre"), F.when(name.isin(*after), "post")))
-    return profiled.select(F.explode(stages).alias("stage"), "*")
-
-
 def transform_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Profile the merged ratings before and after they get a release year and a timestamp.
 
-    Catalogue columns are measured once per movie and weighted by its ratings, so no title is copied to a rating.
+    A column that both stages have is measured once. Catalogue columns are measured per movie and weighted by its
+    ratings, so no title is copied to a rating.
     """
     per_rating = catalog.listed(ratings, movies).withColumn("rated_at", F.timestamp_seconds("epoch_s"))
     per_movie = catalog.merge(ratings.groupBy("movie_id").count(), catalog.with_year(movies)).drop("movie_id")
+    layouts = {"pre": catalog.merge(ratings, movies).columns, "post": catalog.enrich(ratings, movies).columns}
+    stages = F.array(*(F.when(F.col("column_name").isin(names), stage) for stage, names in layouts.items()))
     profiled = stack([profile(per_rating), profile(per_movie, weight="count")])
-    return in_stages(profiled, catalog.merge(ratings, movies).columns, catalog.enrich(ratings, movies).columns)
+    return profiled.select(F.explode(F.array_compact(stages)).alias("stage"), "*")
 
 
 def approximate_distinct(rows: DataFrame, period: Column) -> DataFrame:

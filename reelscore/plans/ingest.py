@@ -141,8 +141,8 @@ def load_sources(spark: SparkSession, sources: dict[str, Source], output: Output
     stored = store.write_tables(transformed, output.location)
 
     merged = stored["movie_ratings"]
-    measured = profiling.profile(merged.withColumn("epoch_s", F.unix_seconds("rated_at")))
-    output.write("quality", profiling.in_stages(measured, extracted["movie_ratings"].columns, merged.columns))
+    stages = {"pre": profiling.profile(extracted["movie_ratings"]), "post": profiling.profile(merged)}
+    output.write("quality", cleaning.stack_labelled(stages, "stage"))
     tallied = materialize(statistics.tally(merged, "movie_id", "title", "genres"), "export-tally")
     output.write("rating_stats", statistics.describe_tally(tallied.where(F.col("title").isNotNull()), "title"))
     vocabulary = Vocabulary.of(tallied)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.hashing import bucket_of
@@ -88,29 +88,25 @@ def cut_into_tiles(left: Operand, right: Operand, on: Sequence[str]) -> tuple[Da
         rows = sides[name].rows
         own_piece = bucket_of(F.col(f"{name}_pieces"), *sides[name].key).alias(f"{name}_piece")
         other_pieces = F.explode(F.sequence(F.lit(0), F.col(f"{other}_pieces") - 1)).alias(f"{other}_piece")
-        return rows.join(groups, list(on)).select(*rows.columns, own_piece, other_pieces)
+        placed = rows.join(groups, list(on)).select(*rows.columns, own_piece, other_pieces)
+        # Renaming keeps apart columns that both sides took from the same table.
+        return placed.toDF(*placed.columns)
 
     return tiled("left", "right"), tiled("right", "left"), n_rows or 0
 
 
-def in_groups(
-    left: DataFrame, right: DataFrame, on: Sequence[str], max_tasks: int, kernel: Kernel, schema: str
-) -> DataFrame:
+def in_groups(left: DataFrame, right: DataFrame, on: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
     """Call `kernel(left block, right block)` for each group that both sides have. Groups must be of bounded size."""
     ship_package(left.sparkSession)
-    partitions = max(min(max_tasks, 2 * partition_count(left.sparkSession)), 1)
 
     def run(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
         return kernel(left_block, right_block) if len(left_block) and len(right_block) else pa.table({})
 
-    def grouped(rows: DataFrame) -> GroupedData:
-        # Renaming keeps apart columns that both sides took from the same table.
-        return rows.toDF(*rows.columns).repartition(partitions, *on).groupBy(*on)
-
-    return grouped(left).cogroup(grouped(right)).applyInArrow(run, schema)
+    return left.groupBy(*on).cogroup(right.groupBy(*on)).applyInArrow(run, schema)
 
 
 def in_tiles(left: Operand, right: Operand, on: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
     """Call `kernel(left block, right block)` so that any two rows that agree in the columns `on` meet once."""
-    left_rows, right_rows, n_rows = cut_into_tiles(left, right, on)
-    return in_groups(left_rows, right_rows, [*on, *PIECES], n_rows // MIN_ROWS_PER_TASK, kernel, schema)
+    *sides, n_rows = cut_into_tiles(left, right, on)
+    tile, partitions = [*on, *PIECES], min(1 + n_rows // MIN_ROWS_PER_TASK, partition_count(left.rows.sparkSession))
+    return in_groups(*(rows.repartition(partitions, *tile) for rows in sides), tile, kernel, schema)

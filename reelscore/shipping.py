@@ -1,6 +1,7 @@
 """Sending this package to the executors, so that it need not be installed on the cluster."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -11,17 +12,23 @@ from reelscore.sources.scratch import scratch_root
 
 ARCHIVE = "reelscore.zip"
 
+_shipping = threading.Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python workers. Call it before defining a step that runs there."""
     package, context = Path(__file__).parent, spark.sparkContext
-    # A package that is not a plain folder came as an archive through --py-files, and is there already.
-    if not package.is_dir() or any(file.endswith(f"/{ARCHIVE}") for file in context.listFiles):
-        return
+    with _shipping:
+        # A package that is not a plain folder came as an archive through --py-files, and is there already.
+        if package.is_dir() and not any(file.endswith(f"/{ARCHIVE}") for file in context.listFiles):
+            location = f"{scratch_root(spark)}/{ARCHIVE}"
+            folders.write_bytes(spark, location, _zipped(package))
+            context.addPyFile(folders.qualified(spark, location))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as zipped:
+    with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
-            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_root(spark)}/{ARCHIVE}"
-    folders.write_bytes(spark, location, content.getvalue())
-    context.addPyFile(folders.qualified(spark, location))
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()

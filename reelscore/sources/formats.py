@@ -101,7 +101,7 @@ class CsvFormat(LineFormat):
     def __init__(self, fields_by_heading: dict[str, Field], separator: str = ","):
         if len(separator) != 1 or separator in '".0123456789':
             raise ValueError(f"The separator must be one character that is no quote, dot or digit: {separator!r}")
-        escaped = rf"\x{{{ord(separator):x}}}"
+        escaped = separator if separator.isalpha() else f"\\{separator}"
         super().__init__(list(fields_by_heading.values()), escaped, f'(?:"(?:[^"]++|"")*+"|[^"{escaped}]*+)')
         self.separator = separator
         self.header = separator.join(fields_by_heading)
