@@ -19,24 +19,18 @@ def constant(values: Iterable, data_type: str = "array<double>") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), data_type)
 
 
-def normalize(raw: Column | str, gain: Sequence[float], shift: Sequence[float]) -> Column:
+def normalize(raw: str, gain: Sequence[float], shift: Sequence[float]) -> Column:
     """Cut negative elements to 0, standardise the vector over its own elements, then apply gain and shift."""
-    length, gains, shifts = len(gain), constant(gain), constant(shift)
-
-    def positive(x: Column) -> Column:
-        return F.greatest(x.cast("double"), F.lit(0.0))
-
-    # The finishing step of each aggregate binds its result, so that mean and spread are computed once per vector.
-    def around_mean(total: Column) -> Column:
-        mean = total / length
-
-        def rescale(squares: Column) -> Column:
-            spread = F.sqrt(squares / length + NORM_EPSILON)
-            return F.transform(raw, lambda x, i: gains[i] * (positive(x) - mean) / spread + shifts[i])
-
-        return F.aggregate(raw, F.lit(0.0), lambda squares, x: squares + F.pow(positive(x) - mean, 2.0), rescale)
-
-    return F.aggregate(raw, F.lit(0.0), lambda total, x: total + positive(x), around_mean)
+    gains, shifts = (", ".join(f"{float(value)!r}D" for value in values) for values in (gain, shift))
+    positive = "greatest(double(x), 0D)"
+    centered = f"({positive} - total / {len(gain)})"
+    spread = f"sqrt(squares / {len(gain)} + {NORM_EPSILON}D)"
+    # The finishing step of each aggregate binds its result, so that both sums are computed once per vector.
+    return F.expr(
+        f"""aggregate(`{raw}`, 0D, (total, x) -> total + {positive}, total ->
+                aggregate(`{raw}`, 0D, (squares, x) -> squares + pow({centered}, 2), squares ->
+                    transform(`{raw}`, (x, i) -> array({gains})[i] * {centered} / {spread} + array({shifts})[i])))"""
+    )
 
 
 def sum_of_products(columns: Sequence[str], length: int) -> Column:

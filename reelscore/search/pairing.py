@@ -37,10 +37,13 @@ def columns_ddl(rows: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.select(*columns).dtypes)
 
 
-def against_broadcast(rows: DataFrame, small: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Call `kernel(block, small)` for blocks of `rows` where they lie. Check with `rows_per_block` that it is small."""
+def against_broadcast(rows: DataFrame, small: DataFrame, max_rows: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Call `kernel(block, small)` for blocks of `rows` where they lie. Beyond `max_rows`, use `in_tiles` instead."""
+    table = small.limit(max_rows + 1).toArrow()
+    if len(table) > max_rows:
+        raise ValueError(f"More than {max_rows} rows are too many to broadcast.")
     ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(small.toArrow().combine_chunks())
+    shared = rows.sparkSession.sparkContext.broadcast(table.combine_chunks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Blocks much larger than the broadcast table keep the work per block on that table from mattering.
