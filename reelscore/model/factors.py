@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.stars import RATING_SCALE, to_unit_scale
 from reelscore.functions.vectors import constant, normalize, sum_of_products
 from reelscore.operators import examples
-from reelscore.operators.cleaning import stack_labelled
+from reelscore.operators.stacking import stack_labelled
 
 PREDICTION_LIMITS = (-0.1, 1.1)
 

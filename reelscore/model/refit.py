@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.stars import LossWeights, to_unit_scale
 from reelscore.model.factors import OTHER_SIDE, FactorModel
-from reelscore.operators.cleaning import stack_labelled
 from reelscore.operators.medians import narrowed_medians, sortable_rows, sorted_medians
+from reelscore.operators.stacking import stack_labelled
 from reelscore.sources.scratch import materialize
 
 # Weights are counted in whole thousandths, so that their sums are exact and no median hangs on a rounding error.

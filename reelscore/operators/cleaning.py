@@ -1,7 +1,4 @@
-"""Dropping incomplete rows and stacking batches from different sources."""
-
-from collections.abc import Iterable, Mapping
-from functools import reduce
+"""Dropping incomplete rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +7,3 @@ from pyspark.sql import functions as F
 def complete_tags(tags: DataFrame) -> DataFrame:
     """The tag rows without a null or an empty tag. Texts such as 'NA' or a space are real tags."""
     return tags.dropna().where(F.col("tag") != "")
-
-
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, with columns matched by name. A column that a part lacks is null there."""
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
-
-
-def stack_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of all parts, led by a column `label` that names the part they came from."""
-    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -15,8 +15,8 @@ from pyspark.sql.types import NumericType
 
 from reelscore.functions.titles import genre_tokens
 from reelscore.functions.vectors import constant
-from reelscore.operators.cleaning import stack
 from reelscore.operators.genres import Vocabulary, token_totals
+from reelscore.operators.stacking import stack
 from reelscore.sources.output import small_table
 from reelscore.sources.scratch import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.operators import catalog
-from reelscore.operators.cleaning import stack
+from reelscore.operators.stacking import stack
 
 # Logical width in bytes of the fixed-size types that do not take 8.
 NARROW_TYPES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.calendar import utc_year
 from reelscore.functions.stars import HALF_STARS
 from reelscore.functions.titles import release_year
-from reelscore.operators.cleaning import stack_labelled
+from reelscore.operators.stacking import stack_labelled
 from reelscore.sources import records
 from reelscore.sources.formats import LineFormat
 

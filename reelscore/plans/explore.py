@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscore.operators import catalog, cleaning, correlation, numbering, profiling, statistics
 from reelscore.operators.distribution import RatingDistribution
+from reelscore.operators.stacking import stack_labelled
 from reelscore.plans.quality import INPUT_TABLES
 from reelscore.sources import records
 from reelscore.sources.csv_files import write_csv
@@ -125,9 +126,9 @@ def explore_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
         named = rows.select(item, value).toDF("item", "value")
         return named.select(F.col("item").cast("string"), F.col("value").cast("double"))
 
-    nulls = cleaning.stack_labelled({name: profiling.null_counts(rows) for name, rows in tables.items()}, "table_name")
+    nulls = stack_labelled({name: profiling.null_counts(rows) for name, rows in tables.items()}, "table_name")
     counted = {"clean_tags": tags, "movie_ratings": catalog.listed(data.ratings, data.movies)}
-    sizes = cleaning.stack_labelled({name: rows.groupBy().count() for name, rows in counted.items()}, "name")
+    sizes = stack_labelled({name: rows.groupBy().count() for name, rows in counted.items()}, "name")
     sections = {
         "missing": items(nulls, F.concat_ws(".", "table_name", "column_name"), "n_null"),
         "rows": items(sizes, "name", "count"),
@@ -135,4 +136,4 @@ def explore_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
         "histogram": items(distribution.histogram(), "bin_no", "n_ratings"),
         "rating_corr": items(matrix.where("col_a = 'rating' AND col_b != 'rating'"), "col_b", "pearson"),
     }
-    return cleaning.stack_labelled(sections, "section")
+    return stack_labelled(sections, "section")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.functions.hashing import DEFAULT_SEED
 from reelscore.operators import catalog, examples, sampling
-from reelscore.operators.cleaning import stack_labelled
 from reelscore.operators.genres import Vocabulary
+from reelscore.operators.stacking import stack_labelled
 from reelscore.sources.dataset import Dataset
 from reelscore.sources.output import Output
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelscore.operators import catalog, cleaning, profiling, statistics, upserts, validation
 from reelscore.operators.genres import Vocabulary
+from reelscore.operators.stacking import stack_labelled
 from reelscore.sources import records, store, text_files
 from reelscore.sources.csv_files import write_csv
 from reelscore.sources.dataset import Dataset
@@ -40,7 +41,7 @@ def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None =
     }
     written = {name: output.write(f"{name}.parquet", rows) for name, rows in tables.items()}
     sizes = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in written.items()}
-    return cleaning.stack_labelled(sizes, "table_name")
+    return stack_labelled(sizes, "table_name")
 
 
 def convert_dat_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def convert_dat_to_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
         for kind, file_name in records.DAT_FILES.items()
     }
     output.report(n_lines_left_out=records.bad_delivered_lines(lines).count())
-    everything = cleaning.stack_labelled(converted, "file_name")
+    everything = stack_labelled(converted, "file_name")
     fields = ["user_id", "movie_id", "title", "genres", "rating", "tag", "epoch_s"]
     return everything.select("line_id", "file_name", *fields)
 
@@ -80,7 +81,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
         "dat_lines": records.bad_delivered_lines(data.dat_lines),
         "csv_lines": records.bad_exported_lines(data.csv_lines),
     }
-    lines = cleaning.stack_labelled(rejected, "source_table")
+    lines = stack_labelled(rejected, "source_table")
     lines = lines.select("source_table", "line_id", "file_name", "reason", "line_text")
     return Output(spark, output_dir).write("quarantine", lines)
 
@@ -97,7 +98,7 @@ def union_rating_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         "dat": common(records.delivered(data.dat_lines, "ratings"), "line_id"),
         "csv": common(records.exported(data.csv_lines), "line_id"),
     }
-    return cleaning.stack_labelled(batches, "origin")
+    return stack_labelled(batches, "origin")
 
 
 def etl_csv_to_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,7 +143,7 @@ def load_sources(spark: SparkSession, sources: dict[str, Source], output: Output
 
     merged = stored["movie_ratings"]
     stages = {"pre": profiling.profile(extracted["movie_ratings"]), "post": profiling.profile(merged)}
-    output.write("quality", cleaning.stack_labelled(stages, "stage"))
+    output.write("quality", stack_labelled(stages, "stage"))
     tallied = materialize(statistics.tally(merged, "movie_id", "title", "genres"), "export-tally")
     output.write("rating_stats", statistics.describe_tally(tallied.where(F.col("title").isNotNull()), "title"))
     vocabulary = Vocabulary.of(tallied)
@@ -159,7 +160,7 @@ def etl_sources_to_store(spark: SparkSession, data_dir: str, output_dir: str | N
     stored = load_sources(spark, sources, Output(spark, output_dir))
     moment = F.coalesce("rated_at", "tagged_at")
     return (
-        cleaning.stack_labelled(stored, "table_name")
+        stack_labelled(stored, "table_name")
         .groupBy("table_name", "year")
         .agg(
             F.count("*").alias("n_rows"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.functions.calendar import utc_year
 from reelscore.operators import profiling, validation
-from reelscore.operators.cleaning import stack_labelled
+from reelscore.operators.stacking import stack_labelled
 from reelscore.sources.dataset import Dataset
 
 # The three input tables, each with the layout that it should have.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.hashing import bucket_of
-from reelscore.operators.cleaning import stack_labelled
+from reelscore.operators.stacking import stack_labelled
 from reelscore.session import partition_count
 from reelscore.shipping import ship_package
 from reelscore.sources.scratch import materialize

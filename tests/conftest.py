@@ -14,15 +14,18 @@ from reelscore.sources.dataset import Dataset
 from tests.odd_rows import odd_tables
 from tests.support import add_rows
 
+# Tests run many tiny jobs once each, which favours quick compilation and a small heap that is reused.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        # Tests run many tiny jobs once each, where quick compilation beats thorough compilation.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
