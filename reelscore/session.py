@@ -30,9 +30,9 @@ def build_session(app_name: str = "reelscore", settings: dict[str, str] | None =
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set each of RUNTIME_DEFAULTS unless the session has its own value."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: dict[str, str] = RUNTIME_DEFAULTS) -> None:
+    """Set each of the defaults unless the session has its own value."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

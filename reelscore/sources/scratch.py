@@ -14,7 +14,8 @@ from reelscore.sources import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots = weakref.WeakKeyDictionary()
-_made_in_scope: ContextVar[list | None] = ContextVar("scratch folders", default=None)
+_folder_of = weakref.WeakKeyDictionary()
+_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,8 +46,8 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self.location = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
-        if (made := _made_in_scope.get()) is not None:
-            made.append(self)
+        if (scope := _scope.get()) is not None:
+            scope.folders.append(self)
 
     def discard(self) -> None:
         """Free the space before the application ends."""
@@ -54,16 +55,32 @@ class ScratchFolder:
         file_system.delete(path, True)
 
 
+class ScratchScope:
+    """The scratch folders made within one `scratch_scope` block."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self._outer = outer
+        self.folders: list[ScratchFolder] = []
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that `materialize` made in this block outlive it."""
+        folder = _folder_of[table]
+        self.folders.remove(folder)
+        if self._outer is not None:
+            self._outer.folders.append(folder)
+        return table
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ScratchScope]:
     """Discard the scratch folders made within the block when it ends, so that a long-lived application stays tidy."""
-    made: list[ScratchFolder] = []
-    token = _made_in_scope.set(made)
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _made_in_scope.reset(token)
-        for folder in made:
+        _scope.reset(token)
+        for folder in scope.folders:
             folder.discard()
 
 
@@ -74,6 +91,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     if they are small, and can otherwise split a skewed partition, which it cannot do right after an aggregation.
     """
     spark = rows.sparkSession
-    location = ScratchFolder(spark, label).location
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = ScratchFolder(spark, label)
+    rows.write.parquet(folder.location)
+    table = spark.read.schema(rows.schema).parquet(folder.location)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free a table that `materialize` returned, once a later table has taken its place."""
+    _folder_of[table].discard()
