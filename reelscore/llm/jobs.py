@@ -1,10 +1,19 @@
 """Each operator applied to the whole tables of a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.llm import sharding, top_k
-from reelscore.llm.corpus import Corpus, text_or_empty
+from reelscore.llm.classifiers import quality, toxicity
+from reelscore.llm.classifiers.language import LanguageModel, LanguageSettings
+from reelscore.llm.classifiers.quality import QualityModel, QualitySettings
+from reelscore.llm.classifiers.toxicity import ToxicityModel, ToxicitySettings
+from reelscore.llm.corpus import Corpus, in_fold, text_or_empty
+from reelscore.llm.duplicates import classes
+from reelscore.llm.duplicates.bag_minhash import BagMinHash
+from reelscore.llm.duplicates.minhash import MinHash
+from reelscore.llm.pii.detector import Detector, DetectorSettings
+from reelscore.llm.pii.rules import RULE_KINDS
 from reelscore.llm.tokens import packing
 from reelscore.llm.tokens.pieces import cut_pieces
 from reelscore.llm.tokens.sentence_pieces import SentencePieces
@@ -55,3 +64,63 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
     )
     placed = sharding.assign_shards(records, n_shards)
     return placed.withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), n_shards + 1))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = classes.THRESHOLD) -> DataFrame:
+    """Give every document its class of near duplicates by multiset overlap, and mark the one of each that stays."""
+    found = classes.duplicate_classes(Corpus(spark, data_dir).documents, BagMinHash(), threshold)
+    return found.withColumn("keep", F.col("doc_id") == F.col("class_id"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str, threshold: float = classes.THRESHOLD) -> DataFrame:
+    """Give every document its MinHash fingerprint, and its class of documents with similar sets of shingles."""
+    docs, sketch = Corpus(spark, data_dir).documents, MinHash()
+    fingerprints = docs.select("doc_id", F.hex(sketch.fingerprint("text")).alias("fingerprint"))
+    return fingerprints.join(classes.duplicate_classes(docs, sketch, threshold), "doc_id", "left")
+
+
+def find_personal_data(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DetectorSettings()
+) -> DataFrame:
+    """List the personal data in every document as kind:start:end, with counts and a digest of what the rules found."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs, by_rule = Corpus(spark, data_dir).documents, F.filter("spans", lambda span: span.by_rule)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = docs.select("doc_id", Detector.fit(docs, settings).spans("text").alias("spans"))
+    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, RULE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def identify_languages(
+    spark: SparkSession, data_dir: str, settings: LanguageSettings = LanguageSettings()
+) -> DataFrame:
+    """Predict every document's main language and mixture. A quarter of the documents is held out from learning."""
+    docs, held_out = Corpus(spark, data_dir).documents, in_fold(2, 4)
+    found = LanguageModel.fit(docs.where(~held_out), settings).identify("text")
+    judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.mixture")
+
+
+def score_quality(spark: SparkSession, data_dir: str, settings: QualitySettings = QualitySettings()) -> DataFrame:
+    """Score every document's quality. The labels of a quarter of the documents are held out from learning."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(2, 4)
+    model = QualityModel.fit(corpus.documents, corpus.labels("quality").where(~held_out), settings)
+    return _predictions(corpus.documents, held_out, model.score("text"), quality.MIN_SCORE)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
+    """Score every document's toxicity. The labels of a fifth of the documents are held out from learning."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(0, 5)
+    model = ToxicityModel.fit(corpus.documents, corpus.labels("toxic").where(~held_out), settings)
+    return _predictions(corpus.documents, held_out, model.score("text"), toxicity.MIN_SCORE)
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, min_score: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
