@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,11 +43,11 @@ MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and a data folder and return a DataFrame, by name."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -99,9 +100,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named job, then show or save its result."""
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    """Run the named job of these modules, then show or save its result."""
+    jobs = find_jobs(modules)
     parser = _parser(jobs)
     options = parser.parse_args(argv)
     try:
