@@ -43,8 +43,12 @@ class MinHash(Sketch):
         """The share of equal values in two fingerprints, from 0 to 1."""
         size = VALUE_TYPE.itemsize
         places = F.sequence(F.lit(1), F.lit(size * self.n_hashes), F.lit(size))
-        equal = F.filter(places, lambda place: F.substring(first, place, size) == F.substring(second, place, size))
-        return F.size(equal) / self.n_hashes
+
+        def n_equal(pair: Column) -> Column:
+            return F.size(F.filter(places, lambda at: F.substring(pair[0], at, size) == F.substring(pair[1], at, size)))
+
+        # Going through a list of one pair computes each fingerprint once, outside the loop over its values.
+        return F.transform(F.array(F.array(first, second)), n_equal)[0] / self.n_hashes
 
     def _fingerprints(self, block: TextBlock) -> pa.Array:
         return pa.array([row.tobytes() for row in self.signatures(self.shingles(block)).astype(VALUE_TYPE)])
