@@ -1,14 +1,12 @@
 """Saving and loading models. A saved model has the same four tables as the one in a data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.stars import RATING_SCALE
 from reelscore.functions.vectors import constant
 from reelscore.model.factors import NORM_NAMES, SIDES, FactorModel
-from reelscore.sources import folders, store
+from reelscore.sources import saves, store
 
 FACTOR_SCHEMAS = {
     "user": "user_id bigint, factors array<float>, bias float",
@@ -17,31 +15,22 @@ FACTOR_SCHEMAS = {
 }
 META_SCHEMA = ", ".join(["global_bias float", *(f"{name} array<float>" for name in NORM_NAMES)])
 
-MANIFEST = "manifest.json"
-
-
-class IncompleteModel(ValueError):
-    """A location holds no model whose save ran to its end."""
-
 
 def read_model_tables(spark: SparkSession, location: str) -> FactorModel:
     """The model in a folder's tables user_factors, movie_factors, age_factors and model_meta."""
     tables = [spark.read.schema(FACTOR_SCHEMAS[side]).parquet(f"{location}/{side}_factors.parquet") for side in SIDES]
     meta = spark.read.schema(META_SCHEMA).parquet(f"{location}/model_meta.parquet").first()
     if meta is None:
-        raise IncompleteModel(f"The model at {location} has no row in model_meta.")
+        raise saves.IncompleteSave(f"The model at {location} has no row in model_meta.")
     return FactorModel(*tables, norms={name: meta[name] for name in NORM_NAMES}, global_bias=meta.global_bias)
 
 
 def load_model(spark: SparkSession, location: str) -> FactorModel:
-    """Load what `save_model` wrote, and refuse a save that did not finish or has lost a table."""
-    manifest = folders.read_note(spark, f"{location}/{MANIFEST}") or {}
-    tables = manifest.get("tables")
-    if not tables or not all(folders.is_finished(spark, f"{location}/{name}") for name in tables):
-        raise IncompleteModel(f"There is no completely saved model at {location}.")
+    """Load the last model that `save_model` wrote completely, and refuse one that has lost a table."""
+    folder, manifest = saves.newest(spark, location)
     if manifest["rating_scale"] != RATING_SCALE:
         raise ValueError(f"The model at {location} is for ratings up to {manifest['rating_scale']} stars.")
-    return read_model_tables(spark, location)
+    return read_model_tables(spark, folder)
 
 
 def open_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
@@ -50,26 +39,17 @@ def open_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> Fac
 
 
 def save_model(model: FactorModel, location: str, name: str = "factor_model") -> FactorModel:
-    """Replace the model at a location and return the saved copy.
-
-    The manifest is emptied first and filled last, so a mix of old and new tables can never be loaded.
-    """
+    """Make this the model at a location and return the saved copy. If that fails, the earlier model stays."""
     spark = model.users.sparkSession
     tables = {f"{side}_factors.parquet": model.table(side) for side in SIDES}
-    target = f"{folders.qualified(spark, location)}/"
-    for table_name, rows in tables.items():
-        sources = (folders.qualified(spark, unquote(file)) for file in rows.inputFiles()[:1])
-        if any(source.startswith(target + table_name) for source in sources):
-            raise ValueError(f"Cannot save a model over the files it is read from: {location}")
     tables["model_meta.parquet"] = spark.range(1, numPartitions=1).select(
         F.lit(name).alias("model_name"),
         F.lit(model.global_bias).cast("float").alias("global_bias"),
         *(constant(model.norms[norm], "array<float>").alias(norm) for norm in NORM_NAMES),
         F.lit(RATING_SCALE).alias("rating_scale"),
     )
-    folders.write_note(spark, f"{location}/{MANIFEST}", {})
+    folder = saves.begin(spark, location)
     for table_name, rows in tables.items():
-        store.write_table(rows, f"{location}/{table_name}")
-    manifest = {"tables": list(tables), "n_factors": model.n_factors, "rating_scale": RATING_SCALE}
-    folders.write_note(spark, f"{location}/{MANIFEST}", manifest)
-    return load_model(spark, location)
+        store.write_table(rows, f"{folder}/{table_name}")
+    saves.finish(spark, folder, list(tables), n_factors=model.n_factors, rating_scale=RATING_SCALE)
+    return read_model_tables(spark, folder)
