@@ -7,7 +7,7 @@ from reelscore.functions.stars import LossWeights, to_unit_scale
 from reelscore.model.factors import OTHER_SIDE, FactorModel
 from reelscore.operators.medians import narrowed_medians, sortable_rows, sorted_medians
 from reelscore.operators.stacking import stack_labelled
-from reelscore.sources.scratch import materialize
+from reelscore.sources.scratch import discard, materialize, scratch_scope
 
 # Weights are counted in whole thousandths, so that their sums are exact and no median hangs on a rounding error.
 WEIGHT_UNITS = 1000
@@ -23,9 +23,12 @@ def refit_biases(
     """
     gaps = _Gaps(model, examples, weights)
     biases = {side: model.table(side).select(f"{side}_id", F.col("bias").cast("double")) for side in OTHER_SIDE}
-    for _ in range(sweeps):
+    for sweep in range(sweeps):
         for side, other in OTHER_SIDE.items():
-            biases[side] = gaps.best_biases(side, biases[other])
+            if sweep > 0:
+                discard(biases[side])
+            with scratch_scope() as scope:
+                biases[side] = scope.keep(gaps.best_biases(side, biases[other]))
     counted = {
         side: table.join(gaps.sizes, f"{side}_id").select(F.col(f"{side}_id").alias("entity_id"), "n_ratings", "bias")
         for side, table in biases.items()

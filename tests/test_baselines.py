@@ -6,6 +6,7 @@ import pandas as pd
 from reelscore.model import plain_baseline, refit
 from reelscore.operators import examples, medians
 from reelscore.plans import training
+from reelscore.sources import folders, scratch
 from tests.support import assert_same_rows
 
 
@@ -15,7 +16,9 @@ def test_the_bias_baseline_equals_a_direct_ridge_solution(spark, odd, odd_dir):
     excess = ratings.rating - ratings.rating.mean()
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ excess)
 
-    fitted = training.fit_bias_baseline(spark, odd_dir).toPandas().sort_values(["kind", "entity_id"])
+    with scratch.scratch_scope() as scope:
+        fitted = training.fit_bias_baseline(spark, odd_dir).toPandas().sort_values(["kind", "entity_id"])
+        assert sum(folders.exists(spark, folder.location) for folder in scope.folders) == 2
     assert fitted.n_ratings.tolist() == [len(ratings), *design.sum(axis=0)]
     np.testing.assert_allclose(fitted.bias, [ratings.rating.mean(), *exact], atol=1e-5)
 
@@ -27,9 +30,14 @@ def test_hot_keys_get_the_same_refitted_biases_without_being_sorted(odd, odd_mod
     assert_same_rows(refit.refit_biases(odd_model, rows, sweeps=1).toArrow(), by_sorting, tolerance=0)
 
 
-def test_the_plain_model_beats_the_mean_also_with_heavy_raters_in_pieces(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(plain_baseline, "MAX_RATINGS_PER_ID", 800)
-    predicted = training.train_plain_baseline(spark, medium_dir).toPandas()
-    assert predicted.rating_id.is_unique
-    assert (predicted.groupby(["user_id", "movie_id"]).predicted_rating.nunique() == 1).all()
-    assert np.sqrt(((predicted.predicted_rating - predicted.rating) ** 2).mean()) < 0.75 * predicted.rating.std()
+def test_the_plain_model_does_not_depend_on_how_heavy_raters_are_split(odd, monkeypatch):
+    def predictions():
+        model = plain_baseline.train_plain_model(rows, n_factors=6, iterations=2)
+        return model.predict(rows).select("rating_id", "predicted_rating").toArrow()
+
+    rows = examples.usable(odd.ratings, odd.movies)
+    unsplit = predictions()
+    monkeypatch.setattr(plain_baseline, "ROWS_PER_PIECE", 3)
+    monkeypatch.setattr(plain_baseline, "ROWS_PER_BLOCK", 20)
+    assert len(unsplit) == rows.count()
+    assert_same_rows(predictions(), unsplit, tolerance=1e-9)
