@@ -38,9 +38,12 @@ def latest_ratings(versions: DataFrame) -> DataFrame:
 
 
 def answers(requests: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
-    """One answer per request_id: a prediction, or as `status` the reason why there is none."""
+    """One answer per row: a prediction, or as `status` the reason why there is none.
+
+    It keeps no state, so Spark may split the join partition of a user who sends a large share of the requests.
+    """
     entries = movies.select("movie_id", release_year().alias("year"), F.lit(True).alias("is_listed"))
-    dated = examples.with_age(requests.dropDuplicates(["request_id"]).join(entries, "movie_id", "left"))
+    dated = examples.with_age(requests.join(entries, "movie_id", "left"))
     status = (
         F.when(F.col("user_id").isNull() | F.col("movie_id").isNull() | F.col("epoch_s").isNull(), "incomplete")
         .when(F.col("user_bias").isNull(), "unknown_user")

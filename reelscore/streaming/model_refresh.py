@@ -1,22 +1,31 @@
-"""A model that keeps learning from arriving ratings and is published as a new version after every batch."""
+"""A model that keeps learning from arriving ratings and is published as a new version after every batch.
+
+A share of each batch is held out. A version takes the newly trained parameters only if they predict those ratings
+better than the old ones. Otherwise it keeps the old ones, and only gains neutral entries for new users and movies.
+"""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelscore.model.factors import FactorModel
+from reelscore.model.initialization import with_newcomers
 from reelscore.model.settings import TrainingSettings
 from reelscore.model.storage import load_model, save_model
-from reelscore.model.training import train
+from reelscore.model.training import EXAMPLE_COLUMNS, train
+from reelscore.operators import sampling
 from reelscore.sources import folders
 from reelscore.sources.output import small_table
-from reelscore.sources.scratch import scratch_scope
+from reelscore.sources.scratch import materialize, scratch_scope
 
 RELEASE_SCHEMA = (
     "version bigint, n_examples bigint, n_users bigint, n_movies bigint, n_new_users bigint, n_new_movies bigint, "
-    "loss_before double, loss_after double"
+    "n_held_out bigint, loss_before double, loss_trained double, is_accepted boolean, loss_after double"
 )
 
+HELD_OUT_SHARE = 0.1
+
 
 class ModelVersions:
     """The published versions in a folder. A version counts once its release note has been written."""
@@ -49,23 +58,35 @@ class ModelVersions:
         if version <= newest:
             return
         with scratch_scope():
-            run = train(examples, self._settings, start=model)
-            if run.n_examples == 0:
+            examples = materialize(examples.select(*EXAMPLE_COLUMNS), "arrived")
+            batch = sampling.split(examples, test_share=HELD_OUT_SHARE, purpose="refresh")
+            if batch.n_test == 0:
                 return
-            saved = save_model(run.model, self._folder(version))
+            trained = train(batch.train, self._settings, start=model).model
+            old, new = with_newcomers(model, examples), with_newcomers(trained, examples)
+            loss_before, loss_trained = self._loss(old, batch.test), self._loss(new, batch.test)
+            is_accepted = loss_trained < loss_before
+            saved = save_model(new if is_accepted else old, self._folder(version))
         n_users, n_movies = saved.users.count(), saved.movies.count()
         release = {
             "version": version,
-            "n_examples": run.n_examples,
+            "n_examples": batch.n_train + batch.n_test,
             "n_users": n_users,
             "n_movies": n_movies,
             "n_new_users": n_users - model.users.count(),
             "n_new_movies": n_movies - model.movies.count(),
-            "loss_before": run.losses[0],
-            "loss_after": run.losses[run.best_epoch],
+            "n_held_out": batch.n_test,
+            "loss_before": loss_before,
+            "loss_trained": loss_trained,
+            "is_accepted": is_accepted,
+            "loss_after": loss_trained if is_accepted else loss_before,
         }
         folders.write_note(self._spark, f"{self._folder(version)}/release.json", release)
 
+    def _loss(self, model: FactorModel, examples: DataFrame) -> float:
+        loss = self._settings.weights.loss(F.col("prediction"), F.col("rating"))
+        return model.predict(examples).agg(F.avg(loss)).first()[0]
+
     def history(self) -> DataFrame:
-        """One row per version. `loss_before` is measured before the batch was learned, so it is a test loss."""
+        """One row per version, with the held-out loss of the old, the trained and the published parameters."""
         return small_table(self._spark, [note.values() for note in self._releases()], RELEASE_SCHEMA)

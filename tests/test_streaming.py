@@ -8,8 +8,8 @@ import pytest
 from reelscore.model.settings import TrainingSettings
 from reelscore.model.storage import load_model
 from reelscore.plans import explore_sql, features_sql
-from reelscore.streaming import jobs, jobs_sql
-from tests.odd_rows import odd_tables
+from reelscore.streaming import jobs, jobs_sql, sinks
+from tests.odd_rows import GUEST, NEW_YEAR_2010, odd_tables
 from tests.support import add_rows, assert_same_rows, rows_of, run_sql
 
 STREAMS = {
@@ -67,6 +67,39 @@ def test_each_batch_is_learned_once_and_brings_its_new_users_and_movies(spark, o
     history = run_in_two_sittings(spark, tmp_path, jobs.stream_model_refresh, "ratings", settings=settings).toPandas()
     n_usable = len(run_sql(odd_dir, features_sql.TRAINING_ROWS))
     assert sorted(history.version) == [0, 1] and history.n_examples.sum() == n_usable
+    assert history.is_accepted.all() and (history.loss_after == history.loss_trained).all()
     assert (history.loss_after < history.loss_before).all() and (history.n_new_users > 0).all()
     newest = load_model(spark, str(tmp_path / "output" / "models" / "0000000001"))
     assert newest.score_ratings(odd.ratings, odd.movies).count() == n_usable
+
+
+def test_a_refresh_that_makes_the_model_worse_keeps_the_old_parameters(spark, odd, odd_dir, odd_model, tmp_path):
+    reckless = TrainingSettings(n_epochs=1, step_size=5)
+    (release,) = jobs.stream_model_refresh(spark, odd_dir, str(tmp_path), settings=reckless).collect()
+    assert not release.is_accepted and release.loss_after == release.loss_before < release.loss_trained
+    known = odd_model.score_ratings(odd.ratings, odd.movies).select("rating_id", "user_id", "movie_id", "age_bucket")
+    published = load_model(spark, str(tmp_path / "models" / "0000000000"))
+    assert_same_rows(published.predict(known).toArrow(), odd_model.predict(known).toArrow(), tolerance=0)
+
+
+def test_scoring_keeps_no_state_and_splits_the_join_of_the_guest_account(spark, tmp_path, configure, monkeypatch):
+    def run_and_record(writer) -> None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+
+    data_dir, plans = add_rows(tmp_path / "data", **odd_tables()), []
+    for first in range(100, 900, 200):
+        add_rows(tmp_path / "data", rating_requests=[(first + n, GUEST, n % 50, NEW_YEAR_2010) for n in range(200)])
+    monkeypatch.setattr(sinks, "catch_up", run_and_record)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        }
+    )
+    assert jobs.stream_score_requests(spark, data_dir, str(tmp_path / "output")).count() == 844
+    assert [state.parent.name for state in tmp_path.glob("output/checkpoints/*/state")] == ["requests"]
+    assert [line for line in plans[-1].splitlines() if "skew=true" in line and "user_id" in line]
