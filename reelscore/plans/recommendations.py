@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelscore.model.storage import open_model
 from reelscore.operators import catalog, sampling
 from reelscore.search import recommend
+from reelscore.search.lookalikes import ShortListSettings
 from reelscore.search.nearest import nearest_others
 from reelscore.sources.dataset import Dataset
 
@@ -47,10 +48,16 @@ def recommend_as_of_request(spark: SparkSession, data_dir: str, model_dir: str |
     return recommend.recommend_as_of(model, data.movies, data.requests, data.ratings, k)
 
 
-def recommend_approx(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
+def recommend_approx(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    k: int = 10,
+    settings: ShortListSettings = ShortListSettings(),
+) -> DataFrame:
     """Near-best movies for every known user, from a fraction of the catalogue each."""
     movies, model = Dataset(spark, data_dir).movies, open_model(spark, data_dir, model_dir)
-    return recommend.recommend_approximately(model, movies, k)
+    return recommend.recommend_approximately(model, movies, k, settings)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:

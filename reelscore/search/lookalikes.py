@@ -1,56 +1,85 @@
 """Near-best recommendations from short lists: users with like vectors want much the same movies.
 
-In each block of users, only a few pivot users rank the whole catalogue. Everyone else is scored against the head
-of the nearest pivot's ranking. An audit of other users shows how long that head has to be, so the share of true
-best movies is met whatever the model looks like, at worst by scoring everything.
+Only a few pivot users rank the whole catalogue. Everyone is then scored against the head of the nearest pivot's
+ranking. An audit of other users shows how long that head has to be. Pivots and length are fitted once for the model,
+so a user's list does not depend on how the users are partitioned.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelscore.arrays import to_matrix
-from reelscore.functions.hashing import DEFAULT_SEED
-from reelscore.search.pivots import closest_pivots
+from reelscore.arrays import from_matrix, to_matrix
+from reelscore.functions.hashing import DEFAULT_SEED, uniform
+from reelscore.search.pivots import closest_pivots, distinct_rows
 from reelscore.search.top_movies import TopMovies
+from reelscore.sources.scratch import materialize, scratch_scope
 
-AUDITED_USERS = 128
+log = logging.getLogger(__name__)
 
-# The pivots' rankings of one block hold at most this many entries.
-MAX_RANKED = 2**22
+# A user's bias does not change the order of movies. With this one, the best do not tie at the upper limit of scores.
+RANKING_BIAS = -0.5
 
 
 @dataclass(frozen=True)
-class LookalikeTopMovies(TopMovies):
-    """A search that returns true scores, of which about `recall` are among the user's k best."""
+class ShortListSettings:
+    """About `recall` of the recommended movies are to be among their user's best.
+
+    The pivots are as many as the root of the number of users, up to `max_pivots`. With fewer, the lists get longer.
+    """
 
     recall: float = 0.97
+    audited_users: int = 256
+    max_pivots: int = 1024
     seed: int = DEFAULT_SEED
 
-    def best_in_block(self, users: pa.Table, movies: pa.Table) -> pa.Table:
-        """Search by pivots, unless the audit would cover half the block or users have movies to leave out."""
-        exact = super().best_in_block
-        if len(users) <= 2 * AUDITED_USERS or len(movies) <= self.k or "flagged" in users.column_names:
-            return exact(users, movies)
-        users = users.sort_by([(name, "ascending") for name in self.key])
-        tastes, traits = to_matrix(users["user_vector"]), to_matrix(movies["movie_vector"])
-        biases = movies["movie_bias"].to_numpy()
-        drawn = np.random.default_rng(self.seed).permutation(len(users))
-        n_pivots = max(min(math.isqrt(len(users)), MAX_RANKED // len(movies)), 1)
-        audited, pivots = drawn[:AUDITED_USERS], tastes[drawn[-n_pivots:]]
-
-        own_pivot = closest_pivots(tastes, pivots)[:, 0]
-        rankings = np.argsort(-(pivots @ traits.T + biases), axis=1)
-        places = np.empty_like(rankings)
-        np.put_along_axis(places, rankings, np.arange(1, len(movies) + 1), axis=1)
-        needed = [
-            places[own_pivot[user], np.argpartition(traits @ tastes[user] + biases, -self.k)[-self.k :]]
-            for user in audited
-        ]
-        length = max(np.quantile(needed, self.recall, method="higher"), self.k)
-        return pa.concat_tables(
-            exact(users.take(np.flatnonzero(own_pivot == pivot)), movies.take(rankings[pivot, :length]))
-            for pivot in np.unique(own_pivot)
-        )
+
+@dataclass(frozen=True)
+class ShortLists:
+    """The pivots' vectors, and for each `pivot` the `length` rows of `aged_movies` that its users are offered."""
+
+    k: int
+    pivots: np.ndarray
+    movies: DataFrame
+    length: int
+
+    @classmethod
+    def fit(cls, users: DataFrame, movies: DataFrame, k: int, settings: ShortListSettings) -> "ShortLists":
+        """Fit to users and movies as `TopMovies` takes them. Neither table may be empty."""
+        spark, n_pivots = users.sparkSession, min(math.isqrt(users.count()), settings.max_pivots)
+        drawn = users.orderBy(uniform(F.lit(settings.seed), F.col("user_id")), "user_id").select("user_vector")
+        tastes = to_matrix(drawn.limit(n_pivots + settings.audited_users).toArrow()["user_vector"])
+        pivots, audited = distinct_rows(tastes[:n_pivots]), tastes[-settings.audited_users :]
+
+        def ranked(vectors: np.ndarray, n_movies: int) -> DataFrame:
+            columns = {"number": np.arange(len(vectors)), "pivot": closest_pivots(vectors, pivots)[:, 0]}
+            rows = spark.createDataFrame(pa.table(columns | {"user_vector": from_matrix(vectors)}))
+            search = TopMovies(pivots.shape[1], n_movies, key=list(columns))
+            return search.ranked(rows.withColumn("user_bias", F.lit(RANKING_BIAS)), movies)
+
+        with scratch_scope() as scope:
+            n_movies = movies.count()
+            rankings = materialize(ranked(pivots, n_movies).select("pivot", "movie_id", "rank"), "pivot-rankings")
+            needed = ranked(audited, k).select("pivot", "movie_id").join(rankings, ["pivot", "movie_id"])
+            length = max(int(np.quantile(needed.toArrow()["rank"], settings.recall, method="higher")), k)
+            heads = rankings.where(F.col("rank") <= length).drop("rank").join(movies, "movie_id")
+            log.info("%d pivots; each user is scored against %d of %d movies", len(pivots), length, n_movies)
+            return cls(k, pivots, scope.keep(materialize(heads, "short-lists")), length)
+
+    def ranked(self, users: DataFrame) -> DataFrame:
+        """(user_id, rank, movie_id, predicted_rating): the k best of each user's short list, with their true scores."""
+        search = TopMovies(self.pivots.shape[1], self.k, match_on=["pivot"])
+        return search.ranked(users.withColumn("pivot", _nearest_pivot(self.pivots)), self.movies)
+
+
+def _nearest_pivot(pivots: np.ndarray) -> Column:
+    @F.arrow_udf("int")
+    def find(vectors: pa.Array) -> pa.Array:
+        return pa.array(closest_pivots(vectors.flatten().to_numpy().reshape(len(vectors), -1), pivots)[:, 0])
+
+    return find("user_vector")
