@@ -51,3 +51,10 @@ def spellings(merged: DataFrame) -> DataFrame:
     entries = materialize(entries.agg(F.count("*").alias("n_rows")), "spellings")
     variants = materialize(entries.groupBy("movie_id").agg(F.count("*").alias("n_variants")), "variants")
     return entries.join(variants, "movie_id")
+
+
+def usual_spellings(merged: DataFrame) -> DataFrame:
+    """A catalogue from merged rows: each movie with the title and genres that most of its rows have."""
+    counted = merged.groupBy("movie_id", "title", "genres").count()
+    usual = counted.groupBy("movie_id").agg(F.max(F.struct("count", "title", "genres")).alias("usual"))
+    return usual.select("movie_id", "usual.title", "usual.genres")

@@ -13,12 +13,15 @@ from reelscore.functions.vectors import constant
 MAX_GENRES = 10_000
 
 
-def token_totals(rows: DataFrame, amount: Column) -> dict[str, int]:
-    """The sum of an amount over the rows that have each genre token, in code point order of the tokens."""
+def token_totals(rows: DataFrame, amount: Column, max_genres: int = MAX_GENRES) -> dict[str, int]:
+    """The sum of an amount over the rows that have each genre token, in code point order of the tokens.
+
+    More than `max_genres` tokens are an error, so none is ever left out.
+    """
     tagged = rows.select(F.explode(genre_tokens()).alias("token"), amount.alias("amount"))
-    totals = tagged.groupBy("token").agg(F.sum("amount")).take(MAX_GENRES + 1)
-    if len(totals) > MAX_GENRES:
-        raise ValueError(f"More than {MAX_GENRES} genre tokens are too many to encode as indicators.")
+    totals = tagged.groupBy("token").agg(F.sum("amount")).take(max_genres + 1)
+    if len(totals) > max_genres:
+        raise ValueError(f"More than {max_genres} genre tokens are too many to encode as indicators.")
     return dict(sorted(totals))
 
 
@@ -29,9 +32,9 @@ class Vocabulary:
     tokens: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Vocabulary":
+    def of(cls, rows: DataFrame, max_genres: int = MAX_GENRES) -> "Vocabulary":
         """All tokens in the column `genres`, in code point order."""
-        return cls(tuple(token_totals(rows, F.lit(1))))
+        return cls(tuple(token_totals(rows, F.lit(1), max_genres)))
 
     @property
     def column_names(self) -> list[str]:

@@ -12,7 +12,7 @@ from reelscore.functions.stars import HALF_STARS
 from reelscore.functions.titles import release_year
 from reelscore.operators.stacking import stack_labelled
 from reelscore.sources import records
-from reelscore.sources.formats import LineFormat
+from reelscore.sources.formats import InvalidInput, LineFormat
 
 # The columns that each kind of table must have. Names are case-sensitive, and further columns are allowed.
 LAYOUTS = {
@@ -24,10 +24,6 @@ LAYOUTS = {
 INPUT_LAYOUTS = ("movies", "ratings", "tags")
 
 
-class InvalidInput(ValueError):
-    """A table is empty or lacks a required column."""
-
-
 def missing_columns(rows: DataFrame, layout: str) -> list[str]:
     """The layout's columns that the table lacks."""
     return [name for name in LAYOUTS[layout] if name not in rows.columns]

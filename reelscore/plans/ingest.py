@@ -5,15 +5,23 @@ from pyspark.sql import functions as F
 
 from reelscore.operators import catalog, cleaning, profiling, statistics, upserts, validation
 from reelscore.operators.genres import Vocabulary
-from reelscore.operators.stacking import stack_labelled
-from reelscore.sources import records, store, text_files
+from reelscore.operators.stacking import stack, stack_labelled
+from reelscore.sources import folders, records, store, text_files
 from reelscore.sources.csv_files import write_csv
 from reelscore.sources.dataset import Dataset
 from reelscore.sources.formats import MERGED_FIELDS
 from reelscore.sources.output import Output
-from reelscore.sources.scratch import materialize
+from reelscore.sources.scratch import materialize, scratch_scope
 from reelscore.sources.text_files import Source
 
+# The table of a data folder that each kind of file is loaded into.
+TABLE_NAMES = {"movies": "movies", "ratings": "ratings", "tags": "movie_tags"}
+LOADED_SCHEMA = (
+    "kind string, user_id bigint, movie_id bigint, title string, genres string, rating double, tag string, "
+    "epoch_s bigint"
+)
+
+STORE_TABLE = "movie_ratings"
 EXPORT_STORE_SCHEMA = (
     "line_id bigint, user_id bigint, movie_id bigint, title string, genres string, rating double, year int, "
     "rated_at timestamp"
@@ -32,27 +40,91 @@ def read_merged_csv(spark: SparkSession, data_dir: str, separator: str = ",") ->
 
 
 def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Start a data folder from delivered '::' files: write its three input tables and count their rows."""
+    """Start a data folder from delivered '::' files: write its three input tables and count their rows.
+
+    A movie's record in the latest delivery wins. A rating keeps its id when further files arrive. Lines that cannot be
+    loaded go to the table `quarantine`, and are counted by reason in the report.
+    """
     lines, output = Dataset(spark, data_dir).dat_lines, Output(spark, output_dir)
+    if not records.lines_of(lines, "ratings").groupBy("line_key").count().where("count > 1").isEmpty():
+        raise validation.InvalidInput("The paths of two rating files give overlapping ids. Rename the newer delivery.")
     tables = {
         "movies": upserts.latest_entries(records.delivered(lines, "movies")),
-        "ratings": records.delivered(lines, "ratings").withColumnRenamed("line_id", "rating_id"),
+        "ratings": records.delivered(lines, "ratings", keep=["line_key"]).withColumnRenamed("line_key", "rating_id"),
         "movie_tags": records.delivered(lines, "tags", keep=()),
     }
     written = {name: output.write(f"{name}.parquet", rows) for name, rows in tables.items()}
+    rejected = output.write("quarantine", records.bad_delivered_lines(lines))
+    output.report(n_lines_left_out=dict(rejected.groupBy("reason").count().collect()))
     sizes = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in written.items()}
     return stack_labelled(sizes, "table_name")
 
 
-def convert_dat_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the records of the delivered '::' files as one fully quoted CSV folder per kind, and return them."""
-    lines, output = Dataset(spark, data_dir).dat_lines, Output(spark, output_dir)
-    converted = {
-        file_name: write_csv(records.delivered(lines, kind), output.path(kind), quote_all=True)
-        for kind, file_name in records.DAT_FILES.items()
+def load_separate_csvs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    movies: str | None = "movies",
+    ratings: str | None = "ratings",
+    tags: str | None = "tags",
+) -> DataFrame:
+    """Start a data folder from CSV files of movies, ratings and tags, and return all their rows by `kind`.
+
+    Each kind is a file, folder or pattern, counted from `data_dir` unless it is absolute; None leaves it out. Columns
+    are matched by each file's own header. Of several rows for one movie the last wins. Ratings get their position as
+    rating_id. Lines that cannot be loaded go to the table `quarantine`.
+    """
+    output, locations = Output(spark, output_dir), {"movies": movies, "ratings": ratings, "tags": tags}
+    sources = {
+        kind: text_files.table_csv(text_files.read_csv_lines(spark, folders.below(data_dir, location)), kind)
+        for kind, location in locations.items()
+        if location is not None
     }
+    read = {kind: validation.require(source.records(["position"]), kind) for kind, source in sources.items()}
+    tables = {kind: output.write(f"{TABLE_NAMES[kind]}.parquet", _as_table(rows, kind)) for kind, rows in read.items()}
+    rejected = stack_labelled({kind: source.rejected() for kind, source in sources.items()}, "kind")
+    rejected = output.write("quarantine", rejected.select("kind", "file_path", "line_no", "reason", "line_text"))
+    output.report(
+        n_rows={kind: rows.count() for kind, rows in tables.items()},
+        n_lines_left_out=dict.fromkeys(tables, 0) | dict(rejected.groupBy("kind").count().collect()),
+    )
+    everything = stack([spark.createDataFrame([], LOADED_SCHEMA), stack_labelled(tables, "kind")])
+    return everything.drop("rating_id")
+
+
+def _as_table(rows: DataFrame, kind: str) -> DataFrame:
+    if kind == "movies":
+        return upserts.latest_entries(rows.withColumn("line_id", F.struct("line_id", "position")))
+    numbered = [F.col("position").alias("rating_id")] if kind == "ratings" else []
+    return rows.select(*numbered, *validation.LAYOUTS[kind])
+
+
+def _write_converted(lines: DataFrame, output: Output) -> dict[str, DataFrame]:
     output.report(n_lines_left_out=records.bad_delivered_lines(lines).count())
-    everything = stack_labelled(converted, "file_name")
+    return {
+        kind: write_csv(records.delivered(lines, kind), output.path(kind), quote_all=True) for kind in records.DAT_FILES
+    }
+
+
+def _write_merged_csv(ratings: DataFrame, movies: DataFrame, key: str, location: str) -> DataFrame:
+    merged = catalog.merge(ratings, movies).select(*(field.name or key for field in MERGED_FIELDS.values()))
+    return write_csv(merged, location, headings=list(MERGED_FIELDS))
+
+
+def _write_store(exported: DataFrame, output: Output) -> DataFrame:
+    with scratch_scope():
+        rows = materialize(to_store_layout(exported), "export")
+        vocabulary = Vocabulary.of(rows.select("genres").distinct())
+        output.report(**statistics.size_summary(rows).first().asDict())
+        output.write("genres", vocabulary.table(output.spark))
+        stored = store.write_table(vocabulary.with_columns(rows), output.path(STORE_TABLE), store.BY_YEAR)
+    return vocabulary.columns_to_flags(stored)
+
+
+def convert_dat_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the records of the delivered '::' files as one fully quoted CSV folder per kind, and return them."""
+    converted = _write_converted(Dataset(spark, data_dir).dat_lines, Output(spark, output_dir))
+    everything = stack_labelled({records.DAT_FILES[kind]: rows for kind, rows in converted.items()}, "file_name")
     fields = ["user_id", "movie_id", "title", "genres", "rating", "tag", "epoch_s"]
     return everything.select("line_id", "file_name", *fields)
 
@@ -61,8 +133,7 @@ def build_movie_ratings(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the catalogue with the rating log into a CSV export, with rating_id as its unnamed first column."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     ratings, movies = (validation.require(data.as_stored(name), name) for name in ("ratings", "movies"))
-    merged = catalog.merge(ratings, movies).select(*(field.name or "rating_id" for field in MERGED_FIELDS.values()))
-    return write_csv(merged, output.path("movie_ratings"), headings=list(MERGED_FIELDS))
+    return _write_merged_csv(ratings, movies, "rating_id", output.path("movie_ratings"))
 
 
 def clean_tags_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,13 +174,23 @@ def union_rating_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_csv_to_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the merged export by release year, with real timestamps and one 0/1 column per genre."""
-    output = Output(spark, output_dir)
-    rows = materialize(to_store_layout(read_merged_csv(spark, data_dir)), "export")
-    vocabulary = Vocabulary.of(rows.select("genres").distinct())
-    output.report(**statistics.size_summary(rows).first().asDict())
-    output.write("genres", vocabulary.table(spark))
-    stored = store.write_table(vocabulary.with_columns(rows), output.path("movie_ratings"), store.BY_YEAR)
-    return vocabulary.columns_to_flags(stored)
+    return _write_store(read_merged_csv(spark, data_dir), Output(spark, output_dir))
+
+
+def prepare_store_from_dat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From delivered '::' files to the processed store, by way of one CSV folder per kind and the merged CSV.
+
+    Each rating gets the title and genres of its movie's last delivered record. Ratings without one are counted in the
+    report and left out. The training jobs accept the output folder as their data folder.
+    """
+    lines, output = Dataset(spark, data_dir).dat_lines, Output(spark, output_dir)
+    for kind in ("movies", "ratings"):
+        validation.require(records.delivered(lines, kind), kind)
+    converted = _write_converted(lines, output)
+    ratings, movies = converted["ratings"], upserts.latest_entries(converted["movies"])
+    stored = _write_store(_write_merged_csv(ratings, movies, "line_id", output.path("merged")), output)
+    output.report(n_ratings_without_movie=ratings.count() - stored.count())
+    return stored
 
 
 def ingest_if_absent(spark: SparkSession, data_dir: str, location: str) -> tuple[DataFrame, bool]:
@@ -120,7 +201,7 @@ def ingest_if_absent(spark: SparkSession, data_dir: str, location: str) -> tuple
 
 def ensure_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the export unless a finished store exists. One row tells what was done and what the store holds."""
-    stored, ingested = ingest_if_absent(spark, data_dir, Output(spark, output_dir).path("movie_ratings"))
+    stored, ingested = ingest_if_absent(spark, data_dir, Output(spark, output_dir).path(STORE_TABLE))
     return stored.agg(
         F.lit("ingested" if ingested else "reused").alias("action"),
         F.count("*").alias("n_rows"),

@@ -37,8 +37,7 @@ SELECT 'log' AS origin, rating_id AS origin_id, user_id, movie_id, rating, epoch
 UNION ALL SELECT 'dat', line_id, user_id, movie_id, rating, epoch_s FROM dat_ratings
 UNION ALL SELECT 'csv', line_id, user_id, movie_id, rating, epoch_s FROM exported"""
 
-STORED_EXPORT = f"""
-WITH {EXPORTED},
+_STORED = f"""
 tokenized AS (SELECT *, {TOKENS} AS tokens FROM exported),
 vocabulary AS (
     SELECT coalesce(list(token ORDER BY token), []) AS known
@@ -48,6 +47,15 @@ SELECT line_id, user_id, movie_id, title, genres, rating, {YEAR} AS year, {MOMEN
        list_transform(known, lambda token: list_contains(tokens, token)::INT) AS genre_flags
 FROM tokenized, vocabulary"""
 
+STORED_EXPORT = f"WITH {EXPORTED}, {_STORED}"
+
+STORED_DELIVERIES = f"""
+WITH {DELIVERED},
+latest AS (
+    SELECT movie_id, title, genres FROM dat_movies QUALIFY line_id = max(line_id) OVER (PARTITION BY movie_id)
+),
+exported AS (SELECT * FROM dat_ratings JOIN latest USING (movie_id)), {_STORED}"""
+
 STORE_SUMMARY = f"""
 WITH {DELIVERED}, {EXPORTED},
 stored AS (

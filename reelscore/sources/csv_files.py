@@ -13,9 +13,9 @@ UNNAMED_FIRST_COLUMN = "_c0"
 
 # Other tools' spellings of our column names.
 COLUMN_ALIASES = {
-    "id": "movie_id",
     "movieId": "movie_id",
     "movieID": "movie_id",
+    "id": "movie_id",
     "userId": "user_id",
     "userID": "user_id",
     "timestamp": "epoch_s",

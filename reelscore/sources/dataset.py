@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscore.session import apply_defaults
 from reelscore.sources import folders, text_files
@@ -41,7 +42,7 @@ class Dataset:
 
     def stream_dat_lines(self) -> DataFrame:
         """The lines of delivered files as they arrive: in their table, or else as '.dat' files below the folder."""
-        if self._has("dat_lines"):
+        if self.has("dat_lines"):
             return self.stream("dat_lines")
         return text_files.stream_lines(self.spark, self.data_dir, "*.dat")
 
@@ -67,17 +68,21 @@ class Dataset:
 
     @cached_property
     def dat_lines(self) -> DataFrame:
-        """The lines of the delivered '::' files: as landed in their table, or else from the folder's '.dat' files."""
-        if self._has("dat_lines"):
-            return self.table("dat_lines")
+        """The lines of the delivered '::' files: as landed in their table, or else from the folder's '.dat' files.
+
+        Each has a `line_key` that stays the same when further files arrive.
+        """
+        if self.has("dat_lines"):
+            return self.table("dat_lines").withColumn("line_key", F.col("line_id"))
         return text_files.read_deliveries(self.spark, self.data_dir)
 
     @cached_property
     def csv_lines(self) -> DataFrame:
         """The lines of the merged export: as landed in their table, or else from the folder's '.csv' files."""
-        if self._has("csv_lines"):
+        if self.has("csv_lines"):
             return self.table("csv_lines")
-        return text_files.read_lines(self.spark, self.data_dir, "*.csv").drop("folder")
+        return text_files.read_csv_lines(self.spark, self.data_dir)
 
-    def _has(self, name: str) -> bool:
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
         return folders.exists(self.spark, f"{self.data_dir}/{name}.parquet")

@@ -1,6 +1,7 @@
 """Small file-system questions, asked through Hadoop so that they work on any storage Spark can reach."""
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def below(folder: str, location: str) -> str:
+    """A location counted from a folder, unless it is absolute or names a scheme."""
+    return location if re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", location) else f"{folder}/{location}"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
     file_system, path = resolve(spark, location)

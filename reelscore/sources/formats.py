@@ -5,13 +5,19 @@ at broken quotes. So each line is matched as a whole against a pattern derived f
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class InvalidInput(ValueError):
+    """A table or file is empty or lacks a required column."""
+
+
 class Field(NamedTuple):
     """A declared field. A filled number must match `digits`; a field without a name is read past."""
 
@@ -27,7 +33,7 @@ EPOCH_S = Field("epoch_s", "bigint", "[0-9]{1,10}")
 TITLE = Field("title", "string")
 GENRES = Field("genres", "string")
 TAG = Field("tag", "string")
-ROW_NUMBER = Field("", "string")
+SKIPPED = Field("", "string")
 
 
 class LineFormat(ABC):
@@ -98,13 +104,12 @@ class DatFormat(LineFormat):
 class CsvFormat(LineFormat):
     """Lines whose fields hold no quote or are wholly quoted, with inner quotes doubled. Each line stands alone."""
 
-    def __init__(self, fields_by_heading: dict[str, Field], separator: str = ","):
+    def __init__(self, fields: Iterable[Field], separator: str = ","):
         if len(separator) != 1 or separator in '".0123456789':
             raise ValueError(f"The separator must be one character that is no quote, dot or digit: {separator!r}")
         escaped = separator if separator.isalpha() else f"\\{separator}"
-        super().__init__(list(fields_by_heading.values()), escaped, f'(?:"(?:[^"]++|"")*+"|[^"{escaped}]*+)')
+        super().__init__(list(fields), escaped, f'(?:"(?:[^"]++|"")*+"|[^"{escaped}]*+)')
         self.separator = separator
-        self.header = separator.join(fields_by_heading)
 
     def _number(self, digits: str) -> str:
         return f'(?:{digits}|"(?:{digits})?")?'
@@ -119,6 +124,20 @@ class CsvFormat(LineFormat):
         return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, self._separator))
 
 
+class TableCsvFormat(CsvFormat):
+    """CSV that was written from a table, and so may hold any finite number that fits its column's type."""
+
+    def _number(self, digits: str) -> str:
+        return super()._number(r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]{1,3})?")
+
+    def is_record(self) -> Column:
+        def fits(values: Column) -> Column:
+            numbers = [(F.get(values, place), field) for place, field in enumerate(self.fields) if field.digits]
+            return reduce(and_, [(text == "") | text.try_cast(field.data_type).isNotNull() for text, field in numbers])
+
+        return super().is_record() & F.forall(F.array(self._values(F.col("line_text"))), fits)
+
+
 # The delivered files by kind; each is named `<kind>.dat`.
 DAT_FORMATS = {
     "movies": DatFormat(MOVIE_ID, TITLE, GENRES),
@@ -128,7 +147,7 @@ DAT_FORMATS = {
 
 # The headings of the merged movie-and-rating export, in file order.
 MERGED_FIELDS = {
-    "": ROW_NUMBER,
+    "": SKIPPED,
     "movieID": MOVIE_ID,
     "title": TITLE,
     "genres": GENRES,

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.sources.formats import DAT_FORMATS, MERGED_FIELDS, CsvFormat, LineFormat
+from reelscore.sources.formats import DAT_FORMATS, MERGED_FIELDS, LineFormat
+from reelscore.sources.headers import HeadedLines
 
 DAT_FILES = {kind: f"{kind}.dat" for kind in DAT_FORMATS}
 
@@ -22,7 +23,7 @@ def delivered(dat_lines: DataFrame, kind: str, keep: Sequence[str] = ("line_id",
 
 def exported(csv_lines: DataFrame, separator: str = ",") -> DataFrame:
     """The records of the merged export, without headers and without the saved row number."""
-    return CsvFormat(MERGED_FIELDS, separator).parse(csv_lines)
+    return HeadedLines(csv_lines, list(MERGED_FIELDS.values()), separator).records()
 
 
 def by_file(test: Callable[[LineFormat], Column], otherwise: Column) -> Column:
@@ -41,6 +42,5 @@ def bad_delivered_lines(dat_lines: DataFrame) -> DataFrame:
 
 def bad_exported_lines(csv_lines: DataFrame, separator: str = ",") -> DataFrame:
     """The lines of the export that are neither records nor headers, each with a `reason`."""
-    line_format = CsvFormat(MERGED_FIELDS, separator)
-    rejected = csv_lines.where(~line_format.is_record() & (F.col("line_text") != line_format.header))
-    return rejected.withColumn("reason", line_format.fault())
+    rejected = HeadedLines(csv_lines, list(MERGED_FIELDS.values()), separator).rejected()
+    return rejected.where(F.col("line_text") != separator.join(MERGED_FIELDS))

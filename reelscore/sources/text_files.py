@@ -1,22 +1,31 @@
 """Raw text files as tables of lines, and named sources whose file extension picks the reader."""
 
 import posixpath
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscore.operators.numbering import with_position, with_total_before
-from reelscore.sources.formats import DAT_FORMATS, MERGED_FIELDS, CsvFormat, LineFormat
+from reelscore.sources import folders, records
+from reelscore.sources.formats import DAT_FORMATS, Field, TableCsvFormat
+from reelscore.sources.headers import HeadedLines
 from reelscore.sources.scratch import materialize
 
+# The types of file that each source may have.
+EXTENSIONS = dict.fromkeys(DAT_FORMATS, (".csv", ".dat")) | {"movie_ratings": (".csv",)}
+
+# The column in which converted deliveries keep their order.
+DELIVERY_ORDER = Field("line_id", "bigint", "[0-9]+")
+
 
 def read_lines(spark: SparkSession, paths: str | list[str], name_pattern: str = "*") -> DataFrame:
-    """Read files, folder trees or patterns as (line_id, folder, file_name, line_text).
+    """Read files, folder trees or patterns as (line_id, file_path, file_name, line_no, line_text).
 
-    Lines are numbered from 1 by file path and position, so deliveries in folders that sort by time get ascending
-    ids. The numbers do not depend on how Spark splits the files, and the text is not sorted to get them.
+    `line_no` counts from 1 in each file. `line_id` counts through all files in the natural order of their paths, in
+    which day2 comes before day10. Neither depends on how Spark splits the files, and no text is sorted to get them.
     """
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(paths, pathGlobFilter=name_pattern, recursiveFileLookup=True).select(
@@ -28,18 +37,45 @@ def read_lines(spark: SparkSession, paths: str | list[str], name_pattern: str =
     )
     lines = materialize(lines, "lines")
     splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("read_order").alias("first_read"))
-    splits = splits.withColumn("folder", F.regexp_replace("file_path", "/[^/]*$", ""))
-    offsets = materialize(with_total_before(splits, split, "n_lines", "lines_before"), "line-offsets")
-    line_id = F.col("lines_before") + F.col("read_order") - F.col("first_read") + 1
-    return lines.join(offsets, split).select(line_id.alias("line_id"), "folder", "file_name", "line_text")
+    splits = splits.withColumn("path_order", _natural_order("file_path"))
+    offsets = with_total_before(splits, ["path_order", *split], "n_lines", "before_split")
+    before_file = F.min("before_split").over(Window.partitionBy("file_path"))
+    offsets = materialize(offsets.withColumn("before_file", before_file).drop("path_order"), "line-offsets")
+    line_id = F.col("before_split") + F.col("read_order") - F.col("first_read") + 1
+    line_no = (line_id - F.col("before_file")).alias("line_no")
+    return lines.join(offsets, split).select(line_id.alias("line_id"), "file_path", "file_name", line_no, "line_text")
+
+
+def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of '.csv' files as from `read_lines`, each with the first line of its file as `header`."""
+    lines = read_lines(spark, paths, "*.csv")
+    headers = lines.where("line_no = 1").select("file_path", F.col("line_text").alias("header"))
+    return lines.join(materialize(headers, "headers"), "file_path")
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all '.dat' files below a folder. Each folder is a delivery, numbered from 1 by path."""
-    lines = read_lines(spark, root, "*.dat")
-    deliveries = with_position(lines.select("folder").distinct(), ["folder"], "position")
-    delivery_id = (F.col("position") + 1).alias("delivery_id")
-    return lines.join(deliveries, "folder").select("line_id", delivery_id, "file_name", "line_text")
+    """The lines of all '.dat' files below a folder. Each folder is a delivery, numbered from 1 in natural order.
+
+    A new delivery can shift `line_id` and `delivery_id`, but not `line_key`. That is the line's number in its file,
+    added to a hash of the file's path below the root.
+    """
+    lines = read_lines(spark, root, "*.dat").withColumn("folder", F.regexp_replace("file_path", "/[^/]*$", ""))
+    ordered = lines.select(_natural_order("folder").alias("order"), "folder").distinct()
+    deliveries = with_position(ordered, ordered.columns, "position")
+    depth = len(re.findall("/+", folders.qualified(spark, root).rstrip("/"))) + 1
+    own_path = F.regexp_replace("file_path", f"^([^/]*/+){{{depth}}}", "")
+    return lines.join(deliveries, "folder").select(
+        "line_id",
+        (F.col("position") + 1).alias("delivery_id"),
+        "file_name",
+        "line_text",
+        (F.shiftrightunsigned(F.xxhash64(own_path), 2) + F.col("line_no")).alias("line_key"),
+    )
+
+
+def _natural_order(path: str) -> Column:
+    """The path with all its numbers padded to one width, so that they sort by value."""
+    return F.regexp_replace(F.regexp_replace(path, "([0-9]+)", "0" * 20 + "$1"), "0*([0-9]{20,})", "$1")
 
 
 def stream_lines(spark: SparkSession, path: str, name_pattern: str = "*", files_per_batch: int = 1000) -> DataFrame:
@@ -56,22 +92,28 @@ class Source(NamedTuple):
     lines: DataFrame | None = None
 
 
-def format_of(name: str, path: str) -> LineFormat:
-    """The format of a source: '.dat' for movies, ratings and tags, '.csv' for these or for movie_ratings."""
-    extension = posixpath.splitext(path)[1]
-    if name == "movie_ratings" and extension == ".csv":
-        return CsvFormat(MERGED_FIELDS)
-    if name in DAT_FORMATS and extension == ".csv":
-        return CsvFormat({field.name: field for field in DAT_FORMATS[name].fields})
-    if name in DAT_FORMATS and extension == ".dat":
-        return DAT_FORMATS[name]
-    raise ValueError(f"Cannot read source {name!r} from a file of type {extension!r}: {path}")
+def table_csv(lines: DataFrame, kind: str) -> HeadedLines:
+    """The lines of CSV files of 'movies', 'ratings' or 'tags'. Their own line_id is renamed to `position`.
+
+    The records' `line_id` is the one that converted deliveries carry, and null for other files.
+    """
+    fields, lines = DAT_FORMATS[kind].fields, lines.withColumnRenamed("line_id", "position")
+    return HeadedLines(lines, fields, optional=[DELIVERY_ORDER], format_type=TableCsvFormat)
 
 
 def extract(spark: SparkSession, sources: Mapping[str, Source]) -> dict[str, DataFrame]:
     """The typed records of each named source. All types are checked before anything is read."""
-    formats = {name: format_of(name, source.path) for name, source in sources.items()}
-    return {
-        name: formats[name].parse(read_lines(spark, source.path) if source.lines is None else source.lines)
-        for name, source in sources.items()
-    }
+    extensions = {name: posixpath.splitext(source.path)[1] for name, source in sources.items()}
+    for name, extension in extensions.items():
+        if extension not in EXTENSIONS.get(name, ()):
+            raise ValueError(f"Cannot read source {name!r} from a file of type {extension!r}: {sources[name].path}")
+
+    def read(name: str, path: str, lines: DataFrame | None) -> DataFrame:
+        if extensions[name] == ".dat":
+            return DAT_FORMATS[name].parse(read_lines(spark, path) if lines is None else lines)
+        lines = read_csv_lines(spark, path) if lines is None else lines
+        if name == "movie_ratings":
+            return records.exported(lines)
+        return table_csv(lines, name).records(["position"]).drop("line_id").withColumnRenamed("position", "line_id")
+
+    return {name: read(name, *source) for name, source in sources.items()}

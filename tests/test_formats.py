@@ -71,10 +71,10 @@ def test_csv_lines(spark, separator):
     samples = ['0,1,"A, ""B"" (1999)",X,7,4.5,946684800', '"0","1","A","","7","4","5"', "0,1,A \U0001f3ac,,7,4,5"]
     samples = [line.replace(",", separator) for line in samples]
     lines = damaged(samples, [separator, '"', '""', "", "9", " ", "\\", "\x85"])
-    check(spark, CsvFormat(MERGED_FIELDS, separator), lines, lambda line: split_csv(line, separator))
+    check(spark, CsvFormat(MERGED_FIELDS.values(), separator), lines, lambda line: split_csv(line, separator))
 
 
 @pytest.mark.parametrize("separator", ["", "::", '"', "4"])
 def test_ambiguous_separators_are_refused(separator):
     with pytest.raises(ValueError, match="separator"):
-        CsvFormat(MERGED_FIELDS, separator)
+        CsvFormat(MERGED_FIELDS.values(), separator)

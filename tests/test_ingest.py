@@ -45,7 +45,7 @@ def raw_dir(tmp_path_factory) -> Path:
 def test_raw_files_read_like_landed_lines_however_they_are_split(spark, odd, raw_dir, configure):
     configure({"spark.sql.files.maxPartitionBytes": "64"})
     landed = odd.dat_lines.withColumn("line_id", F.col("line_id") + 1)
-    assert rows_of(Dataset(spark, str(raw_dir)).dat_lines) == rows_of(landed)
+    assert rows_of(Dataset(spark, str(raw_dir)).dat_lines.drop("line_key")) == rows_of(landed.drop("line_key"))
 
 
 def test_the_export_is_stored_from_raw_files_and_a_rerun_adds_nothing(spark, raw_dir, tmp_path):

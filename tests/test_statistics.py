@@ -58,13 +58,12 @@ def test_correlation_is_null_for_constants_and_exact_for_huge_ids(spark):
     assert cells["genre:First", "user_id"] == (3, pytest.approx(-(0.75**0.5)))
 
 
-def test_a_fixed_vocabulary_ignores_new_tokens_and_a_huge_one_is_refused(spark, monkeypatch):
+def test_a_fixed_vocabulary_ignores_new_tokens_and_a_huge_one_is_refused(spark):
     rows = small_table(spark, [("B|New|A",), (None,)], "genres string")
     flagged = genres.Vocabulary(("A", "B", "C")).with_flags(rows)
     assert rows_of(flagged) == [(None, [0, 0, 0], 0), ("B|New|A", [1, 1, 0], 2)]
-    monkeypatch.setattr(genres, "MAX_GENRES", 2)
     with pytest.raises(ValueError, match="too many"):
-        genres.Vocabulary.of(rows)
+        genres.Vocabulary.of(rows, max_genres=2)
 
 
 def test_time_features_are_scaled_by_the_fitted_rows_only(spark):
