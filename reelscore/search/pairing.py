@@ -113,3 +113,14 @@ def in_tiles(left: Operand, right: Operand, on: Sequence[str], kernel: Kernel, s
     *sides, n_rows = cut_into_tiles(left, right, on)
     tile, partitions = [*on, *PIECES], min(1 + n_rows // MIN_ROWS_PER_TASK, partition_count(left.rows.sparkSession))
     return in_groups(*(rows.repartition(partitions, *tile) for rows in sides), tile, kernel, schema)
+
+
+def against_all(queries: Operand, rows: Operand, kernel: Kernel, schema: str) -> DataFrame:
+    """Call `kernel(block of queries, block of rows)` so that each query meets each row once.
+
+    Queries that fit one block are broadcast, and the rows stay where they are. More are paired with them in tiles.
+    """
+    if queries.rows.count() <= queries.block_rows:
+        return against_broadcast(rows.rows, queries.rows, queries.block_rows, lambda own, few: kernel(few, own), schema)
+    sides = (side._replace(rows=side.rows.withColumn("cell", F.lit(0))) for side in (queries, rows))
+    return in_tiles(*sides, ["cell"], kernel, schema)

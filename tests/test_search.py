@@ -6,9 +6,14 @@ import pytest
 
 from reelscore.arrays import from_matrix, to_matrix
 from reelscore.plans import neighbors, neighbors_sql, recommendations, recommendations_sql, scoring_sql
-from reelscore.search import cells, correction, nearest, pairing, top_movies
+from reelscore.search import correction, nearest, pairing, reach, top_movies
+from reelscore.search.lookalikes import ShortLists
+from reelscore.search.pool import NeighborPool
+from reelscore.search.settings import NeighborSettings
 from reelscore.sources.output import small_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from reelscore.sources.saves import IncompleteSave
+from tests.odd_rows import odd_tables
+from tests.support import add_rows, assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -32,10 +37,9 @@ def test_tiles_give_the_same_results_as_broadcasts(spark, odd_dir, tiny_blocks,
     assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(odd_dir, definition))
 
 
-@pytest.mark.parametrize(("bounded", "block_bytes"), [(False, 2**25), (True, 2**25), (True, 6000)])
-def test_nearest_neighbors_with_ties_outliers_and_near_copies(spark, monkeypatch, configure, bounded, block_bytes):
+@pytest.mark.parametrize("block_bytes", [2**25, 6000])
+def test_nearest_neighbors_with_ties_outliers_and_near_copies(spark, monkeypatch, configure, block_bytes):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    monkeypatch.setattr(nearest, "MAX_UNBOUNDED_PAIRS", 0 if bounded else 10**9)
     monkeypatch.setattr(pairing, "BLOCK_BYTES", block_bytes)
     random = np.random.default_rng(4)
     movies = random.normal(size=(30, 3))
@@ -45,10 +49,9 @@ def test_nearest_neighbors_with_ties_outliers_and_near_copies(spark, monkeypatch
     queries = np.vstack([pool[::25], pool[:100] + np.float32(0.3)])
     scale, ids, k = np.array([1, 2, 3, 0.5, 0]), random.permutation(5000) - 100, 4
 
-    found = nearest.NearestNeighbors(scale, k, ["query"], shared=slice(0, 3)).among_all(
+    found = nearest.NearestNeighbors(scale, k, ["query"]).among_all(
         spark.createDataFrame(pa.table({"query": np.arange(len(queries)), "features": from_matrix(queries)})),
         spark.createDataFrame(pa.table({"neighbor_id": ids, "features": from_matrix(pool)})),
-        len(pool),
     )
     expected = []
     for number, query in enumerate(queries.astype(float)):
@@ -58,6 +61,50 @@ def test_nearest_neighbors_with_ties_outliers_and_near_copies(spark, monkeypatch
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [2**25, 600])
+def test_pruning_by_reach_loses_no_neighbor_and_no_tie(spark, odd_dir, monkeypatch, block_bytes):
+    monkeypatch.setattr(pairing, "BLOCK_BYTES", block_bytes)
+    found = neighbors.knn_join(spark, odd_dir, neighbors=NeighborSettings(rows_per_cell=40, max_unpruned_pairs=0))
+    assert_same_rows(found.toArrow(), run_sql(odd_dir, neighbors_sql.REQUEST_NEIGHBORS))
+
+
+def test_pruning_leaves_a_small_share_of_the_pairs(spark, medium_dir, monkeypatch):
+    def counted(pool: NeighborPool, queries, key):
+        routed = route(pool, queries, key)
+        n_pairs = routed.join(reach.file_by_entity(pool.rows), ["view", "group"]).count()
+        shares.append(n_pairs / (queries.count() * pool.scaler.n_rows))
+        return routed
+
+    route, shares = NeighborPool.routed, []
+    monkeypatch.setattr(NeighborPool, "routed", counted)
+    pruned = neighbors.knn_join(spark, medium_dir, neighbors=NeighborSettings(max_unpruned_pairs=0)).toArrow()
+    assert_same_rows(pruned, neighbors.knn_join(spark, medium_dir).toArrow(), tolerance=1e-12)
+    assert len(shares) == 1 and shares[0] < 0.1
+
+
+def test_a_saved_corrector_answers_without_ratings_or_model_tables(spark, odd_dir, tmp_path):
+    exact = run_sql(odd_dir, neighbors_sql.CORRECTED_REQUESTS).sort_by("request_id")
+    answers = neighbors.save_load_corrector(spark, odd_dir, str(tmp_path)).toPandas().sort_values("request_id")
+    by_setting = answers.groupby(["n_neighbors", "weighting"]).correction.agg(list)
+    assert by_setting[15, "distance"] == pytest.approx(exact["correction"].to_pylist())
+    assert by_setting[15, "uniform"] == pytest.approx(exact["uniform_correction"].to_pylist())
+
+    tables, corrector = odd_tables(), str(tmp_path / "corrector")
+    later = add_rows(tmp_path / "later", movies=tables["movies"], rating_requests=tables["rating_requests"])
+    answered = neighbors.answer_with_corrector(spark, later, corrector, 30, "uniform").toArrow()
+    refitted = neighbors.knn_correct_requests(spark, odd_dir, neighbors=NeighborSettings(30, "uniform"))
+    assert_same_rows(answered, refitted.drop("uniform_correction").toArrow())
+    assert by_setting[30, "uniform"] == pytest.approx(answered.sort_by("request_id")["correction"].to_pylist())
+    saved_cells = spark.read.parquet(f"{corrector}/save-000001/cells")
+    assert rows_of(NeighborPool.load(spark, corrector).layout().table(spark)) == rows_of(saved_cells)
+
+    with pytest.raises(ValueError, match="up to 100 neighbours"):
+        neighbors.answer_with_corrector(spark, later, corrector, n_neighbors=101)
+    (tmp_path / "corrector" / "save-000001" / "manifest.json").unlink()
+    with pytest.raises(IncompleteSave):
+        neighbors.answer_with_corrector(spark, later, corrector)
+
+
 def test_one_user_gets_a_list_and_an_unknown_user_gets_none(spark, odd_dir):
     everything_ties = recommendations.recommend_for_user(spark, odd_dir, user_id=4, k=3)
     assert everything_ties.select("movie_id", "predicted_rating").collect() == [(1, 5.5), (2, 5.5), (3, 5.5)]
@@ -102,22 +149,35 @@ class Truth:
         return (distances <= np.array(self.last_distance)[:, None] + 1e-9).mean()
 
 
-def test_approximate_neighbors_are_mostly_the_true_ones(spark, medium_dir):
-    truth = Truth(medium_dir)
-    assert 0.93 < truth.recall_of(neighbors.knn_join_approx(spark, medium_dir)) < 1
-    corrected = neighbors.residual_corrections(spark, medium_dir).toPandas().sort_values("rating_id")
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_approximate_neighbors_keep_all_figures_near_the_exact_ones(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    truth = Truth(data_dir)
+    assert 0.93 < truth.recall_of(neighbors.knn_join_approx(spark, data_dir)) < 1
+    corrected = neighbors.residual_corrections(spark, data_dir).toPandas().sort_values("rating_id")
     assert np.abs(corrected.correction - truth.correction).mean() < 0.15 * np.abs(truth.correction).mean()
 
+    scored = run_sql(data_dir, scoring_sql.PREDICTIONS).sort_by("rating_id").to_pandas()[truth.is_test]
+    final = scored.predicted_rating + np.where(scored.predicted_rating.between(2, 4), 1.5, 5) * truth.correction
+    errors, misses = (final - scored.rating).abs(), ((2 * final).round() / 2 - scored.rating).abs()
+    hybrid = rows_of(neighbors.evaluate_hybrid(spark, data_dir))[1]
+    assert hybrid[2:4] == pytest.approx((errors.mean(), (errors**2).mean() ** 0.5), rel=0.01)
+    assert hybrid[4:] == pytest.approx([(misses <= allowed).mean() for allowed in (0, 0.5, 1)], abs=0.01)
+    for row in neighbors.hybrid_gain_by_rating(spark, data_dir).collect():
+        allowed = 0.03 if row.n_ratings >= 100 else 0.15
+        assert row.hybrid_mae == pytest.approx(errors[scored.rating == row.stars].mean(), rel=allowed)
+
 
-def test_queries_whose_cells_are_too_small_still_get_all_their_neighbors(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(cells, "ROWS_PER_CELL", 4)
-    monkeypatch.setattr(correction.NeighborPool, "_calibrate", lambda *arguments: 1)
-    assert Truth(odd_dir).recall_of(neighbors.knn_join_approx(spark, odd_dir)) > 0.5
+def test_queries_whose_cells_are_too_small_get_more_probes(spark, odd_dir):
+    found = neighbors.knn_join_approx(spark, odd_dir, neighbors=NeighborSettings(rows_per_cell=4, recall=0))
+    assert 0.5 < Truth(odd_dir).recall_of(found) < 0.96
 
 
-def test_probes_are_added_until_the_recall_is_met_in_divided_groups(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(cells, "ROWS_PER_CELL", 8)
-    assert correction.TARGET_RECALL <= Truth(odd_dir).recall_of(neighbors.knn_join_approx(spark, odd_dir)) < 1
+@pytest.mark.parametrize("max_pivots", [2**14, 5], ids=["divided groups", "beyond the pivot bound"])
+def test_probes_are_added_until_the_recall_is_met(spark, odd_dir, max_pivots):
+    settings = NeighborSettings(rows_per_cell=8, max_pivots=max_pivots)
+    found = neighbors.knn_join_approx(spark, odd_dir, neighbors=settings)
+    assert settings.recall <= Truth(odd_dir).recall_of(found) < 1
 
 
 def test_hybrid_measures_follow_from_the_exact_corrections(spark, odd_dir):
@@ -150,10 +210,19 @@ def test_hybrid_lists_reorder_each_users_own_ten(spark, odd_dir):
     assert len(listed) > 0 and listed.to_pylist() == pytest.approx(exact.to_pylist())
 
 
-def test_approximate_lists_hold_mostly_the_best_movies_with_true_scores(spark, medium_dir, monkeypatch):
-    # In one partition the users are enough for a search by pivots.
-    monkeypatch.setattr(top_movies, "partition_count", lambda spark: 1)
-    lists = recommendations.recommend_approx(spark, medium_dir).toPandas().sort_values(["user_id", "rank"])
+def test_approximate_lists_hold_mostly_the_best_movies_in_any_partitioning(spark, medium_dir, monkeypatch, configure):
+    def recorded(*arguments) -> ShortLists:
+        fitted.append(fit(*arguments))
+        return fitted[-1]
+
+    fit, fitted, results = ShortLists.fit, [], []
+    monkeypatch.setattr(ShortLists, "fit", recorded)
+    for n_partitions in (1, 8, 200):
+        configure({"spark.sql.shuffle.partitions": str(n_partitions)})
+        results.append(recommendations.recommend_approx(spark, medium_dir).toArrow())
+        assert_same_rows(results[-1], results[0], tolerance=1e-12)
+    assert fitted[0].length < len(run_sql(medium_dir, "SELECT movie_id FROM movie_factors")) / 4
+    lists = results[0].to_pandas().sort_values(["user_id", "rank"])
     best = run_sql(medium_dir, recommendations_sql.TOP_TEN_LISTS).to_pandas()
     assert lists.groupby("user_id").movie_id.nunique().to_dict() == dict.fromkeys(best.user_id, 10)
     assert (lists.groupby("user_id").predicted_rating.diff().dropna() <= 1e-9).all()
