@@ -11,11 +11,12 @@ from reelscore.llm.text.blocks import code_points
 
 ID_TYPE = np.dtype("<u4")
 
-# Together they hold a worker's cache to about 100 MB.
+# Together they hold a worker's cache to about 25 MB for ordinary words.
 MAX_WORDS = 2**19
 MAX_WORD_CHARS = 24
+MAX_CHUNKS = 256
 # Large blocks pay, because each distinct word of a block is looked up only once.
-BLOCK_CHARS = 2**20
+BLOCK_CHARS = 2**19
 
 
 class WordCache:
@@ -29,14 +30,13 @@ class WordCache:
         self, may_cut: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[list[str]], Iterable[bytes]]
     ):
         self._may_cut, self._encode_words = may_cut, encode_words
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: Sequence[str]) -> pa.LargeBinaryArray:
         """The ids of each text, as bytes of ID_TYPE."""
         words = self._split(texts)
         coded = words.values.dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        per_text = pa.LargeListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        per_text = pa.LargeListArray.from_arrays(words.offsets, self._look_up(coded.dictionary).take(coded.indices))
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary()))
 
     def _split(self, texts: Sequence[str]) -> pa.LargeListArray:
@@ -51,12 +51,19 @@ class WordCache:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
         return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = words[missing].tolist()
-        for place, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
-            found[place] = ids
-            if len(word) <= MAX_WORD_CHARS and len(self._known) < MAX_WORDS:
-                self._known[word] = ids
-        return found
+    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct words. The known words are looked for among these, which needs the smaller hash table."""
+        places = pc.index_in(self._known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        new_words = words.take(new)
+        new_ids = pa.array(self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        self._remember(pa.table({"word": new_words, "ids": new_ids}))
+        return ids.take(np.argsort(np.concatenate([old, new])))
+
+    def _remember(self, encoded: pa.Table) -> None:
+        kept = encoded.filter(pc.less_equal(pc.utf8_length(encoded["word"]), MAX_WORD_CHARS))
+        if kept := kept.slice(0, MAX_WORDS - len(self._known)):
+            known = pa.concat_tables([self._known, kept])
+            self._known = known.combine_chunks() if known["word"].num_chunks > MAX_CHUNKS else known
