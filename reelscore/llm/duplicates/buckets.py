@@ -47,7 +47,9 @@ class Linker:
         components = connected_components(to_leaders)
 
         unsettled = _in_unsettled_buckets(with_component(followers, components))
-        doubtful = _in_unsettled_buckets(self._within_reach(unsettled, texts))
+        # The buckets of one leader hold much the same texts, so they are tiled together rather than band by band.
+        by_leader = self._within_reach(unsettled, texts).withColumn("bucket", F.col("leader"))
+        doubtful = _in_unsettled_buckets(by_leader.dropDuplicates(["bucket", "node"]))
         further = checkpoint(self._links_in_tiles(doubtful, texts), "tile-links")
         return components if further.isEmpty() else connected_components(to_leaders.union(further))
 
@@ -100,7 +102,7 @@ def _with_leader(members: DataFrame) -> DataFrame:
 
 def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components, with the figures of their bucket."""
-    members = checkpoint(members.select("bucket", "node", "size", "component"), "members")
+    members = checkpoint(members.select("bucket", "leader", "node", "size", "component"), "members")
     parts = members.groupBy("bucket", "component").agg(
         F.sum(F.col("size") + TEXT_WEIGHT).alias("weight"), F.min("size").alias("smallest")
     )
