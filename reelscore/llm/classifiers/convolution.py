@@ -95,7 +95,7 @@ class Network:
                 forward = Convolution(network, HashedTexts.joined([texts[number] for number in batch]))
                 of_layers, rows, of_rows = forward.gradients(sample.labels[batch])
                 optimizer.step(of_layers)
-                np.subtract.at(embeddings, rows, settings.embedding_rate * of_rows)
+                np.subtract.at(embeddings, rows, settings.embedding_rate * of_rows.astype(np.float32))
         return network
 
     def logits(self, block: TextBlock) -> np.ndarray:
@@ -110,18 +110,19 @@ class Convolution:
         self._network, self._texts, self._bounds = network, texts, ragged.bounds_of(texts.sizes)
         layers, n_positions, reach = network.layers, texts.rows.shape[1], max(network.settings.widths)
         vectors = np.pad(sum(network.embeddings.take(rows, axis=0) for rows in texts.rows), [(0, reach), (0, 0)])
-        self._windows = np.hstack([vectors[offset : offset + n_positions] for offset in range(reach)])
+        # In single precision, rounding would make a score depend on the text's place in its block.
+        self._windows = np.hstack([vectors[offset : offset + n_positions] for offset in range(reach)], dtype=np.float64)
         self._responses = layers["filters"] @ self._windows.T
         strongest = np.maximum.reduceat(self._responses, self._bounds[:-1], axis=1).T
         self._pooled = np.maximum(strongest + layers["filter_bias"], 0)
-        self.logits = self._pooled.astype(np.float64) @ layers["output"] + layers["output_bias"]
+        self.logits = self._pooled @ layers["output"] + layers["output_bias"]
 
     def gradients(self, labels: np.ndarray) -> tuple[Parameters, np.ndarray, np.ndarray]:
         """The gradients of the mean log loss: for the layers, and as table rows, which may repeat, with theirs."""
         layers, settings = self._network.layers, self._network.settings
         winners = np.stack([own.argmax(axis=1) for own in np.hsplit(self._responses, self._bounds[1:-1])])
         winners += self._bounds[:-1, None]
-        at_logit = ((sigmoid(self.logits) - labels) / len(labels)).astype(self._pooled.dtype)
+        at_logit = (sigmoid(self.logits) - labels) / len(labels)
         at_response = np.outer(at_logit, layers["output"]) * (self._pooled > 0)
         of_layers = {
             "filters": np.einsum("tf,tfw->fw", at_response, self._windows[winners]) * _within_width(settings),
@@ -145,13 +146,12 @@ def _start_layers(settings: NetworkSettings, random: np.random.Generator) -> Par
     used, widths = _within_width(settings), np.repeat(settings.widths, settings.n_filters)
     filters = random.normal(0, 0.2, used.shape)
     filters[:, :: settings.n_dimensions] = widths[:, None] ** -0.5
-    layers = {
+    return {
         "filters": filters * used,
         "filter_bias": -random.uniform(0, START_EVIDENCE, len(widths)),
         "output": np.full(len(widths), 2 / len(widths)),
         "output_bias": np.array([-2.0]),
     }
-    return {name: values.astype(np.float32) for name, values in layers.items()}
 
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray, n_rows: int) -> np.ndarray:

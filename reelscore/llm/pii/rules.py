@@ -43,7 +43,7 @@ def _is_card(found: str) -> bool:
 RULES = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"), lambda found: "@" in found),
     "ip": (re.compile(r"[0-9]+((\.[0-9]+){3})?"), _is_ip),
-    "card": (re.compile(r"[0-9]([ -]?[0-9])++"), _is_card),
+    "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found)) <= 15),
 }
 

@@ -8,7 +8,7 @@ import math
 import sys
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -18,6 +18,7 @@ from reelscore.llm.text import ragged
 # How far below the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
 MAX_REMEMBERED_PAIRS = 2**18
+EDGES_AT_ONCE = 2**14
 
 
 class Lattice:
@@ -51,7 +52,8 @@ class Lattice:
         starts = np.concatenate([np.arange(len(text)), suffix_array[ragged.ranges(firsts, counts)]])
         ends = starts + np.concatenate([np.ones(len(text), np.int64), np.repeat(self._lengths, counts)])
         ends, starts = np.divmod(np.sort(ends * len(codes) + starts), len(codes))
-        return zip(starts.tolist(), ends.tolist(), strict=True)
+        portions = (slice(first, first + EDGES_AT_ONCE) for first in range(0, len(starts), EDGES_AT_ONCE))
+        return chain.from_iterable(zip(starts[some].tolist(), ends[some].tolist(), strict=True) for some in portions)
 
     def relax(self, text: str) -> list[int]:
         """For each position, where the last edge of the best path to it starts."""
