@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.runtime import broadcast_if_few, checkpoint, per_batch
+from reelscore.llm.runtime import checkpoint, per_batch
 from reelscore.llm.text import ragged
 from reelscore.llm.tokens.best_two_fit import plan_bins
 from reelscore.operators.numbering import with_position
@@ -33,7 +33,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         places = scope.keep(checkpoint(numbered.select("serial", place.alias("place")), "places"))
     placed = F.col("row").withField("sequence_id", F.col("place.sequence_id"))
     placed = placed.withField("offset", F.col("place.offset"))
-    return rows.join(broadcast_if_few(places), "serial").select(placed.alias("row")).select("row.*")
+    return rows.join(places, "serial").select(placed.alias("row")).select("row.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
