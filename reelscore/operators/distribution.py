@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelscore.operators.numbering import with_total_before
-from reelscore.operators.statistics import quantile, tally
+from reelscore.operators.statistics import quantile
 
 # A box plot's fences lie this many interquartile ranges beyond the quartiles.
 FENCE_DISTANCE = 1.5
 
 
 class RatingDistribution:
-    """The non-null ratings, tallied by value in one pass. Every figure is exact and is read from that tally."""
+    """The non-null ratings, tallied by value in one pass. Every figure is exact and is read from that tally.
 
-    def __init__(self, ratings: DataFrame):
-        self.values = with_total_before(tally(ratings.where(F.col("rating").isNotNull())), ["rating"], "n", "n_before")
+    If each row stands for several ratings, `count` names the column that says how many.
+    """
+
+    def __init__(self, ratings: DataFrame, count: str | None = None):
+        tallied = ratings.dropna(subset="rating").groupBy("rating").agg(F.sum(count or F.lit(1)).alias("n"))
+        self.values = with_total_before(tallied, ["rating"], "n", "n_before")
         rating, n = F.col("rating"), F.col("n")
         total, self.low, self.high, self.mean = self.values.agg(
             F.sum(n), F.min(rating), F.max(rating), F.sum(rating * n) / F.sum(n)

@@ -13,6 +13,7 @@ from reelscore.sources import records
 from reelscore.sources.csv_files import write_csv
 from reelscore.sources.dataset import Dataset
 from reelscore.sources.output import Output
+from reelscore.sources.scratch import materialize
 
 # The first five rows, and five from deep inside the table.
 PREVIEW_SLICES = (range(0, 5), range(876_549, 876_554))
@@ -117,8 +118,9 @@ def explore_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = {name: data.table(name) for name in INPUT_TABLES}
     output.report(column_types={name: dict(rows.dtypes) for name, rows in tables.items()})
     tags = write_csv(cleaning.complete_tags(data.tags), output.path("tags"), quote_all=True)
-    per_title = output.write("rating_stats", rating_stats(spark, data_dir))
-    distribution = _distribution(data)
+    tallied = materialize(catalog.listed(statistics.tally(data.ratings, "movie_id"), data.movies), "tally")
+    per_title = output.write("rating_stats", statistics.title_stats(tallied, data.movies))
+    distribution = RatingDistribution(tallied, count="n")
     output.write("rating_density", distribution.density())
     matrix = output.write("correlation_matrix", correlation_matrix(spark, data_dir))
 
@@ -127,8 +129,8 @@ def explore_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
         return named.select(F.col("item").cast("string"), F.col("value").cast("double"))
 
     nulls = stack_labelled({name: profiling.null_counts(rows) for name, rows in tables.items()}, "table_name")
-    counted = {"clean_tags": tags, "movie_ratings": catalog.listed(data.ratings, data.movies)}
-    sizes = stack_labelled({name: rows.groupBy().count() for name, rows in counted.items()}, "name")
+    n_merged = tallied.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("count"))
+    sizes = stack_labelled({"clean_tags": tags.groupBy().count(), "movie_ratings": n_merged}, "name")
     sections = {
         "missing": items(nulls, F.concat_ws(".", "table_name", "column_name"), "n_null"),
         "rows": items(sizes, "name", "count"),

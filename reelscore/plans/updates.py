@@ -13,7 +13,7 @@ from reelscore.sources.versions import MergedTable
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered ratings into a table of each user's current rating of each movie, started from the log."""
     data, location = Dataset(spark, data_dir), Output(spark, output_dir).path("current_ratings")
-    table = MergedTable(spark, location, upserts.CURRENT_RATINGS_SCHEMA, upserts.current_ratings)
+    table = MergedTable(spark, location, upserts.CURRENT_RATINGS_SCHEMA, upserts.PAIR, upserts.current_ratings)
     table.merge(upserts.rating_versions(data.ratings, "rating_id", is_delivered=False), number=0)
     table.merge(upserts.rating_versions(records.delivered(data.dat_lines, "ratings"), "line_id", is_delivered=True))
     return table.read().select("user_id", "movie_id", "rating", "epoch_s", upserts.rating_status().alias("status"))

@@ -4,7 +4,7 @@ Nothing is removed here. Folders older than the newest snapshot are no longer re
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,8 @@ class VersionedTable:
 class MergedTable(VersionedTable):
     """A large keyed table. A merge writes only the changes, and every so often a new snapshot takes them in.
 
-    `combine` reduces rows to one per key. It must give the same result however its input is grouped or ordered.
+    `combine` reduces rows to one per `key`, which is never null. It must give the same result however its input is
+    grouped or ordered.
     """
 
     def __init__(
@@ -72,17 +73,23 @@ class MergedTable(VersionedTable):
         spark: SparkSession,
         location: str,
         schema: str,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         merges_per_snapshot: int = 16,
     ):
         super().__init__(spark, location, schema)
+        self.key = list(key)
         self.combine = combine
         self.merges_per_snapshot = merges_per_snapshot
 
     def read(self) -> DataFrame:
-        """The table with all finished merges applied."""
+        """The table with all finished merges applied. Only the rows of changed keys are combined again."""
         live = self.live_versions()
-        return self.combine(self._scan(live)) if len(live) > 1 else self._scan(live)
+        if len(live) <= 1:
+            return self._scan(live)
+        changes, snapshot = self._scan(live[:-1]), self._scan(live[-1:])
+        touched, untouched = (snapshot.join(changes, self.key, how) for how in ("left_semi", "left_anti"))
+        return self.combine(changes.unionByName(touched)).unionByName(untouched)
 
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Merge rows as the next version, or as version `number` unless that has been merged already."""

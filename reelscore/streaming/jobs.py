@@ -67,7 +67,7 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each user's current rating of each movie as new, revised and late ratings arrive."""
     ratings = Dataset(spark, data_dir).stream("ratings")
     location, checkpoint = _locations(Output(spark, output_dir), "latest_ratings")
-    table = MergedTable(spark, location, LATEST_SCHEMA, flows.latest_ratings)
+    table = MergedTable(spark, location, LATEST_SCHEMA, ["user_id", "movie_id"], flows.latest_ratings)
     sinks.catch_up(sinks.merge_into(ratings, flows.rating_versions, table, checkpoint))
     return table.read()
 
@@ -94,7 +94,9 @@ def stream_monthly_error(
     """Keep the model's error per month current, to see when it needs retraining."""
     data, model = Dataset(spark, data_dir), open_model(spark, data_dir, model_dir)
     location, checkpoint = _locations(Output(spark, output_dir), "monthly_error")
-    table = MergedTable(spark, location, MONTHLY_ERROR_SCHEMA, flows.pooled_errors, merges_per_snapshot=1)
+    table = MergedTable(
+        spark, location, MONTHLY_ERROR_SCHEMA, ["month_start"], flows.pooled_errors, merges_per_snapshot=1
+    )
     measure = partial(flows.monthly_errors, model=model, movies=data.movies)
     sinks.catch_up(sinks.merge_into(data.stream("ratings"), measure, table, checkpoint))
     return table.read()

@@ -159,8 +159,8 @@ def test_applying_catalog_changes_again_changes_nothing(spark, odd):
 
 
 def test_a_merged_table_survives_failed_and_replayed_merges_and_compacts_itself(spark, tmp_path):
-    schema = "key int, n bigint"
-    table = MergedTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    schema, total = "key int, n bigint", F.sum("n").alias("n")
+    table = MergedTable(spark, str(tmp_path), schema, ["key"], lambda rows: rows.groupBy("key").agg(total), 2)
     batch = small_table(spark, [(1, 1), (2, 10)], schema)
     assert rows_of(table.read()) == []
     table.merge(batch, 0)
