@@ -27,6 +27,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a_@.. -+(é1", "0255", "256", "x.y", "1.2", "4111", "0000", "555 0100"]
 
 
 def plain_spans(text: str) -> list[Span]:
@@ -48,7 +49,7 @@ def detector(spark) -> Detector:
 
 
 @settings(deadline=None, max_examples=2000)
-@given(st.lists(st.sampled_from([*"a_@.. -+(é1", "0255", "256", "x.y", "1.2", "4111", "0000", "555 0100"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_the_rules_find_what_the_plain_patterns_find(parts):
     assert sorted(rule_spans("".join(parts)), key=Span.order) == plain_spans("".join(parts))
 
@@ -62,7 +63,8 @@ def test_long_runs_take_linear_time():
 def test_inference_equals_going_through_all_segmentations(seed):
     random = np.random.default_rng(seed)
     firsts = np.sort(random.integers(0, 10, 7))
-    ends, scores, transitions = firsts + random.integers(1, 4, 7), random.normal(size=(7, 2)), random.normal(size=(2, 2))
+    ends = firsts + random.integers(1, 4, 7)
+    scores, transitions = random.normal(size=(7, 2)), random.normal(size=(2, 2))
     weights, expected, touches = {}, np.zeros((7, 2)), np.zeros((2, 2))
     for labels in product([None, 0, 1], repeat=7):
         chosen = tuple((number, label) for number, label in enumerate(labels) if label is not None)
