@@ -16,7 +16,7 @@ GIVEN_NAMES = (
 ).split()
 STREET_WORDS = "Street Road Avenue Lane Drive Boulevard Way Court St Ave Rd".split()
 DOMAINS = "com org net edu de fr es io".split()
-PLAIN_WORDS = "The river is wide, and we walked to the old bridge. It was late in the day. This is a view of it.".split()
+PLAIN_WORDS = "The river is wide, and we walked to the old bridge. It was late in the day. This is a view.".split()
 
 # How each kind is written. A '#' is a digit, and a name in braces is one of the fields of `_Writer`.
 FORMS = {
