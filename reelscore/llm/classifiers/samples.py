@@ -4,7 +4,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelscore.functions.vectors import constant
@@ -46,9 +46,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
     with scratch_scope():
         distinct = checkpoint(distinct.agg(F.max("label").alias("label")), "labelled")
         sizes = Counter(dict(distinct.groupBy("label").count().collect()))
-        label_of = {
-            ticket: label for label in sizes for ticket in _draw(distinct.where(F.col("label") == label), bound)
-        }
+        drawn = {label: _draw(distinct.where(F.col("label") == label), size, bound) for label, size in sizes.items()}
+    label_of = {ticket: label for label, tickets in drawn.items() for ticket in tickets}
     texts = _fetch(docs, list(label_of))
     return Sample(list(texts.values()), np.array([label_of[key] for key in texts], int), np.array([sizes[0], sizes[1]]))
 
@@ -63,15 +62,21 @@ def _ticket() -> Column:
     return F.xxhash64(text_or_empty()).alias("ticket")
 
 
-def _draw(described: DataFrame, bound: SampleBound) -> list[int]:
+def _draw(described: DataFrame, n_rows: int, bound: SampleBound) -> list[int]:
     tickets, n_chars_left = [], bound.n_chars
-    for ticket, n_chars in described.select("ticket", "n_chars").orderBy("ticket").take(bound.n_texts):
+    for ticket, n_chars in _lowest_tickets(described.select("ticket", "n_chars"), n_rows, bound.n_texts):
         if n_chars <= n_chars_left:
             tickets.append(ticket)
             n_chars_left -= n_chars
     return tickets
 
 
+def _lowest_tickets(rows: DataFrame, n_rows: int, n: int) -> list[Row]:
+    """Distinct tickets are uniform, so a cutoff leaves a few times n rows to merge, however many tasks there are."""
+    cutoff = min(2**64 * (2 * n + 100) // max(n_rows, 1), 2**64 - 1) - 2**63
+    return rows.where(F.col("ticket") <= cutoff).orderBy("ticket").take(n)
+
+
 def _fetch(docs: DataFrame, tickets: list[int]) -> dict[int, str]:
     chosen = docs.sparkSession.tvf.explode(constant(tickets, "array<bigint>")).toDF("ticket")
     texts = docs.select(_ticket(), "text").join(F.broadcast(chosen), "ticket", "left_semi").dropDuplicates(["ticket"])
