@@ -57,7 +57,8 @@ class ToxicityModel:
         with scratch_scope():
             labels = checkpoint(one_label_per_document(labels), "labels")
             labelled = docs.select("doc_id", "text", "lang").join(broadcast_if_few(labels), "doc_id")
-            network = Network.fit(labelled_sample(docs, labels, settings.sample), settings.network)
+            labelled = checkpoint(labelled, "labelled-documents")
+            network = Network.fit(labelled_sample(labelled, labels, settings.sample), settings.network)
             uncalibrated = cls(network, LanguageModel.fit(labelled, settings.language), 0.0, {})
             return uncalibrated.calibrated(labelled, settings.caution)
 
