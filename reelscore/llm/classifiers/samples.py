@@ -52,10 +52,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
     return Sample(list(texts.values()), np.array([label_of[key] for key in texts], int), np.array([sizes[0], sizes[1]]))
 
 
-def text_sample(docs: DataFrame, bound: SampleBound) -> list[str]:
-    """Draw distinct texts in the same way, from all documents."""
-    described = docs.select(_ticket(), F.length(text_or_empty()).alias("n_chars"))
-    return list(_fetch(docs, _draw(described.distinct(), bound)).values())
+def text_sample(docs: DataFrame, n_texts: int, max_chars: int) -> list[str]:
+    """Draw up to `n_texts` documents by their doc_id alone, and return those texts that have at most `max_chars`."""
+    with scratch_scope():
+        ids = checkpoint(docs.select("doc_id").dropna().distinct(), "ids")
+        drawn = _lowest_tickets(ids.withColumn("ticket", F.xxhash64("doc_id")), ids.count(), n_texts)
+    chosen = docs.where(F.col("doc_id").isin([row.doc_id for row in drawn]) & (F.length("text") <= max_chars))
+    return to_strings(chosen.groupBy("doc_id").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")["text"])
 
 
 def _ticket() -> Column:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from reelscore.llm.classifiers.samples import SampleBound, text_sample
+from reelscore.llm.classifiers.samples import text_sample
 from reelscore.llm.pii.examples import made_up_examples
 from reelscore.llm.pii.rules import Span, rule_spans
 from reelscore.llm.pii.span_model import SpanModel
@@ -23,9 +23,13 @@ SPAN_FIELDS = {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_
 
 @dataclass(frozen=True)
 class DetectorSettings:
-    """The model learns from `n_examples` made-up lines, whose ordinary words come from a `sample` of the corpus."""
+    """The model learns from `n_examples` made-up lines.
 
-    sample: SampleBound = SampleBound(n_texts=500, n_chars=1_000_000)
+    Their ordinary words come from a sample of at most `n_texts` documents of up to `max_chars` characters each.
+    """
+
+    n_texts: int = 400
+    max_chars: int = 10_000
     n_examples: int = 4000
     n_epochs: int = 3
     learning_rate: float = 0.5
@@ -41,7 +45,8 @@ class Detector:
     @classmethod
     def fit(cls, docs: DataFrame, settings: DetectorSettings = DetectorSettings()) -> "Detector":
         """Fit a model to a corpus that has no annotations. The corpus may be empty."""
-        examples = made_up_examples(text_sample(docs, settings.sample), settings.n_examples, settings.seed)
+        texts = text_sample(docs, settings.n_texts, settings.max_chars)
+        examples = made_up_examples(texts, settings.n_examples, settings.seed)
         return cls(SpanModel.fit(list(examples), settings.n_epochs, settings.learning_rate))
 
     def spans(self, text: Column | str) -> Column:
