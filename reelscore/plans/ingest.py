@@ -11,7 +11,7 @@ from reelscore.sources.csv_files import write_csv
 from reelscore.sources.dataset import Dataset
 from reelscore.sources.formats import MERGED_FIELDS
 from reelscore.sources.output import Output
-from reelscore.sources.scratch import materialize, scratch_scope
+from reelscore.sources.scratch import materialize
 from reelscore.sources.text_files import Source
 
 # The table of a data folder that each kind of file is loaded into.
@@ -112,12 +112,11 @@ def _write_merged_csv(ratings: DataFrame, movies: DataFrame, key: str, location:
 
 
 def _write_store(exported: DataFrame, output: Output) -> DataFrame:
-    with scratch_scope():
-        rows = materialize(to_store_layout(exported), "export")
-        vocabulary = Vocabulary.of(rows.select("genres").distinct())
-        output.report(**statistics.size_summary(rows).first().asDict())
-        output.write("genres", vocabulary.table(output.spark))
-        stored = store.write_table(vocabulary.with_columns(rows), output.path(STORE_TABLE), store.BY_YEAR)
+    vocabulary = Vocabulary.of(exported.select("genres").distinct())
+    output.write("genres", vocabulary.table(output.spark))
+    rows = vocabulary.with_columns(to_store_layout(exported))
+    stored = store.write_table(rows, output.path(STORE_TABLE), store.BY_YEAR)
+    output.report(**statistics.size_summary(stored).first().asDict())
     return vocabulary.columns_to_flags(stored)
 
 

@@ -79,7 +79,9 @@ class LineFormat(ABC):
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
         """One typed row per record, led by the `keep` columns of its line."""
-        records = lines.where(self.is_record()).select(*keep, self._values(F.col("line_text")).alias("values"))
+        # Filters cannot pass an explode. Otherwise each condition on a field would split the line once more.
+        values = F.explode(F.array(self._values(F.col("line_text"))))
+        records = lines.where(self.is_record()).select(*keep, values.alias("values"))
         typed = [
             F.nullif(F.get("values", position), F.lit("")).cast(field.data_type).alias(field.name)
             for position, field in enumerate(self.fields)
