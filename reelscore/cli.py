@@ -87,7 +87,7 @@ def _with_field(settings: object, fields: Sequence[str], value: object) -> objec
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelscore", description="Jobs on movie ratings.")
+    parser = argparse.ArgumentParser(prog="reelscore", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job)
