@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 # Added to a vector's variance before dividing by its root.
 NORM_EPSILON = 1e-5
 
-# Up to this length a sum written out term by term compiles to faster code than a loop over the array.
-MAX_UNROLLED_LENGTH = 32
+# A longer sum is made of partial sums, which keeps its expression shallow.
+TERMS_PER_SUM = 32
 
 
 def constant(values: Iterable, data_type: str = "array<double>") -> Column:
@@ -34,9 +33,10 @@ def normalize(raw: str, gain: Sequence[float], shift: Sequence[float]) -> Column
 
 
 def sum_of_products(columns: Sequence[str], length: int) -> Column:
-    """Multiply the named vectors position by position and add up the products."""
-    if length <= MAX_UNROLLED_LENGTH:
-        terms = (" * ".join(f"get(`{name}`, {position})" for name in columns) for position in range(length))
-        return F.expr(" + ".join(terms))
-    products = reduce(lambda left, right: F.zip_with(left, right, lambda x, y: x * y), columns)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    """Multiply the named vectors position by position and add up the products.
+
+    The sum is written out term by term: Spark compiles that, whereas it interprets a loop over an array.
+    """
+    terms = [" * ".join(f"get(`{name}`, {position})" for name in columns) for position in range(length)]
+    sums = (" + ".join(terms[first : first + TERMS_PER_SUM]) for first in range(0, length, TERMS_PER_SUM))
+    return F.expr(" + ".join(f"({partial_sum})" for partial_sum in sums))

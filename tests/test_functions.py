@@ -69,7 +69,7 @@ def test_a_vector_without_positive_elements_normalises_to_the_shift(evaluate):
     assert spread == pytest.approx([-1.5, 2.5], abs=1e-4)
 
 
-@pytest.mark.parametrize("length", [3, vectors.MAX_UNROLLED_LENGTH + 1])
+@pytest.mark.parametrize("length", [3, vectors.TERMS_PER_SUM + 1, 512])
 def test_sum_of_products_for_short_and_long_vectors(evaluate, length):
     total = evaluate([list(range(length))], "array<double>", vectors.sum_of_products(["x", "x", "x"], length))
     assert total == [sum(value**3 for value in range(length))]
