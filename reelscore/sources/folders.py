@@ -54,6 +54,16 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """Read a small file."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_note(spark: SparkSession, location: str, content: dict) -> None:
     """Write a few figures as a JSON file."""
     write_bytes(spark, location, json.dumps(content, indent=2).encode())
@@ -61,13 +71,9 @@ def write_note(spark: SparkSession, location: str, content: dict) -> None:
 
 def read_note(spark: SparkSession, location: str) -> dict | None:
     """Read a file made by `write_note`; None if it is missing or its write was cut short."""
-    file_system, path = resolve(spark, location)
-    if not file_system.exists(path):
+    if not exists(spark, location):
         return None
-    stream = file_system.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, location))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()

@@ -37,12 +37,19 @@ def finish(spark: SparkSession, folder: str, tables: list[str], **facts: object)
 
 def newest(spark: SparkSession, location: str) -> Save:
     """The last finished save at a location, which may also be the folder of one particular save."""
+    if (found := find_newest(spark, location)) is None:
+        raise IncompleteSave(f"There is no finished save at {location}.")
+    return found
+
+
+def find_newest(spark: SparkSession, location: str) -> Save | None:
+    """Like `newest`, but None if no save has been finished yet."""
     for folder in [*(_folder(location, number) for number in reversed(_numbers(spark, location))), location]:
         if manifest := folders.read_note(spark, f"{folder}/{MANIFEST}"):
             if not all(folders.is_finished(spark, f"{folder}/{name}") for name in manifest["tables"]):
                 raise IncompleteSave(f"The save at {folder} has lost a table.")
             return Save(folder, manifest)
-    raise IncompleteSave(f"There is no finished save at {location}.")
+    return None
 
 
 def _folder(location: str, number: int) -> str:
