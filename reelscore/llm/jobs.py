@@ -1,4 +1,10 @@
-"""Each operator applied to the whole tables of a data folder, with the settings used in production."""
+"""Each operator applied to the whole tables of a data folder, with the settings used in production.
+
+The jobs that fit a model take a `model_dir`. A model that is saved there is used as it is, with its own settings.
+If there is none, the fitted one is saved there.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +20,7 @@ from reelscore.llm.duplicates.bag_minhash import BagMinHash
 from reelscore.llm.duplicates.minhash import MinHash
 from reelscore.llm.pii.detector import Detector, DetectorSettings
 from reelscore.llm.pii.rules import RULE_KINDS
+from reelscore.llm.storage import load_or_fit
 from reelscore.llm.tokens import packing
 from reelscore.llm.tokens.pieces import cut_pieces
 from reelscore.llm.tokens.sentence_pieces import SentencePieces
@@ -80,7 +87,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def find_personal_data(
-    spark: SparkSession, data_dir: str, settings: DetectorSettings = DetectorSettings()
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DetectorSettings(), model_dir: str | None = None
 ) -> DataFrame:
     """List the personal data in every document as kind:start:end, with counts and a digest of what the rules found."""
 
@@ -92,32 +99,45 @@ def find_personal_data(
     def count(kind: str) -> Column:
         return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    found = docs.select("doc_id", Detector.fit(docs, settings).spans("text").alias("spans"))
+    detector = load_or_fit(spark, Detector, model_dir, partial(Detector.fit, docs, settings))
+    found = docs.select("doc_id", detector.spans("text").alias("spans"))
     digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, RULE_KINDS), digest, listed(F.col("spans")).alias("spans"))
 
 
 def identify_languages(
-    spark: SparkSession, data_dir: str, settings: LanguageSettings = LanguageSettings()
+    spark: SparkSession, data_dir: str, settings: LanguageSettings = LanguageSettings(), model_dir: str | None = None
 ) -> DataFrame:
     """Predict every document's main language and mixture. A quarter of the documents is held out from learning."""
     docs, held_out = Corpus(spark, data_dir).documents, in_fold(2, 4)
-    found = LanguageModel.fit(docs.where(~held_out), settings).identify("text")
-    judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    model = load_or_fit(spark, LanguageModel, model_dir, partial(LanguageModel.fit, docs.where(~held_out), settings))
+    judged = docs.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("found"))
     return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.mixture")
 
 
-def score_quality(spark: SparkSession, data_dir: str, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def score_quality(
+    spark: SparkSession, data_dir: str, settings: QualitySettings = QualitySettings(), model_dir: str | None = None
+) -> DataFrame:
     """Score every document's quality. The labels of a quarter of the documents are held out from learning."""
     corpus, held_out = Corpus(spark, data_dir), in_fold(2, 4)
-    model = QualityModel.fit(corpus.documents, corpus.labels("quality").where(~held_out), settings)
+
+    def fit() -> QualityModel:
+        return QualityModel.fit(corpus.documents, corpus.labels("quality").where(~held_out), settings)
+
+    model = load_or_fit(spark, QualityModel, model_dir, fit)
     return _predictions(corpus.documents, held_out, model.score("text"), quality.MIN_SCORE)
 
 
-def score_toxicity(spark: SparkSession, data_dir: str, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
+def score_toxicity(
+    spark: SparkSession, data_dir: str, settings: ToxicitySettings = ToxicitySettings(), model_dir: str | None = None
+) -> DataFrame:
     """Score every document's toxicity. The labels of a fifth of the documents are held out from learning."""
     corpus, held_out = Corpus(spark, data_dir), in_fold(0, 5)
-    model = ToxicityModel.fit(corpus.documents, corpus.labels("toxic").where(~held_out), settings)
+
+    def fit() -> ToxicityModel:
+        return ToxicityModel.fit(corpus.documents, corpus.labels("toxic").where(~held_out), settings)
+
+    model = load_or_fit(spark, ToxicityModel, model_dir, fit)
     return _predictions(corpus.documents, held_out, model.score("text"), toxicity.MIN_SCORE)
 
 
