@@ -3,11 +3,16 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns they were given. An empty table passes through all of them, and rows without a doc_id are
 judged like any other but are never taken for duplicates.
+
+From the command line: `python -m corpus_pipeline prepare_corpus DATA_DIR output_dir=FOLDER`.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.cli import main
 from reelscore.llm import jobs
 from reelscore.llm.classifiers import quality
 from reelscore.llm.classifiers.language import LanguageModel
@@ -18,6 +23,8 @@ from reelscore.llm.pii.detector import Detector
 from reelscore.llm.runtime import checkpoint
 from reelscore.llm.tokens.packing import pack
 from reelscore.llm.tokens.pieces import cut_pieces
+from reelscore.sources import folders, saves
+from reelscore.sources.output import small_table
 from reelscore.sources.scratch import discard, scratch_scope
 
 # Low enough to keep a text in two or three languages, as long as one of them clearly leads.
@@ -88,6 +95,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare_corpus(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Apply the stages and keep every result, so that a stopped run carries on after its last finished stage.
+
+    Returns one row per stage: how many rows it gave, the location of their Parquet table, and whether that was reused.
+    A result is reused if it was made from the same input location, so changed documents need a new `output_dir`.
+    """
+    docs, source, report = Corpus(spark, data_dir).documents, folders.qualified(spark, data_dir), []
+    for name, stage in STAGES:
+        location = folders.qualified(spark, f"{output_dir}/{name}")
+        save = saves.find_newest(spark, location)
+        reused = save is not None and save.manifest["source"] == source
+        folder = save.folder if reused else saves.begin(spark, location)
+        if not reused:
+            with scratch_scope():
+                stage(spark, docs, data_dir).write.parquet(f"{folder}/rows")
+            saves.finish(spark, folder, ["rows"], source=source)
+        source = f"{folder}/rows"
+        docs = spark.read.parquet(source)
+        report.append((name, docs.count(), source, reused))
+    return small_table(spark, report, "stage string, n_rows bigint, location string, reused boolean")
+
+
 def _with_finding(docs: DataFrame, finding: Column) -> DataFrame:
     """The row goes into a struct, where none of its columns can clash with the finding."""
     return docs.select(F.struct("*").alias("row"), finding.alias("finding"))
@@ -98,3 +127,7 @@ def _with_changes(found: DataFrame, **columns: Column) -> DataFrame:
     for name, value in columns.items():
         row = row.withField(name, value)
     return found.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main(modules=[sys.modules[__name__]])
