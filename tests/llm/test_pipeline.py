@@ -35,6 +35,28 @@ def test_each_stage_removes_or_masks_its_cases_and_keeps_clean_documents(spark,
     }
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path_factory, monkeypatch):
+    def drop_first(spark, docs, data_dir):
+        return docs.where("doc_id > 0")
+
+    def stop(spark, docs, data_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    def prepare(data_dir: str, last_stage) -> list[tuple]:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("filter", drop_first), ("last", last_stage)])
+        report = corpus_pipeline.prepare_corpus(spark, data_dir, output_dir).collect()
+        assert [spark.read.parquet(row.location).count() for row in report] == [row.n_rows for row in report]
+        return [(row.n_rows, row.reused) for row in report]
+
+    three, five = (write_corpus(tmp_path_factory.mktemp("corpus"), documents=enumerate("x" * n)) for n in (3, 5))
+    output_dir = str(tmp_path_factory.mktemp("output"))
+    with pytest.raises(Exception, match="stopped"):
+        prepare(three, stop)
+    assert prepare(three, drop_first) == [(2, True), (2, False)]
+    assert prepare(three, stop) == [(2, True), (2, True)]
+    assert prepare(five, drop_first) == [(4, False), (4, False)]
+
+
 @pytest.mark.parametrize("name", ["language_id", "quality", "pii"])
 def test_a_stage_passes_odd_rows_on_with_all_their_columns(spark, small_dir, name):
     clean = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang").take(20)
