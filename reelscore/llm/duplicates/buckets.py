@@ -31,7 +31,7 @@ TEXT_WEIGHT = 512
 
 @dataclass(frozen=True)
 class Linker:
-    """Links texts that share a bucket and reach the threshold. `block_weight` sizes the tiles, not the result."""
+    """Links texts that share a bucket and reach the threshold. `block_weight` sizes the tasks, not the result."""
 
     sketch: Sketch
     threshold: float
@@ -54,11 +54,9 @@ class Linker:
         return components if further.isEmpty() else connected_components(to_leaders.union(further))
 
     def _links_to_leaders(self, followers: DataFrame, texts: DataFrame) -> DataFrame:
-        pairs = followers.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        pairs = checkpoint(pairs.distinct(), "pairs").join(texts.toDF("a", "first"), "a")
-        pairs = pairs.join(texts.toDF("b", "second"), "b")
-        measured = pairs.withColumn("similarity", overlap.similarity(F.col("first"), F.col("second"), self.sketch))
-        return measured.where(F.col("similarity") >= self.threshold).select("a", "b")
+        pairs = with_both_texts(followers, texts, self.block_weight)
+        measured = pairs.withColumn("similarity", overlap.similarity(F.col("text"), F.col("leader_text"), self.sketch))
+        return measured.where(F.col("similarity") >= self.threshold).select("node", "leader").toDF("a", "b")
 
     def _within_reach(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The members that would reach the threshold if all their shared shingles were in the smallest partner."""
@@ -85,6 +83,22 @@ class Linker:
         )
 
 
+def with_both_texts(followers: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
+    """Each distinct pair of a `node` and a `leader`, with the node's `text` and the `leader_text`.
+
+    A node has at most one leader in each band, but a leader may have any number of followers. They are dealt to blocks
+    of about `block_weight`, and each block gets its own copy of the leader's text, so no task verifies a whole group.
+    """
+    pairs = checkpoint(followers.select("node", "leader", "size").distinct(), "pairs")
+    n_blocks = F.ceil(F.sum(F.col("size") + TEXT_WEIGHT) / block_weight).alias("n_blocks")
+    crowded = checkpoint(pairs.groupBy("leader").agg(n_blocks).where(F.col("n_blocks") > 1), "crowded-leaders")
+    crowded, n_blocks = broadcast_if_few(crowded), F.coalesce("n_blocks", F.lit(1))
+    dealt = pairs.join(crowded, "leader", "left").select("node", "leader", bucket_of(n_blocks, "node").alias("block"))
+    copies = texts.toDF("leader", "leader_text").join(crowded, "leader", "left")
+    copies = copies.select("leader", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), "leader_text")
+    return dealt.join(texts, "node").join(copies, ["leader", "block"])
+
+
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries that are not alone in their bucket, with the `company` that their node has in all its buckets."""
     shared = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
