@@ -10,13 +10,17 @@ the sum of its m entries.
 
 Partial scores can be negative, so a sum of some of them is no lower bound. Phase 1 therefore completes the scores of
 the vectors it names. A task holds all m lists of one block of vectors for one block of queries, so looking up an entry
-needs no shuffle, and at most k rows for each query leave it.
+needs no shuffle.
+
+Blocks are small, because their lists have an entry for every pair. Rows travel in much larger parcels, because each
+parcel is sent to every parcel of the other side. At most k rows for each query leave a pair of parcels.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +36,20 @@ from reelscore.session import partition_count
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 MAX_BROADCAST_COMPONENTS = 2**22
 LOOKUPS_AT_ONCE = 2**14
+# What a row takes besides its vector, counted in components.
+ROW_OVERHEAD = 4
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """`n_lists` and the block sizes, in rows, change the cost of a search but not its result."""
+    """`n_lists`, the rows of a block and the components of a parcel change a search's cost but not its result."""
 
     k: int = 20
     skip_own_id: bool = True
     n_lists: int = 2
     query_block: int = 512
     vector_block: int = 4096
+    parcel_components: int = 2**21
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -60,13 +67,13 @@ def top_k(queries: DataFrame, vectors: DataFrame, settings: SearchSettings = Sea
     """
     prepare(queries.sparkSession)
     queries, vectors = _one_vector_per_id(queries), _one_vector_per_id(vectors)
-    tiling = _Tiling(queries, vectors, settings)
-    named = _ranked(tiling.run(_name_local_best, queries), settings.k)
+    parcels = _Parcels(queries, vectors, settings)
+    named = _ranked(parcels.run(_name_local_best, queries), settings.k)
     cutoffs = named.where(F.col("rank") == settings.k).select(
         F.col("query_id").alias("id"), F.col("score").alias("cutoff"), F.col("vec_id").alias("cutoff_id")
     )
     with_cutoffs = checkpoint(queries.join(cutoffs, "id", "left"), "cutoffs")
-    return _ranked(tiling.run(_collect_and_resolve, with_cutoffs), settings.k)
+    return _ranked(parcels.run(_collect_and_resolve, with_cutoffs), settings.k)
 
 
 def _one_vector_per_id(rows: DataFrame) -> DataFrame:
@@ -80,6 +87,20 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class _Scores(NamedTuple):
+    """Pairs of a query and a vector, with their exact scores."""
+
+    query_id: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    def best(self, k: int) -> "_Scores":
+        """The k best pairs of each query."""
+        order = np.lexsort((self.vec_id, ~self.score, self.query_id))
+        kept = order[places_in_runs(self.query_id[order]) < k]
+        return _Scores(*(column[kept] for column in self))
+
+
 class _Tile:
     """The score lists of one block of vectors for one block of queries. Pairs are (query, vector) positions."""
 
@@ -113,13 +134,9 @@ class _Tile:
                 scores[some] += np.einsum("ij,ij->i", left[rows[some]], right[columns[some]])
         return np.clip(scores, LOWEST, HIGHEST).astype(np.int64)
 
-    def best(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    def best(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> _Scores:
         """The k best of the scored pairs of each query."""
-        order = np.lexsort((self.vec_ids[columns], ~scores, rows))
-        kept = order[places_in_runs(rows[order]) < self.settings.k]
-        return pa.record_batch(
-            {"query_id": self.query_ids[rows[kept]], "vec_id": self.vec_ids[columns[kept]], "score": scores[kept]}
-        )
+        return _Scores(self.query_ids[rows], self.vec_ids[columns], scores).best(self.settings.k)
 
 
 def _padded(vectors: pa.ListArray) -> np.ndarray:
@@ -129,7 +146,7 @@ def _padded(vectors: pa.ListArray) -> np.ndarray:
     return matrix
 
 
-def _name_local_best(tile: _Tile) -> pa.RecordBatch:
+def _name_local_best(tile: _Tile) -> _Scores:
     """Phase 1. A list names one vector more than k, since the query's own row may be among them."""
     named = np.zeros((len(tile.query_ids), len(tile.vec_ids)), bool)
     n_named = min(tile.settings.k + 1, len(tile.vec_ids))
@@ -139,7 +156,7 @@ def _name_local_best(tile: _Tile) -> pa.RecordBatch:
     return tile.best(rows, columns, tile.look_up(rows, columns))
 
 
-def _collect_and_resolve(tile: _Tile) -> pa.RecordBatch:
+def _collect_and_resolve(tile: _Tile) -> _Scores:
     """Phases 2 and 3. A query with fewer than k candidates has no cutoff, and its lists report everything."""
     cutoffs = tile.queries.field("cutoff").fill_null(LOWEST).to_numpy()
     cutoff_ids = tile.queries.field("cutoff_id").fill_null(HIGHEST).to_numpy()
@@ -161,40 +178,56 @@ def _collect_and_resolve(tile: _Tile) -> pa.RecordBatch:
 
 
 def _on_tiles(
-    phase: Callable[[_Tile], pa.RecordBatch], settings: SearchSettings, batches: Iterator[pa.RecordBatch]
+    phase: Callable[[_Tile], _Scores], settings: SearchSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for queries, vectors in zip(batch["queries"], batch["vectors"], strict=True):
-            yield phase(_Tile(queries.values, vectors.values, settings))
+            vector_blocks = _blocks(vectors.values, settings.vector_block)
+            for query_block in _blocks(queries.values, settings.query_block):
+                found = [phase(_Tile(query_block, vector_block, settings)) for vector_block in vector_blocks]
+                merged = _Scores(*map(np.concatenate, zip(*found, strict=True)))
+                yield pa.record_batch(list(merged.best(settings.k)), _Scores._fields)
 
 
-class _Tiling:
-    """Brings every block of queries to every block of vectors: by broadcast if they are few, else by a shuffle."""
+def _blocks(rows: pa.StructArray, size: int) -> list[pa.StructArray]:
+    return [rows.slice(first, size) for first in range(0, len(rows), size)]
+
+
+class _Parcels:
+    """Brings every parcel of queries to every parcel of vectors: by broadcast if they are few, else by a shuffle."""
 
     def __init__(self, queries: DataFrame, vectors: DataFrame, settings: SearchSettings):
-        n_queries, n_components = queries.agg(F.count("*"), F.sum(F.size("vector") + 4)).first()
-        self._few_queries = (n_components or 0) <= MAX_BROADCAST_COMPONENTS
-        self._n_query_blocks = max(1, math.ceil(n_queries / settings.query_block))
-        self._n_vector_blocks = max(1, math.ceil(vectors.count() / settings.vector_block))
+        (_, query_components), (n_vectors, vector_components) = _extent(queries), _extent(vectors)
+        self._few_queries = query_components <= MAX_BROADCAST_COMPONENTS
         self._n_partitions = partition_count(vectors.sparkSession)
+        n_tasks = min(self._n_partitions, math.ceil(n_vectors / settings.vector_block))
+        self._n_query_parcels = max(1, math.ceil(query_components / settings.parcel_components))
+        self._n_vector_parcels = max(1, math.ceil(vector_components / settings.parcel_components), n_tasks)
         self._vectors, self._settings = vectors, settings
 
-    def run(self, phase: Callable[[_Tile], pa.RecordBatch], queries: DataFrame) -> DataFrame:
-        """The rows that a phase gives for all tiles."""
-        query_blocks = self._blocks(queries, self._n_query_blocks).toDF("query_block", "queries")
-        vector_blocks = self._blocks(self._vectors, self._n_vector_blocks).toDF("vector_block", "vectors")
-        vector_blocks = vector_blocks.withColumn("query_block", _each_below(self._n_query_blocks))
+    def run(self, phase: Callable[[_Tile], _Scores], queries: DataFrame) -> DataFrame:
+        """The rows that a phase gives for all pairs of parcels."""
+        of_queries = self._packed(queries, self._n_query_parcels).toDF("query_parcel", "queries")
+        of_vectors = self._packed(self._vectors, self._n_vector_parcels).toDF("vector_parcel", "vectors")
+        of_vectors = of_vectors.withColumn("query_parcel", _each_below(self._n_query_parcels))
         if self._few_queries:
-            tiles = vector_blocks.join(F.broadcast(query_blocks), "query_block")
+            pairs = of_vectors.join(F.broadcast(of_queries), "query_parcel")
         else:
-            query_blocks = query_blocks.withColumn("vector_block", _each_below(self._n_vector_blocks))
-            tiles = vector_blocks.join(query_blocks.hint("merge"), ["query_block", "vector_block"])
+            of_queries = of_queries.withColumn("vector_parcel", _each_below(self._n_vector_parcels))
+            pairs = of_vectors.join(of_queries.hint("merge"), ["query_parcel", "vector_parcel"])
         on_tiles = partial(_on_tiles, phase, self._settings)
-        return tiles.select("queries", "vectors").mapInArrow(on_tiles, "query_id long, vec_id long, score long")
+        return pairs.select("queries", "vectors").mapInArrow(on_tiles, "query_id long, vec_id long, score long")
+
+    def _packed(self, rows: DataFrame, n_parcels: int) -> DataFrame:
+        """Parcels go to the partitions in turn; hashing so few numbers would leave some tasks idle."""
+        dealt = rows.select(bucket_of(n_parcels, "id").alias("parcel"), F.struct("*").alias("row"))
+        return dealt.repartitionById(self._n_partitions, "parcel").groupBy("parcel").agg(F.collect_list("row"))
+
 
-    def _blocks(self, rows: DataFrame, n_blocks: int) -> DataFrame:
-        dealt = rows.select(bucket_of(n_blocks, "id").alias("block"), F.struct("*").alias("row"))
-        return dealt.repartition(self._n_partitions, "block").groupBy("block").agg(F.collect_list("row"))
+def _extent(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their size in components."""
+    n_rows, n_components = rows.agg(F.count("*"), F.sum(F.size("vector") + ROW_OVERHEAD)).first()
+    return n_rows, n_components or 0
 
 
 def _each_below(n: int) -> Column:

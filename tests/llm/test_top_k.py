@@ -37,7 +37,8 @@ def test_ties_negative_scores_and_a_hot_vector(spark, monkeypatch, n_lists, broa
     matrix = random.integers(-3, 4, (300, 7))
     matrix[:100], matrix[100:110], matrix[110] = matrix[0], 0, -9
     vectors = list(zip((random.permutation(300) - 50).tolist(), matrix.tolist()))
-    settings = SearchSettings(k=5, skip_own_id=n_lists != 3, n_lists=n_lists, query_block=11, vector_block=40)
+    sizes = {"query_block": 7, "vector_block": 9, "parcel_components": 250}
+    settings = SearchSettings(k=5, skip_own_id=n_lists != 3, n_lists=n_lists, **sizes)
     found = top_k.top_k(vector_table(spark, vectors[::10]), vector_table(spark, vectors), settings)
     assert rows_of(found) == brute_force(vectors[::10], vectors, settings)
 
