@@ -75,3 +75,10 @@ def test_a_reach_is_never_too_short_and_hardly_too_long():
     found = distances.reaches(held[:30], held, scale, K)
     assert (true <= found).all() and (found < 1.01 * true).all()
     assert np.isinf(distances.reaches(held, held[: K - 1], scale, K)).all()
+
+
+def test_probes_go_into_a_movies_own_group_when_the_neighbors_share_the_movie(pool):
+    in_user_view, in_movie_view = [(60, 1)] * 20, [(1, place) for place in range(1, 21)]
+    places = np.stack([in_user_view, in_movie_view], axis=1)
+    probes = pool.layout().cheapest_probes(places, recall=1)
+    assert probes == (20, (1, 1)) and probes.recall(places) == 1
