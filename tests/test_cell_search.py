@@ -82,3 +82,9 @@ def test_probes_go_into_a_movies_own_group_when_the_neighbors_share_the_movie(po
     places = np.stack([in_user_view, in_movie_view], axis=1)
     probes = pool.layout().cheapest_probes(places, recall=1)
     assert probes == (20, (1, 1)) and probes.recall(places) == 1
+
+
+def test_an_exact_search_gets_back_only_candidates_within_reach(pool, queries, truth, merged):
+    pruning = replace(pool, settings=replace(pool.settings, max_unpruned_pairs=0))
+    assert_same_rows(pruning.exact(queries, KEY).toArrow(), truth, tolerance=0)
+    assert merged[-1] < 4 * K
