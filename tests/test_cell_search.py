@@ -88,3 +88,7 @@ def test_an_exact_search_gets_back_only_candidates_within_reach(pool, queries, t
     pruning = replace(pool, settings=replace(pool.settings, max_unpruned_pairs=0))
     assert_same_rows(pruning.exact(queries, KEY).toArrow(), truth, tolerance=0)
     assert merged[-1] < 4 * K
+
+
+def test_an_exact_search_prefers_a_few_movies_to_many_users(pool, queries):
+    assert pool.routed(queries, KEY).count() < 12 * N_QUERIES
