@@ -41,3 +41,15 @@ def test_the_plain_model_does_not_depend_on_how_heavy_raters_are_split(odd, monk
     monkeypatch.setattr(plain_baseline, "ROWS_PER_BLOCK", 20)
     assert len(unsplit) == rows.count()
     assert_same_rows(predictions(), unsplit, tolerance=1e-9)
+
+
+def test_the_plain_model_stores_user_vectors_only_after_the_last_iteration(spark, monkeypatch):
+    def counted(rows, label):
+        table = scratch.materialize(rows, label)
+        sizes.append(table.count() if "vector" in table.columns else 0)
+        return table
+
+    sizes, columns = [], ["id AS rating_id", "id % 500 AS user_id", "id % 7 AS movie_id", "1D + id % 3 AS rating"]
+    monkeypatch.setattr(plain_baseline, "materialize", counted)
+    plain_baseline.train_plain_model(spark.range(2000).selectExpr(*columns), n_factors=4, iterations=3)
+    assert [size for size in sizes if size > 7] == [500]
