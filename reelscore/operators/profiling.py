@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.operators import catalog
+from reelscore.operators.grouping import SLICE, in_slices
 from reelscore.operators.stacking import stack
 
 # Logical width in bytes of the fixed-size types that do not take 8.
@@ -29,13 +30,23 @@ def profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per column: data_type, n_rows, n_null, exact n_distinct and logical n_bytes.
 
     One scan counts the occurrences of every value of every column, and all figures follow from those counts.
+    Values are counted within slices of the rows first, so a frequent one is not sent to one task row by row.
     If each row stands for several, the column `weight` says how many.
     """
     types = {name: data_type for name, data_type in rows.dtypes if name != weight}
-    owner = F.coalesce(*(F.when(F.grouping(name) == 0, position) for position, name in enumerate(types)))
-    values = rows.groupingSets([[name] for name in types], *types).agg(
-        owner.alias("_column"), (F.sum(weight) if weight else F.count("*")).alias("_n")
-    )
+    n_cells, group = rows.count() * len(types), ["_column", *types]
+
+    def cell(position: int, own: str) -> Column:
+        fields = (F.col(name) if name == own else F.lit(None).cast(types[name]).alias(name) for name in types)
+        return F.struct(F.lit(position).alias("_column"), *fields)
+
+    def counted(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(SLICE, *group).agg(F.sum("_n").alias("_n"))
+
+    each_cell = F.inline(F.array(*(cell(*column) for column in enumerate(types))))
+    occurrences = (F.col(weight) if weight else F.lit(1)).alias("_n")
+    per_slice = counted(in_slices(rows, n_cells, *types).select(SLICE, occurrences, each_cell))
+    values = counted(in_slices(per_slice, n_cells, *group))
 
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0))
