@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from reelscore.model import plain_baseline, refit
+from reelscore.model import bias_baseline, plain_baseline, refit
 from reelscore.operators import examples, medians
 from reelscore.plans import training
 from reelscore.sources import folders, scratch
@@ -53,3 +53,14 @@ def test_the_plain_model_stores_user_vectors_only_after_the_last_iteration(spark
     monkeypatch.setattr(plain_baseline, "materialize", counted)
     plain_baseline.train_plain_model(spark.range(2000).selectExpr(*columns), n_factors=4, iterations=3)
     assert [size for size in sizes if size > 7] == [500]
+
+
+def test_the_bias_baseline_stores_user_biases_only_after_the_last_pass(spark, monkeypatch):
+    def recorded(rows, label):
+        stored.append(rows.columns)
+        return scratch.materialize(rows, label)
+
+    stored, columns = [], ["id % 50 AS user_id", "id % 3 AS movie_id", "1D + id % 7 / 2 AS rating"]
+    monkeypatch.setattr(bias_baseline, "materialize", recorded)
+    assert bias_baseline.fit_biases(spark.range(200).selectExpr(*columns)).count() == 54
+    assert [columns for columns in stored if "user_id" in columns] == [["user_id", "n_ratings", "bias"]]
