@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.calendar import utc_year
 from reelscore.functions.stars import HALF_STARS
 from reelscore.functions.titles import release_year
+from reelscore.operators.grouping import SLICE, in_slices
 from reelscore.operators.stacking import stack_labelled
 from reelscore.sources import records
 from reelscore.sources.formats import InvalidInput, LineFormat
@@ -80,7 +81,7 @@ def delivery_report(dat_lines: DataFrame) -> DataFrame:
 def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Count the ratings that merging and training would lose or be misled by: (check_name, n_rows, share).
 
-    The log is read once and folded twice, to distinct contents and then to user-movie pairs.
+    The log is dealt out by user and movie and folded twice, to distinct contents and then to user-movie pairs.
     """
     content = LAYOUTS["ratings"]
     user, movie, rating, _ = map(F.col, content)
@@ -94,10 +95,11 @@ def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "sent_twice": copies - 1,
     }
     pairs = (
-        ratings.groupBy(*content)
+        in_slices(ratings.select(*content), ratings.count(), "user_id", "movie_id")
+        .groupBy(SLICE, *content)
         .agg(F.count("*").alias("copies"))
         .join(movies.select("movie_id", release_year().alias("year"), F.lit(True).alias("listed")), "movie_id", "left")
-        .groupBy(user, movie)
+        .groupBy(SLICE, user, movie)
         .agg(F.sum(copies).alias("copies"), *(F.sum(rows).alias(name) for name, rows in failures.items()))
         .withColumn("rated_again", F.when(user.isNotNull() & movie.isNotNull(), copies - 1))
     )
