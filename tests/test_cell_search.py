@@ -1,6 +1,8 @@
 """How much the neighbour searches send between tasks, on random users, movies and ratings."""
 
+from contextlib import suppress
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -92,3 +94,18 @@ def test_an_exact_search_gets_back_only_candidates_within_reach(pool, queries, t
 
 def test_an_exact_search_prefers_a_few_movies_to_many_users(pool, queries):
     assert pool.routed(queries, KEY).count() < 12 * N_QUERIES
+
+
+def test_a_search_leaves_none_of_its_large_shuffles_on_disk(spark, pool, queries):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    pool.layout()
+    before = shuffle_files()
+    pool.approximate(queries, KEY)
+    left = 0
+    for file in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            left += file.stat().st_size
+    assert left < 20_000
