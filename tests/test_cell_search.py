@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelscore.arrays import from_matrix
 from reelscore.search import distances, pairing
+from reelscore.search.cell_search import search_cells
 from reelscore.search.nearest import NearestNeighbors
 from reelscore.search.pool import NeighborPool
 from reelscore.search.settings import NeighborSettings
@@ -109,3 +110,19 @@ def test_a_search_leaves_none_of_its_large_shuffles_on_disk(spark, pool, queries
         with suppress(FileNotFoundError):
             left += file.stat().st_size
     assert left < 20_000
+
+
+def test_many_probes_are_spent_in_waves_that_find_the_same_neighbors(pool, queries, truth, monkeypatch):
+    def counted(search, model, visits, filed):
+        if list(search.key) == KEY:
+            n_visits.append(visits.count())
+        return search_cells(search, model, visits, filed)
+
+    n_visits = []
+    monkeypatch.setattr("reelscore.search.pool.search_cells", counted)
+    pool.approximate(queries, KEY)
+    at_once = n_visits.pop()
+    monkeypatch.setattr("reelscore.search.pool.MIN_WAVE_VISITS", 0)
+    monkeypatch.setattr("reelscore.search.pool.WAVE_VISITS_PER_RATING", 0.45 * at_once / pool.scaler.n_rows)
+    assert_same_rows(pool.approximate(queries, KEY).neighbors.toArrow(), truth, tolerance=0)
+    assert sum(n_visits) == at_once and max(n_visits) < 0.6 * at_once
