@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscore.arrays import from_matrix
-from reelscore.search import distances, pairing
+from reelscore.search import correction, distances, pairing
 from reelscore.search.cell_search import search_cells
 from reelscore.search.nearest import NearestNeighbors
 from reelscore.search.pool import NeighborPool
@@ -126,3 +126,10 @@ def test_many_probes_are_spent_in_waves_that_find_the_same_neighbors(pool, queri
     monkeypatch.setattr("reelscore.search.pool.WAVE_VISITS_PER_RATING", 0.45 * at_once / pool.scaler.n_rows)
     assert_same_rows(pool.approximate(queries, KEY).neighbors.toArrow(), truth, tolerance=0)
     assert sum(n_visits) == at_once and max(n_visits) < 0.6 * at_once
+
+
+def test_a_search_for_corrections_stores_one_row_per_query(spark, pool, queries, truth):
+    found = pool.approximate(queries, KEY, summary=correction.mean_residuals()).neighbors
+    assert spark.read.parquet(*found.inputFiles()).count() == N_QUERIES
+    expected = correction.corrections(spark.createDataFrame(truth), KEY)
+    assert_same_rows(correction.corrections(found, KEY).toArrow(), expected.toArrow(), tolerance=1e-12)
