@@ -133,3 +133,16 @@ def test_a_search_for_corrections_stores_one_row_per_query(spark, pool, queries,
     assert spark.read.parquet(*found.inputFiles()).count() == N_QUERIES
     expected = correction.corrections(spark.createDataFrame(truth), KEY)
     assert_same_rows(correction.corrections(found, KEY).toArrow(), expected.toArrow(), tolerance=1e-12)
+
+
+def test_a_search_for_bare_neighbors_sends_only_their_ids_and_distances(pool, queries, truth, monkeypatch):
+    def recorded(search, shortlists):
+        sent.append([data_type for _, data_type in shortlists.dtypes])
+        return merge(search, shortlists)
+
+    merge, sent = NearestNeighbors.merge, []
+    monkeypatch.setattr(NearestNeighbors, "merge", recorded)
+    found = pool.approximate(queries, KEY, carry=()).neighbors
+    assert_same_rows(found.toArrow(), truth.drop_columns("residual"), tolerance=0)
+    assert sent[-1] == ["bigint", "array<bigint>", "array<double>"]
+    assert pool.approximate(queries.limit(0), KEY, carry=()).neighbors.dtypes == found.dtypes
