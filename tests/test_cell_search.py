@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelscore.arrays import from_matrix
-from reelscore.search import correction, distances, pairing
+from reelscore.arrays import from_matrix, to_matrix
+from reelscore.search import correction, distances, features, pairing
 from reelscore.search.cell_search import search_cells
 from reelscore.search.nearest import NearestNeighbors
 from reelscore.search.pool import NeighborPool
@@ -146,3 +146,21 @@ def test_a_search_for_bare_neighbors_sends_only_their_ids_and_distances(pool, qu
     assert_same_rows(found.toArrow(), truth.drop_columns("residual"), tolerance=0)
     assert sent[-1] == ["bigint", "array<bigint>", "array<double>"]
     assert pool.approximate(queries.limit(0), KEY, carry=()).neighbors.dtypes == found.dtypes
+
+
+def test_finding_the_reaches_shuffles_only_what_the_features_are_made_of(pool, queries, monkeypatch):
+    def recorded(left, right, on, kernel, schema):
+        if schema.endswith("reach double"):
+            sent.update(left.columns, right.columns)
+        return in_groups(left, right, on, kernel, schema)
+
+    in_groups, sent = pairing.in_groups, set()
+    monkeypatch.setattr(pairing, "in_groups", recorded)
+    pool.approximate(queries, KEY)
+    assert sent == {"shard", "tile", "part", "user_id", "movie_id", "time", *KEY}
+
+
+def test_a_time_code_gives_back_the_time_features(spark):
+    moments = spark.range(0, 10**10, 9_999_991).toDF("epoch_s")
+    both = moments.select(features.time_code().alias("code"), features.time_features().alias("parts")).toArrow()
+    np.testing.assert_array_equal(features.decode_times(both["code"].to_numpy()), to_matrix(both["parts"]))
