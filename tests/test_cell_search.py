@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscore.arrays import from_matrix, to_matrix
-from reelscore.search import correction, distances, features, pairing
+from reelscore.search import cell_search, correction, distances, features, pairing, selection
 from reelscore.search.cell_search import search_cells
 from reelscore.search.nearest import NearestNeighbors
 from reelscore.search.pool import NeighborPool
@@ -164,3 +164,37 @@ def test_a_time_code_gives_back_the_time_features(spark):
     moments = spark.range(0, 10**10, 9_999_991).toDF("epoch_s")
     both = moments.select(features.time_code().alias("code"), features.time_features().alias("parts")).toArrow()
     np.testing.assert_array_equal(features.decode_times(both["code"].to_numpy()), to_matrix(both["parts"]))
+
+
+def test_queries_skip_a_tile_whose_movies_are_all_out_of_reach():
+    def rows(n: int, n_movies: int):
+        ids = {"user_id": random.integers(0, 500, n), "movie_id": random.integers(0, n_movies, n)}
+        return cell_search._Rows(pa.table(ids | {"tile": [0] * n, "time": [0] * n}), vectors)
+
+    random, scale = np.random.default_rng(4), np.linspace(0.5, 2, 43)
+    vectors = {side: (pa.array(range(500)), random.normal(size=(500, 20)).astype("f4")) for side in ("user", "movie")}
+    asking, offering, everyone = rows(400, 40), rows(400, 3), np.arange(400)
+    gaps = asking.features(everyone)[:, None].astype(float) - offering.features(everyone)
+    nearest = np.linalg.norm(gaps * scale, axis=2).min(axis=1)
+    reach = np.where(everyone < 100, nearest, 3)
+    [(kept, _)] = cell_search._hopeful(asking, offering, reach, scale)
+    assert set(np.flatnonzero(nearest <= reach)) <= set(kept) and len(kept) < 150
+
+
+@pytest.mark.parametrize(("n", "size"), [(0, 1), (500, 1e-10), (500, 1), (500, 1e12)])
+def test_cells_are_ranked_by_row_cost_and_id_whatever_the_size_of_the_costs(n, size):
+    random = np.random.default_rng(5)
+    rows, costs, ids = random.integers(0, 9, n), size * random.integers(-20, 20, n), random.integers(0, 30, n)
+    expected = np.lexsort((ids, np.rint(costs * 1e9), rows))
+    np.testing.assert_array_equal(selection.rank_cells(rows, costs, ids)[0], expected)
+
+
+def test_ratings_of_one_movie_are_compared_in_fewer_columns_without_losing_a_neighbor():
+    wanted, held = np.random.default_rng(6).normal(size=(2, 300, 43)).astype(np.float32)
+    held[:, 20:40], scale = wanted[0, 20:40], np.linspace(0.5, 2, 43)
+    apart = np.linalg.norm((wanted[:, None].astype(float) - held) * scale, axis=2)
+    found, last = np.zeros(apart.shape, bool), np.sort(apart)[:, K - 1]
+    for pairs in distances.nearest_pairs(wanted, held, scale, K, last):
+        found[pairs] = True
+    assert found[apart <= last[:, None]].all() and (last <= distances.reaches(wanted, held, scale, K)).all()
+    assert distances._Products(wanted, held, scale).left.shape[1] < 30
