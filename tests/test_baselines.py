@@ -64,3 +64,21 @@ def test_the_bias_baseline_stores_user_biases_only_after_the_last_pass(spark, mo
     monkeypatch.setattr(bias_baseline, "materialize", recorded)
     assert bias_baseline.fit_biases(spark.range(200).selectExpr(*columns)).count() == 54
     assert [columns for columns in stored if "user_id" in columns] == [["user_id", "n_ratings", "bias"]]
+
+
+def test_a_task_adds_up_its_blocks_equations_before_they_are_shuffled(spark, monkeypatch):
+    def counted(blocks, parts):
+        n_parts.append(parts.count())
+        return solve(blocks, parts)
+
+    def predictions():
+        return plain_baseline.train_plain_model(ratings, n_factors=2, iterations=1).predict(ratings).toArrow()
+
+    task_slots, solve, n_parts = spark.sparkContext.defaultParallelism, plain_baseline._Blocks._solve, []
+    columns = ["id AS rating_id", "id DIV 4 AS user_id", "id % 5 AS movie_id", "double(1 + id % 7 / 2) AS rating"]
+    ratings = spark.range(900 * task_slots).selectExpr(*columns)
+    expected = predictions()
+    monkeypatch.setattr(plain_baseline, "ROWS_PER_BLOCK", 300)
+    monkeypatch.setattr(plain_baseline._Blocks, "_solve", counted)
+    assert_same_rows(predictions(), expected, tolerance=1e-10)
+    assert n_parts == [5 * task_slots]
