@@ -166,6 +166,18 @@ def test_a_time_code_gives_back_the_time_features(spark):
     np.testing.assert_array_equal(features.decode_times(both["code"].to_numpy()), to_matrix(both["parts"]))
 
 
+@pytest.mark.parametrize("n_broadcast", [7, 1])
+def test_rows_are_not_shuffled_to_look_up_their_tiles(spark, configure, monkeypatch, n_broadcast):
+    monkeypatch.setattr(pairing, "LOOKUP_BYTES", n_broadcast * pairing.GROUP_BYTES)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cell = F.least("id", F.lit(6))
+    left, right = (pairing.Operand(spark.range(n).withColumn("cell", cell), ["id"], 10) for n in (26, 36))
+    *sides, n_rows = pairing.cut_into_tiles(left, right, ["cell"])
+    assert sum(side.count() for side in sides) == n_rows == 2 * 6 + 3 * 20 + 2 * 30
+    assert sides[0].join(sides[1], ["cell", *pairing.PIECES]).count() == 6 + 20 * 30
+    assert not any("hashpartitioning" in side._jdf.queryExecution().executedPlan().toString() for side in sides)
+
+
 def test_queries_skip_a_tile_whose_movies_are_all_out_of_reach():
     def rows(n: int, n_movies: int):
         ids = {"user_id": random.integers(0, 500, n), "movie_id": random.integers(0, n_movies, n)}
